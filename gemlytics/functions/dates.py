@@ -22,7 +22,7 @@ def first_token(text: Column, sep: str = " ") -> Column:
 
 def parse_day_month_year(text: Column) -> Column:
     """Date of ``dd-MM-yyyy`` text, NULL unless it is exactly that layout and a real date."""
-    return F.when(text.rlike(DAY_MONTH_YEAR_FIXED), F.try_to_date(text, F.lit("dd-MM-yyyy")))
+    return F.when(text.rlike(DAY_MONTH_YEAR_FIXED), F.try_to_date(text, "dd-MM-yyyy"))
 
 
 def invoice_year(invoice_date: Column) -> Column:
