@@ -88,6 +88,11 @@ class JdbcReportStore:
         finally:
             conn.close()
 
+    def _quote(self, column: str) -> str:
+        """Quote a column name the way Spark's JDBC writer did when it created the table."""
+        dialects = self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        return dialects.get(self.options["url"]).quoteIdentifier(column)
+
     def _exists(self, table: str) -> bool:
         try:
             self.read(table).limit(0).collect()
@@ -98,7 +103,8 @@ class JdbcReportStore:
     def replace_batch(self, table: str, df: DataFrame, batch_id: int) -> None:
         rows = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
         if self._exists(table):
-            removed = self._execute(f"DELETE FROM {self.qualified(table)} WHERE {BATCH_COLUMN} = {int(batch_id)}")
+            column = self._quote(BATCH_COLUMN)
+            removed = self._execute(f"DELETE FROM {self.qualified(table)} WHERE {column} = {int(batch_id)}")
             if removed:
                 log.info("replaced %d earlier rows of batch %d in %s", removed, batch_id, table)
         self._writer(rows, table).mode("append").save()

@@ -40,10 +40,19 @@ def read_event_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
     return reader.load(path) if path else reader.load()
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
 
 

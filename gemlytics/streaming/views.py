@@ -39,7 +39,7 @@ from gemlytics.plans.views import (
 from gemlytics.session import new_run_dir
 from gemlytics.sinks.reports import ParquetReportStore, report_store
 from gemlytics.functions.timeparts import epoch_to_timestamp
-from gemlytics.sources.streams import read_event_stream, table_stream_source
+from gemlytics.sources.streams import path_exists, read_event_stream, table_stream_source
 from gemlytics.sources.tables import table_path
 from gemlytics.streaming.replay import replay_slices, run_available_now, stage
 
@@ -168,6 +168,16 @@ def view_record_decode_stream_job(spark: SparkSession, data_dir: str) -> DataFra
 TOTALS_KEYS = ["product_id", "month", "day", "hour", "local_time_convert"]
 TOTALS_COUNT = "view_product_today"
 APPLIED_BATCH = "applied_batch"
+# Read with this schema: partition discovery would otherwise turn the date
+# text of local_time_convert into a DATE.
+TOTALS_SCHEMA = (
+    "product_id string, month int, day int, hour int, view_product_today bigint, "
+    "applied_batch bigint, local_time_convert string"
+)
+
+
+def _read_totals_table(spark: SparkSession, totals_path: str) -> DataFrame:
+    return spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
 
 
 def merge_into_totals(spark: SparkSession, counts: DataFrame, totals_path: str, batch_id: int) -> None:
@@ -180,10 +190,7 @@ def merge_into_totals(spark: SparkSession, counts: DataFrame, totals_path: str,
     only some dates before a failure.
     """
     batch_id = int(batch_id)
-    try:
-        existing = spark.read.parquet(totals_path)
-    except Exception:
-        existing = None
+    existing = _read_totals_table(spark, totals_path) if path_exists(spark, totals_path) else None
     if existing is None:
         fresh = counts
     else:
@@ -226,7 +233,7 @@ def start_view_count_upsert(spark: SparkSession, source: dict, totals_path: str,
 
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    return spark.read.parquet(totals_path).select(*TOTALS_KEYS, TOTALS_COUNT)
+    return _read_totals_table(spark, totals_path).select(*TOTALS_KEYS, TOTALS_COUNT)
 
 
 def view_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
