@@ -41,7 +41,13 @@ def decode_records(
 
     ``fields`` narrows the parsed schema to the fields a consumer reads, which
     saves the parser from building the rest.
+
+    The parsed struct is unpacked by a generator (``inline`` of a one-element
+    array; a NULL struct gives one row of NULLs).  Filters on decoded fields
+    cannot be pushed below a generator, so each payload is parsed once;
+    through a plain projection the optimizer would copy the JSON parse into
+    every pushed-down filter.
     """
     schema = event_schema(list(fields) if fields else None)
-    parsed = F.from_json(payload_text(F.col("value")), schema).alias("event")
-    return records.select(*keep, parsed).select(*keep, *[F.col(f"event.{f.name}").alias(f.name) for f in schema.fields])
+    parsed = F.from_json(payload_text(F.col("value")), schema)
+    return records.select(*keep, F.inline(F.array(parsed)))
