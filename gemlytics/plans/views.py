@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from gemlytics.functions.agents import browser_family, os_family
 from gemlytics.functions.events import EVENT_FIELD_NAMES
-from gemlytics.functions.timeparts import epoch_to_timestamp
+from gemlytics.functions.timeparts import epoch_to_timestamp, time_columns
 from gemlytics.functions.urls import country_suffix
 from gemlytics.operators.decode import RECORD_ID_COLUMNS, decode_records
 from gemlytics.operators.enrich import enrich_views, view_events
@@ -133,6 +133,21 @@ def long_to_report(report: Report, long_rows: DataFrame) -> DataFrame:
     )
 
 
+def views_by_collection_hour(records: DataFrame) -> DataFrame:
+    """Views per event kind (``collection``: page view, cart add, checkout step...) and event hour.
+
+    The funnel companion of the six reports: NULL kinds are a group of their
+    own; records without an event time are left out.
+    """
+    events = decode_records(records, keep=[], fields=["time_stamp", "collection"])
+    timed = events.withColumns(time_columns(F.col("time_stamp")))
+    return (
+        _timed(timed)
+        .groupBy("collection", *HOUR_KEY)
+        .agg(F.count(F.lit(1)).alias("views"))
+    )
+
+
 def hourly_view_fact(events: DataFrame) -> DataFrame:
     """View counts per product, store, referrer, browser, OS, country and one-hour window."""
     keys = [
@@ -290,6 +305,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_events(_records(spark, data_dir))
 
 
+def views_by_collection_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views_by_collection_hour(_records(spark, data_dir))
+
+
 def hourly_view_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_view_fact(_events(spark, data_dir))
 

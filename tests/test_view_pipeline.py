@@ -124,3 +124,15 @@ def test_hourly_fact_and_windows(spark, dataset):
         want[start] = want.get(start, 0) + 1
     have = {_utc(r["window_start"]): r["views"] for r in views.hourly_view_windows(events).collect()}
     assert have == want
+
+
+def test_views_by_collection_hour(spark, dataset):
+    path, rows = dataset
+    want = Counter()
+    for r in rows:
+        lab = r["labels"]
+        if lab["time"] is None:
+            continue
+        want[(r["event"]["collection"], lab["month"], lab["day"], lab["hour"], lab["local_time_convert"])] += 1
+    got = {tuple(r[:5]): r["views"] for r in views.views_by_collection_hour(read_table(spark, path, "view_records")).collect()}
+    assert got == dict(want)
