@@ -28,6 +28,7 @@ from gemlytics.plans.views import (
 )
 from gemlytics.session import new_run_dir
 from gemlytics.sinks.files import write_parquet
+from gemlytics.sinks.parallel import run_concurrently
 from gemlytics.sinks.reports import ParquetReportStore
 from gemlytics.sources.tables import read_table
 
@@ -46,8 +47,9 @@ def rebuild_reports(events: DataFrame, store) -> None:
     """Recount all six reports and replace their tables."""
     long_rows = persist_for_reuse(all_reports_long(events))
     try:
-        for report in REPORTS:
-            store.replace_table(report.table, long_to_report(report, long_rows))
+        run_concurrently(
+            [lambda r=report: store.replace_table(r.table, long_to_report(r, long_rows)) for report in REPORTS]
+        )
     finally:
         long_rows.unpersist()
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemlytics.functions.text import explode_words
@@ -32,13 +32,21 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
     return words_of(lines).groupBy("word").count()
 
 
+def even_count() -> Column:
+    return F.col("count") % 2 == 0
+
+
+def odd_count_long_word() -> Column:
+    """An odd count and a word of more than one code point."""
+    return (F.length("word") > 1) & (F.col("count") % 2 == 1)
+
+
 def even_counts(counts: DataFrame) -> DataFrame:
-    return counts.where(F.col("count") % 2 == 0)
+    return counts.where(even_count())
 
 
 def odd_long_words(counts: DataFrame) -> DataFrame:
-    """Rows with an odd count and a word of more than one code point."""
-    return counts.where((F.length("word") > 1) & (F.col("count") % 2 == 1))
+    return counts.where(odd_count_long_word())
 
 
 def approx_top_words(lines: DataFrame, k: int = 20, max_error: float = 0.001) -> DataFrame:

@@ -37,6 +37,7 @@ from gemlytics.plans.views import (
     report_counts,
 )
 from gemlytics.session import new_run_dir
+from gemlytics.sinks.parallel import run_concurrently
 from gemlytics.sinks.reports import ParquetReportStore, report_store
 from gemlytics.functions.timeparts import epoch_to_timestamp
 from gemlytics.sources.streams import path_exists, read_event_stream, table_stream_source
@@ -90,8 +91,12 @@ def report_batch_writer(store):
     def write(batch: DataFrame, batch_id: int) -> None:
         long_rows = persist_for_reuse(all_reports_long(batch))
         try:
-            for report in REPORTS:
-                store.replace_batch(report.table, long_to_report(report, long_rows), batch_id)
+            run_concurrently(
+                [
+                    lambda r=report: store.replace_batch(r.table, long_to_report(r, long_rows), batch_id)
+                    for report in REPORTS
+                ]
+            )
         finally:
             long_rows.unpersist()
         log.info("report batch %d written", batch_id)

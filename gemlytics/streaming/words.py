@@ -19,7 +19,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemlytics.plans.words import batch_word_counts, even_counts, odd_long_words, running_word_counts
+from gemlytics.plans.words import (
+    batch_word_counts,
+    even_count,
+    even_counts,
+    odd_count_long_word,
+    odd_long_words,
+    running_word_counts,
+)
 from gemlytics.session import new_run_dir
 from gemlytics.sinks.reports import ParquetReportStore
 from gemlytics.sources.streams import read_line_stream
@@ -32,6 +39,9 @@ RUNNING_QUERIES = {
     "oddLengthWords": odd_long_words,
 }
 
+# Staged files fed to the running queries per micro-batch when replaying a table.
+REPLAY_FILES_PER_TRIGGER = 4
+
 BATCH_OUTPUTS = {
     "batch_word_counts": lambda counts: counts,
     "batch_even_words": even_counts,
@@ -78,7 +88,7 @@ def run_running_counts(spark: SparkSession, data_dir: str, names: list[str]) ->
     """Replay ``text_lines`` as a stream through the named running queries; final outputs by name."""
     run = new_run_dir(spark, "word-stream")
     stage(read_table(spark, data_dir, "text_lines"), f"{run}/source", "batch_no")
-    lines = read_line_stream(spark, "parquet", {"maxFilesPerTrigger": "1"}, f"{run}/source",
+    lines = read_line_stream(spark, "parquet", {"maxFilesPerTrigger": str(REPLAY_FILES_PER_TRIGGER)}, f"{run}/source",
                              schema="line_id bigint, value string, batch_no int")
     queries = start_running_queries(lines, f"{run}/out", f"{run}/checkpoint", {"availableNow": True}, names)
     await_any(spark, queries)
@@ -104,16 +114,34 @@ def running_word_count_streams_job(spark: SparkSession, data_dir: str) -> DataFr
     return reduce(DataFrame.unionByName, tagged)
 
 
+BATCH_OUTPUT_TABLE = "word_counts_by_batch"
+
+
+def tagged_batch_outputs(lines: DataFrame) -> DataFrame:
+    """The three per-batch outputs of ``lines`` as one table tagged by ``output``.
+
+    The counts are aggregated once; each output keeps the rows its condition
+    selects.
+    """
+    conditions = {
+        "batch_word_counts": F.lit(True),
+        "batch_even_words": even_count(),
+        "batch_odd_long_words": odd_count_long_word(),
+    }
+    tagged = batch_word_counts(lines).select(
+        F.explode(F.array(*[F.lit(name) for name in conditions])).alias("output"), "batch_no", "word", "count"
+    )
+    keep = F.lit(False)
+    for name, condition in conditions.items():
+        keep = keep | ((F.col("output") == name) & condition)
+    return tagged.where(keep)
+
+
 def per_batch_writer(store: ParquetReportStore):
-    """foreachBatch handler: count this micro-batch alone and write its three outputs."""
+    """foreachBatch handler: count this micro-batch alone and write its three outputs in one job."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_word_counts(batch).persist()
-        try:
-            for name, select in BATCH_OUTPUTS.items():
-                store.replace_batch(name, select(counts), batch_id)
-        finally:
-            counts.unpersist()
+        store.replace_batch(BATCH_OUTPUT_TABLE, tagged_batch_outputs(batch), batch_id)
 
     return write
 
@@ -137,7 +165,4 @@ def batch_word_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame
         )
 
     replay_slices(spark, f"{run}/staged", "batch_no", source, run_once)
-    tagged = [
-        store.read(name).select(F.lit(name).alias("output"), "batch_no", "word", "count") for name in BATCH_OUTPUTS
-    ]
-    return reduce(DataFrame.unionByName, tagged)
+    return store.read(BATCH_OUTPUT_TABLE).select("output", "batch_no", "word", "count")
