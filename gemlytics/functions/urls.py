@@ -51,9 +51,15 @@ def url_authority(url: Column) -> Column:
     return F.regexp_extract(stripped, AUTHORITY_PATTERN, 1)
 
 
-def country_suffix(url: Column) -> Column:
-    """Text after the last '.' of the URL's authority; see the module rules."""
-    authority = url_authority(url)
+def country_suffix(url: Column, authority: Column | None = None) -> Column:
+    """Text after the last '.' of the URL's authority; see the module rules.
+
+    Pass ``authority`` when it is already a column of its own (see
+    ``gemlytics.operators.enrich``): the rule reads it several times, and a
+    separate column is computed once.
+    """
+    if authority is None:
+        authority = url_authority(url)
     suffix = F.substring_index(authority, ".", -1)
     has_bracket = authority.contains("[") | authority.contains("]")
     return (

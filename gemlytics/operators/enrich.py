@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gemlytics.functions.agents import browser_family, os_family
 from gemlytics.functions.timeparts import time_columns
-from gemlytics.functions.urls import country_suffix
+from gemlytics.functions.urls import country_suffix, url_authority
 from gemlytics.operators.decode import RECORD_ID_COLUMNS, decode_records
 
 ENRICH_COLUMNS = [
@@ -44,13 +44,22 @@ VIEW_COLUMNS = [
 ]
 
 
+_AUTHORITY = "__url_authority"
+
+
 def enrich_events(events: DataFrame) -> DataFrame:
-    """Add the enrichment columns to decoded events (all rows kept)."""
-    labels = {"country": country_suffix(F.col("current_url"))}
+    """Add the enrichment columns to decoded events (all rows kept).
+
+    The URL authority gets a projection of its own: the suffix rule reads it
+    several times, and Catalyst keeps a non-trivial column that is read more
+    than once in its own projection, so the regular expression runs once.
+    """
+    with_authority = events.withColumn(_AUTHORITY, url_authority(F.col("current_url")))
+    labels = {"country": country_suffix(F.col("current_url"), F.col(_AUTHORITY))}
     labels.update(time_columns(F.col("time_stamp")))
     labels["browser"] = browser_family(F.col("user_agent"))
     labels["os"] = os_family(F.col("user_agent"))
-    return events.withColumns({name: labels[name] for name in ENRICH_COLUMNS})
+    return with_authority.withColumns({name: labels[name] for name in ENRICH_COLUMNS}).drop(_AUTHORITY)
 
 
 def enrich_views(records: DataFrame, keep: Sequence[str] = RECORD_ID_COLUMNS) -> DataFrame:
