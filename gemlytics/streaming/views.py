@@ -39,6 +39,7 @@ from gemlytics.plans.views import (
 from gemlytics.session import new_run_dir
 from gemlytics.sinks.parallel import run_concurrently
 from gemlytics.sinks.reports import ParquetReportStore, report_store
+from gemlytics.sinks.streams import emit_stream
 from gemlytics.functions.timeparts import epoch_to_timestamp
 from gemlytics.sources.streams import path_exists, read_event_stream, table_stream_source
 from gemlytics.sources.tables import table_path
@@ -145,19 +146,15 @@ def product_view_report_stream_job(spark: SparkSession, data_dir: str) -> DataFr
 # ---------------------------------------------------------------- decoding stream
 
 
-def start_decode_stream(spark: SparkSession, source: dict, out_path: str, checkpoint: str,
-                        trigger: dict | None = None):
-    """Emit every record's 26 decoded fields, appended to a Parquet folder each micro-batch."""
+def start_decode_stream(spark: SparkSession, source: dict, out_path: str | None, checkpoint: str,
+                        trigger: dict | None = None, fmt: str = "parquet"):
+    """Emit every record's 26 decoded fields each micro-batch, in append mode.
+
+    ``fmt`` ``parquet`` appends to ``out_path``; ``console`` prints each batch.
+    """
     events = decode_records(_records_stream(spark, source), keep=[])
-    return (
-        events.writeStream.queryName("viewRecordDecoder")
-        .outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
-    )
+    options = {"path": out_path} if out_path else {}
+    return emit_stream(events, "viewRecordDecoder", "append", fmt, options, trigger or DEFAULT_TRIGGER, checkpoint)
 
 
 def view_record_decode_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
