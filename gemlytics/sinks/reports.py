@@ -23,6 +23,16 @@ log = logging.getLogger(__name__)
 BATCH_COLUMN = "batch_id"
 
 
+def _sized_for_files(df: DataFrame) -> DataFrame:
+    """Rebalance before writing so adaptive execution picks the file count.
+
+    Report rows are aggregates, often far fewer than the tasks that produced
+    them; without this, every micro-batch would leave one small file per task.
+    A large rebuild still spreads over as many files as its size needs.
+    """
+    return df.hint("rebalance")
+
+
 class ParquetReportStore:
     def __init__(self, spark: SparkSession, base_path: str):
         self.spark = spark
@@ -33,12 +43,12 @@ class ParquetReportStore:
 
     def replace_table(self, table: str, df: DataFrame) -> None:
         """Replace the whole table (creating it when missing)."""
-        df.write.mode("overwrite").parquet(self.path(table))
+        _sized_for_files(df).write.mode("overwrite").parquet(self.path(table))
 
     def replace_batch(self, table: str, df: DataFrame, batch_id: int) -> None:
         """Write one stream batch's rows, replacing any earlier write of that batch."""
         (
-            df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
+            _sized_for_files(df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long")))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)

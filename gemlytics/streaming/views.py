@@ -202,9 +202,10 @@ def merge_into_totals(spark: SparkSession, counts: DataFrame, totals_path: str,
         carried = existing.join(touched, "local_time_convert", "left_semi").select(*TOTALS_KEYS, TOTALS_COUNT)
         fresh = carried.unionByName(fresh.select(*TOTALS_KEYS, TOTALS_COUNT))
     merged = fresh.groupBy(*TOTALS_KEYS).agg(F.sum(TOTALS_COUNT).alias(TOTALS_COUNT))
-    # The rows read from the table must be materialised before the same
-    # partitions are replaced; a reliable checkpoint also cuts the lineage.
-    merged = merged.withColumn(APPLIED_BATCH, F.lit(batch_id).cast("long")).checkpoint(eager=True)
+    merged = merged.withColumn(APPLIED_BATCH, F.lit(batch_id).cast("long")).hint("rebalance", "local_time_convert")
+    # Dynamic partition overwrite stages the new files and swaps the touched
+    # partitions only at job commit, so reading the same table in this job is
+    # safe: a task recomputed after an executor loss still sees the old files.
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -239,9 +240,6 @@ def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
 
 
 def view_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from gemlytics.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     run = new_run_dir(spark, "view-totals")
     source = table_stream_source(spark, data_dir, "view_records", {"maxFilesPerTrigger": "1"})
     run_available_now(lambda: start_view_count_upsert(spark, source, f"{run}/totals", f"{run}/checkpoint",

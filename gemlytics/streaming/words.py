@@ -29,7 +29,7 @@ from gemlytics.plans.words import (
 )
 from gemlytics.session import new_run_dir
 from gemlytics.sinks.reports import ParquetReportStore
-from gemlytics.sources.streams import read_line_stream
+from gemlytics.sources.streams import read_line_stream, table_stream_source
 from gemlytics.sources.tables import read_table
 from gemlytics.streaming.replay import replay_slices, run_available_now, stage
 
@@ -39,7 +39,8 @@ RUNNING_QUERIES = {
     "oddLengthWords": odd_long_words,
 }
 
-# Staged files fed to the running queries per micro-batch when replaying a table.
+# Files of the stored table fed to the running queries per micro-batch.  The
+# final counts do not depend on how lines are grouped into batches.
 REPLAY_FILES_PER_TRIGGER = 4
 
 BATCH_OUTPUTS = {
@@ -85,11 +86,10 @@ def await_any(spark: SparkSession, queries: list) -> None:
 
 
 def run_running_counts(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
-    """Replay ``text_lines`` as a stream through the named running queries; final outputs by name."""
+    """Stream the stored ``text_lines`` through the named running queries; final outputs by name."""
     run = new_run_dir(spark, "word-stream")
-    stage(read_table(spark, data_dir, "text_lines"), f"{run}/source", "batch_no")
-    lines = read_line_stream(spark, "parquet", {"maxFilesPerTrigger": str(REPLAY_FILES_PER_TRIGGER)}, f"{run}/source",
-                             schema="line_id bigint, value string, batch_no int")
+    source = table_stream_source(spark, data_dir, "text_lines", {"maxFilesPerTrigger": str(REPLAY_FILES_PER_TRIGGER)})
+    lines = read_line_stream(spark, "parquet", source["options"], source["path"])
     queries = start_running_queries(lines, f"{run}/out", f"{run}/checkpoint", {"availableNow": True}, names)
     await_any(spark, queries)
     return {name: spark.read.parquet(f"{run}/out/{name}") for name in names}
