@@ -14,13 +14,28 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
-# Settings a job over these tables benefits from.  They are suggestions for
-# whoever builds the session; the library never changes a running session.
+# Settings for a large cluster (hundreds of executors, tens of TB per job).
+# They are suggestions for whoever builds the session; the library never
+# changes a running session.
 RECOMMENDED_CONF = {
+    # Re-plan at run time: merge small shuffle partitions, split skewed ones
+    # (a product with a tenth of all events, a hub airport), and size
+    # rebalanced writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Start high and let adaptive execution coalesce: a shuffle partition of
+    # the six-report aggregation then stays far below executor memory.
+    "spark.sql.shuffle.partitions": "4000",
+    # Scan splits; the JSON payload expands several times when decoded.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Broadcast only sides measured below this size.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Large running state (word counts never evict) lives in RocksDB, not the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -70,6 +70,20 @@ class StreamConfig:
     def from_dict(cls, conf: dict) -> "StreamConfig":
         return cls(conf["source"], conf["sink"], conf["checkpoint"], conf.get("trigger", dict(DEFAULT_TRIGGER)))
 
+    @classmethod
+    def from_json_file(cls, path: str) -> "StreamConfig":
+        """Read the configuration from a JSON file on the submitting machine.
+
+        String values may name environment variables as ``${NAME}`` (for
+        passwords and broker addresses kept out of the file).
+        """
+        import json
+        import os
+
+        with open(path, encoding="utf-8") as fh:
+            text = os.path.expandvars(fh.read())
+        return cls.from_dict(json.loads(text))
+
 
 def _records_stream(spark: SparkSession, source: dict) -> DataFrame:
     return read_event_stream(spark, source.get("format", "kafka"), source.get("options"), source.get("path"))
@@ -295,3 +309,18 @@ def watermarked_hourly_views_job(spark: SparkSession, data_dir: str) -> DataFram
 
     replay_slices(spark, f"{run}/staged", "arrival_day", source, run_once)
     return spark.read.parquet(f"{run}/windows")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``spark-submit gemlytics/streaming/views.py config.json``: run the report stream."""
+    import sys
+
+    args = sys.argv[1:] if argv is None else argv
+    if len(args) != 1:
+        raise SystemExit("usage: views.py <stream-config.json>")
+    spark = SparkSession.builder.appName("product-view-reports").getOrCreate()
+    run_report_stream(spark, StreamConfig.from_json_file(args[0]))
+
+
+if __name__ == "__main__":
+    main()
