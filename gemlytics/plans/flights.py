@@ -172,7 +172,7 @@ def flight_sink_export_job(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_avro(spark, f"{out_dir}/avro").orderBy("OP_CARRIER", "ORIGIN")
 
 
-# Reference SQL (DuckDB dialect) over flight_routes, flight_status and flight_times.
+# The same result in SQL (DuckDB dialect), used by the tests, over flight_routes, flight_status and flight_times.
 FLIGHT_LEFT_JOIN_SQL = """
 SELECT r.id, r.FL_DATE, r.OP_CARRIER, r.ORIGIN, r.ORIGIN_CITY_NAME, r.DEST, r.DEST_CITY_NAME, s.CANCELLED
 FROM flight_routes r LEFT JOIN flight_status s ON r.id = s.id

@@ -94,7 +94,7 @@ def top_customers_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_customers_by_year(_invoices(spark, data_dir), k=10)
 
 
-# Reference SQL (DuckDB dialect) over the invoice_lines table.
+# The same result in SQL (DuckDB dialect), used by the tests, over the invoice_lines table.
 _YEAR_SQL = """CASE WHEN regexp_full_match(split_part(InvoiceDate, ' ', 1), '[0-9]{2}-[0-9]{2}-[0-9]{4}')
             THEN CAST(year(try_strptime(split_part(InvoiceDate, ' ', 1), '%d-%m-%Y')) AS INTEGER) END"""
 

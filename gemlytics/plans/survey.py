@@ -121,7 +121,7 @@ def large_employer_respondents_job(spark: SparkSession, data_dir: str) -> DataFr
     return large_employer_respondents_sql(spark, _survey(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over the survey_responses table.
+# The same result in SQL (DuckDB dialect), used by the tests, over the survey_responses table.
 YOUNG_MEN_BY_COUNTRY_SQL = """
 SELECT Country AS country, count(*) AS num_male
 FROM survey_responses

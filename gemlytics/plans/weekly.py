@@ -57,7 +57,7 @@ def weekly_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_growth(read_table(spark, data_dir, "weekly_sales"))
 
 
-# Reference SQL (DuckDB dialect) over the weekly_sales table.
+# The same result in SQL (DuckDB dialect), used by the tests, over the weekly_sales table.
 RANK_WEEKS_SQL = """
 SELECT *, CAST(rank() OVER (PARTITION BY Country ORDER BY InvoiceValue DESC NULLS LAST) AS INTEGER) AS rank
 FROM weekly_sales

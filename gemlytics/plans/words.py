@@ -77,7 +77,7 @@ def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_words(_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over the text_lines table.
+# The same result in SQL (DuckDB dialect), used by the tests, over the text_lines table.
 BATCH_WORD_COUNTS_SQL = """
 SELECT batch_no, word, count(*) AS count
 FROM (SELECT batch_no, unnest(string_split(value, ' ')) AS word FROM text_lines)

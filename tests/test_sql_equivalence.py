@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL, run by DuckDB over the same tables."""
+"""Queries compared with the same result written in SQL and run by DuckDB over the same tables."""
 
 import datetime as dt
 import math
