@@ -40,6 +40,32 @@ def _summarize(column: str, capacity: int):
     return summarize
 
 
+def reduce_summary(counters: DataFrame, column: str, capacity: int) -> DataFrame:
+    """Cut summed counters back to at most ``capacity`` (the summary merge step).
+
+    The (capacity+1)-th largest counter is subtracted from every counter and
+    the non-positive ones are dropped.  Finding it is a top-(capacity+1)
+    selection; only that single number reaches the driver.
+    """
+    cut_row = (
+        counters.orderBy(F.desc("approx_count"))
+        .limit(capacity + 1)
+        .agg(F.count(F.lit(1)).alias("n"), F.min("approx_count").alias("cut"))
+        .first()
+    )
+    if cut_row is None or cut_row["n"] <= capacity:
+        return counters
+    cut = int(cut_row["cut"])
+    return counters.where(F.col("approx_count") > cut).select(
+        column, (F.col("approx_count") - F.lit(cut)).alias("approx_count")
+    )
+
+
+def capacity_for(k: int, max_error: float) -> int:
+    """Summary size whose undercount stays within ``max_error`` of the rows, with a twofold margin."""
+    return max(int(2.0 / max_error), k)
+
+
 def heavy_hitter_counts(values: DataFrame, column: str, capacity: int) -> DataFrame:
     """Per value still held by some task summary: the summed approximate count."""
     schema = f"`{column}` string, approx_count bigint"
@@ -53,6 +79,5 @@ def approx_top_values(values: DataFrame, column: str, k: int, max_error: float)
     ``max_error`` is the allowed undercount as a fraction of the row count;
     the summary capacity is sized from it with a twofold margin.
     """
-    capacity = max(int(2.0 / max_error), k)
-    counts = heavy_hitter_counts(values, column, capacity)
+    counts = heavy_hitter_counts(values, column, capacity_for(k, max_error))
     return counts.orderBy(F.desc("approx_count"), F.asc(column)).limit(k)
