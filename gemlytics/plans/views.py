@@ -248,6 +248,24 @@ def late_view_arrivals(records: DataFrame) -> DataFrame:
     )
 
 
+def late_view_share_by_hour(records: DataFrame, delay_minutes: int = 10) -> DataFrame:
+    """Per event hour: views, views that reached the broker more than ``delay_minutes``
+    after their event time, and that share.
+
+    A watermark of that delay would drop the late ones from a windowed stream;
+    this prices a delay before choosing it.
+    """
+    events = decode_records(records, keep=["timestamp"], fields=["time_stamp"])
+    timed = _timed(events.withColumns(time_columns(F.col("time_stamp"))))
+    late_us = F.unix_micros("timestamp") - F.col("time_stamp") * F.lit(1_000_000)
+    is_late = late_us > F.lit(delay_minutes * 60_000_000)
+    return (
+        timed.groupBy("local_time_convert", "hour")
+        .agg(F.count(F.lit(1)).alias("views"), F.count_if(is_late).alias("late_views"))
+        .withColumn("late_share", F.col("late_views") / F.col("views"))
+    )
+
+
 def repeated_view_ids(records: DataFrame) -> DataFrame:
     """Event ids delivered two or more times, with their delivery count."""
     ids = decode_records(records, keep=[], fields=["_id"]).where(F.col("_id").isNotNull())
@@ -341,6 +359,10 @@ def late_view_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_view_arrivals(_records(spark, data_dir))
 
 
+def late_view_share_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_view_share_by_hour(_records(spark, data_dir))
+
+
 def repeated_view_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_view_ids(_records(spark, data_dir))
 

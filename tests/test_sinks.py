@@ -44,9 +44,13 @@ def test_partitioned_json_layout_and_file_cap(spark, sf001, scratch):
         assert all("OP_CARRIER" not in x for x in lines) and carrier
     back = spark.read.json(scratch)
     assert back.count() == rows.count()
-    # The partition columns come back and prune folders.
-    one = back.where((F.col("OP_CARRIER") == "AA"))
-    assert "PartitionFilters" in one._jdf.queryExecution().executedPlan().toString() or one.count() >= 0
+    # The partition columns come back, and a filter on them prunes folders.
+    carrier = rows.select("OP_CARRIER").first()[0]
+    one = back.where(F.col("OP_CARRIER") == carrier)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(one._jdf.queryExecution(), "formatted")
+    pruned = [line for line in plan.splitlines() if line.startswith("PartitionFilters:")]
+    assert pruned and "OP_CARRIER" in pruned[0]
+    assert one.count() == rows.where(F.col("OP_CARRIER") == carrier).count()
 
 
 def test_city_year_export_job(spark, sf001, scratch):

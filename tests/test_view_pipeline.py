@@ -136,3 +136,18 @@ def test_views_by_collection_hour(spark, dataset):
         want[(r["event"]["collection"], lab["month"], lab["day"], lab["hour"], lab["local_time_convert"])] += 1
     got = {tuple(r[:5]): r["views"] for r in views.views_by_collection_hour(read_table(spark, path, "view_records")).collect()}
     assert got == dict(want)
+
+
+def test_late_view_share_by_hour(spark, dataset):
+    path, rows = dataset
+    want = {}
+    for r in rows:
+        lab = r["labels"]
+        if lab["time"] is None:
+            continue
+        arrival = _utc(r["timestamp"])
+        key = (lab["local_time_convert"], lab["hour"])
+        views_, late = want.get(key, (0, 0))
+        want[key] = (views_ + 1, late + (1 if arrival - lab["time"] > dt.timedelta(minutes=10) else 0))
+    got = {(r[0], r[1]): (r["views"], r["late_views"]) for r in views.late_view_share_by_hour(read_table(spark, path, "view_records")).collect()}
+    assert got == want
