@@ -196,3 +196,19 @@ def test_approx_top_words_stream_job(spark, sf001):
     assert len(got) == 20
     for word, approx in got.items():
         assert exact[word] - 0.001 * n <= approx <= exact[word]
+
+
+def test_running_queries_resume_without_recounting(spark, sf0001, scratch):
+    from gemlytics.sources.streams import read_line_stream
+
+    lines = read_table(spark, sf0001, "text_lines")
+    source = f"{scratch}/source"
+    for part in (lines.where(F.col("batch_no") < 6), lines.where(F.col("batch_no") >= 6)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        stream = read_line_stream(spark, "parquet", {}, source)
+        queries = sw.start_running_queries(stream, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
+        sw.await_any(spark, queries)
+    counts = running_word_counts(lines)
+    for name, select in sw.RUNNING_QUERIES.items():
+        got = Counter(map(tuple, spark.read.parquet(f"{scratch}/out/{name}").collect()))
+        assert got == Counter(map(tuple, select(counts).collect())), name
