@@ -212,3 +212,23 @@ def test_running_queries_resume_without_recounting(spark, sf0001, scratch):
     for name, select in sw.RUNNING_QUERIES.items():
         got = Counter(map(tuple, spark.read.parquet(f"{scratch}/out/{name}").collect()))
         assert got == Counter(map(tuple, select(counts).collect())), name
+
+
+def test_report_stream_and_rebuild_into_jdbc_tables(spark, sf0001, scratch):
+    from gemlytics.plans.view_reports import rebuild_reports
+    from gemlytics.sinks.reports import report_store
+
+    # An in-process Derby database, visible only to this JVM.
+    sink = {"kind": "jdbc", "url": "jdbc:derby:memory:stream_reports;create=true",
+            "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    records = read_table(spark, sf0001, "view_records")
+    source = f"{scratch}/source"
+    _stage_slices(spark, records, source, 2)
+    conf = {"source": {"format": "parquet", "path": source, "options": {"maxFilesPerTrigger": "1"}},
+            "sink": sink, "checkpoint": f"{scratch}/ck", "trigger": {"availableNow": True}}
+    sv.run_report_stream(spark, conf)
+    store = report_store(spark, sink)
+    want = _long_counter(all_reports_long(view_events(records)))
+    assert _long_counter(read_reports_long(store, summed=True)) == want
+    rebuild_reports(view_events(records), store)
+    assert _long_counter(read_reports_long(store)) == want
