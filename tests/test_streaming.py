@@ -232,3 +232,29 @@ def test_report_stream_and_rebuild_into_jdbc_tables(spark, sf0001, scratch):
     assert _long_counter(read_reports_long(store, summed=True)) == want
     rebuild_reports(view_events(records), store)
     assert _long_counter(read_reports_long(store)) == want
+
+
+def test_write_error_fails_the_stream_without_overwriting(spark, sf0001, scratch):
+    import pytest
+
+    records = read_table(spark, sf0001, "view_records")
+    source = f"{scratch}/source"
+    _stage_slices(spark, records, source, 2)
+    sv.run_report_stream(spark, _config(scratch, source))
+    store = ParquetReportStore(spark, f"{scratch}/reports")
+    before = _long_counter(read_reports_long(store))
+
+    class FailingStore(ParquetReportStore):
+        def replace_batch(self, table, df, batch_id):
+            raise OSError("report database unavailable")  # made-up failure for the test
+
+    original = sv.report_store
+    sv.report_store = lambda spark_, conf: FailingStore(spark_, conf["path"])
+    try:
+        conf = _config(scratch, source)
+        conf["checkpoint"] = f"{scratch}/checkpoint-second-run"
+        with pytest.raises(Exception):
+            sv.run_report_stream(spark, conf)
+    finally:
+        sv.report_store = original
+    assert _long_counter(read_reports_long(store)) == before
