@@ -196,17 +196,13 @@ def _read_totals_table(spark: SparkSession, totals_path: str) -> DataFrame:
     return spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
 
 
-def merge_into_totals(spark: SparkSession, counts: DataFrame, totals_path: str, batch_id: int) -> None:
-    """Add one batch's counts to the totals table, rewriting only the dates it touches.
+def merged_totals(counts: DataFrame, existing: DataFrame | None, batch_id: int) -> DataFrame:
+    """The rewritten date partitions after adding one batch's counts.
 
-    The totals table is partitioned by ``local_time_convert``; every row of a
-    date partition carries the id of the batch that last rewrote it.  Dates
-    already rewritten by this batch id or a later one are skipped, so a
-    replayed batch leaves the totals unchanged even if it had been applied to
-    only some dates before a failure.
+    Only dates this batch has not rewritten yet are taken from it; the
+    existing rows of those dates are read through a semi-join, which Spark
+    turns into dynamic partition pruning on the date partitions.
     """
-    batch_id = int(batch_id)
-    existing = _read_totals_table(spark, totals_path) if path_exists(spark, totals_path) else None
     if existing is None:
         fresh = counts
     else:
@@ -216,7 +212,20 @@ def merge_into_totals(spark: SparkSession, counts: DataFrame, totals_path: str,
         carried = existing.join(touched, "local_time_convert", "left_semi").select(*TOTALS_KEYS, TOTALS_COUNT)
         fresh = carried.unionByName(fresh.select(*TOTALS_KEYS, TOTALS_COUNT))
     merged = fresh.groupBy(*TOTALS_KEYS).agg(F.sum(TOTALS_COUNT).alias(TOTALS_COUNT))
-    merged = merged.withColumn(APPLIED_BATCH, F.lit(batch_id).cast("long")).hint("rebalance", "local_time_convert")
+    return merged.withColumn(APPLIED_BATCH, F.lit(batch_id).cast("long"))
+
+
+def merge_into_totals(spark: SparkSession, counts: DataFrame, totals_path: str, batch_id: int) -> None:
+    """Add one batch's counts to the totals table, rewriting only the dates it touches.
+
+    The totals table is partitioned by ``local_time_convert``; every row of a
+    date partition carries the id of the batch that last rewrote it.  Dates
+    already rewritten by this batch id or a later one are skipped, so a
+    replayed batch leaves the totals unchanged even if it had been applied to
+    only some dates before a failure.
+    """
+    existing = _read_totals_table(spark, totals_path) if path_exists(spark, totals_path) else None
+    merged = merged_totals(counts, existing, int(batch_id)).hint("rebalance", "local_time_convert")
     # Dynamic partition overwrite stages the new files and swaps the touched
     # partitions only at job commit, so reading the same table in this job is
     # safe: a task recomputed after an executor loss still sees the old files.

@@ -62,3 +62,17 @@ def test_top_products_does_not_sort_everything(spark, sf001):
 def test_cancelled_join_becomes_inner_with_pushed_status_filter(spark, sf001):
     plan = _plan(flights.cancelled_flights_joined_job(spark, sf001))
     assert "Inner" in plan and "EqualTo(CANCELLED,1)" in plan
+
+
+def test_totals_merge_reads_only_touched_dates(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from gemlytics.streaming import views as sv
+
+    events = view_events(read_table(spark, sf001, "view_records"))
+    report = REPORTS_BY_TABLE["view_product_today"]
+    path = f"{scratch}/totals"
+    sv.merge_into_totals(spark, report_counts(events, report), path, 0)
+    batch = report_counts(events.where(F.col("day") == 7), report)
+    plan = _plan(sv.merged_totals(batch, sv._read_totals_table(spark, path), 1))
+    assert "dynamicpruningexpression(local_time_convert" in plan
