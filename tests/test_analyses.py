@@ -8,6 +8,7 @@ from gemlytics.plans import survey, weekly, words
 from gemlytics.plans.words import approx_top_words, running_word_counts, words_of
 from gemlytics.sources.tables import read_table
 
+# Weekly rows below are made up for the tests.
 WEEKLY_SCHEMA = "Country string, WeekNumber int, NumInvoices bigint, TotalQuantity bigint, InvoiceValue double"
 
 
@@ -42,6 +43,7 @@ SURVEY_SCHEMA = "response_id bigint, Age bigint, Gender string, Country string,
 
 
 def _survey(spark):
+    # Made-up survey answers for the test.
     rows = [
         (1, 30, "Male", "A", None, "500-1000"), (2, 45, "male", "A", None, "1-5"), (3, 20, "F", "B", "CA", "26-100"),
         (4, -3, "m", "B", None, None), (5, None, "M", "C", None, "More than 1000"), (6, 39, "w", None, None, "6-25"),
