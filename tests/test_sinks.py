@@ -2,10 +2,8 @@
 
 import glob
 import json
-import os
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from gemlytics.plans import flights
