@@ -28,9 +28,9 @@ from gemlytics.plans.words import (
     running_word_counts,
     words_of,
 )
+from gemlytics.operators.heavy_hitters import capacity_for, heavy_hitter_counts, reduce_summary
 from gemlytics.session import new_run_dir
 from gemlytics.sinks.reports import ParquetReportStore
-from gemlytics.operators.heavy_hitters import capacity_for, heavy_hitter_counts, reduce_summary
 from gemlytics.sources.streams import path_exists, read_line_stream, table_stream_source
 from gemlytics.sources.tables import read_table
 from gemlytics.streaming.replay import replay_slices, run_available_now, stage
@@ -45,10 +45,11 @@ RUNNING_QUERIES = {
 # final counts do not depend on how lines are grouped into batches.
 REPLAY_FILES_PER_TRIGGER = 4
 
+# Per-batch outputs and the condition selecting each one's rows.
 BATCH_OUTPUTS = {
-    "batch_word_counts": lambda counts: counts,
-    "batch_even_words": even_counts,
-    "batch_odd_long_words": odd_long_words,
+    "batch_word_counts": lambda: F.lit(True),
+    "batch_even_words": even_count,
+    "batch_odd_long_words": odd_count_long_word,
 }
 
 
@@ -125,17 +126,13 @@ def tagged_batch_outputs(lines: DataFrame) -> DataFrame:
     The counts are aggregated once; each output keeps the rows its condition
     selects.
     """
-    conditions = {
-        "batch_word_counts": F.lit(True),
-        "batch_even_words": even_count(),
-        "batch_odd_long_words": odd_count_long_word(),
-    }
+    names = list(BATCH_OUTPUTS)
     tagged = batch_word_counts(lines).select(
-        F.explode(F.array(*[F.lit(name) for name in conditions])).alias("output"), "batch_no", "word", "count"
+        F.explode(F.array(*[F.lit(name) for name in names])).alias("output"), "batch_no", "word", "count"
     )
     keep = F.lit(False)
-    for name, condition in conditions.items():
-        keep = keep | ((F.col("output") == name) & condition)
+    for name, condition in BATCH_OUTPUTS.items():
+        keep = keep | ((F.col("output") == name) & condition())
     return tagged.where(keep)
 
 

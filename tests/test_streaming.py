@@ -124,9 +124,9 @@ def test_running_streams_equal_batch_counts(spark, sf0001):
 def test_per_batch_stream_restarts_counts_each_batch(spark, sf0001):
     got = sw.batch_word_count_stream_job(spark, sf0001)
     counts = batch_word_counts(read_table(spark, sf0001, "text_lines"))
-    for name, select in sw.BATCH_OUTPUTS.items():
+    for name, condition in sw.BATCH_OUTPUTS.items():
         mine = got.where(F.col("output") == name).drop("output")
-        assert Counter(map(tuple, mine.collect())) == Counter(map(tuple, select(counts).collect())), name
+        assert Counter(map(tuple, mine.collect())) == Counter(map(tuple, counts.where(condition()).collect())), name
 
 
 def test_batch_counts_do_not_carry_state(spark):
