@@ -4,19 +4,18 @@ A session is a run of one device's events with no gap longer than
 ``gap_seconds`` (30 minutes) between consecutive events.  Events without an
 event time or a device id are left out; repeated deliveries count.
 
-A window over each device's whole history would put a bot or shared device
-holding a large share of all events into one task.  Instead:
+A window over each device's whole event history would put a bot or shared
+device holding a large share of all events into one task.  Instead:
 
 1. events are split into one-hour chunks per device and sessionised inside
-   each chunk (a window per device and hour);
-2. each chunk is summarised by one row (first and last event, number of local
-   sessions); a window over a device's chunk rows, at most one per hour of
-   history, decides which chunk boundaries continue a session;
-3. every local session gets its global session number from running counts
-   over those chunk rows, and sessions are aggregated by that number.
+   each chunk (a window per device and hour), giving local sessions;
+2. a device's local sessions, ordered by start, are merged where the gap
+   between one's end and the next one's start is within the limit (a window
+   per device).
 
-Every step is exact; no step holds more than one device-hour of events or one
-device's chunk summaries.
+A device has at most one session per ``gap_seconds`` of its time span, plus
+one local session per chunk, so step 2 sees a bounded number of rows per
+device however many events the device sends.  Both steps are exact.
 """
 
 from __future__ import annotations
@@ -46,7 +45,7 @@ def device_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         raise ValueError("chunk_seconds must be positive and gap_seconds non-negative")
     chunked = events.withColumn("chunk", F.call_function("div", F.col("ts") - F.pmod("ts", F.lit(chunk_seconds)),
                                                          F.lit(chunk_seconds)))
-    # 1. sessions inside each device-hour
+    # 1. local sessions inside each device-hour
     in_chunk = Window.partitionBy("device_id", "chunk").orderBy("ts")
     breaks = chunked.withColumn(
         "brk", F.when(F.col("ts") - F.lag("ts").over(in_chunk) > gap_seconds, 1).otherwise(0)
@@ -54,22 +53,12 @@ def device_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     local = breaks.groupBy("device_id", "chunk", "local_id").agg(
         F.min("ts").alias("start_s"), F.max("ts").alias("end_s"), F.count(F.lit(1)).alias("events")
     )
-    # 2. one row per device-hour, and whether its first session continues the previous hour's last
-    chunks = local.groupBy("device_id", "chunk").agg(
-        F.min("start_s").alias("first_s"), F.max("end_s").alias("last_s"), F.count(F.lit(1)).alias("locals")
+    # 2. merge a device's consecutive local sessions that are no more than the gap apart
+    by_device = Window.partitionBy("device_id").orderBy("start_s")
+    gap_before = F.col("start_s") - F.lag("end_s").over(by_device)
+    numbered = local.withColumn("brk", F.when(gap_before <= gap_seconds, 0).otherwise(1)).withColumn(
+        "session", F.sum("brk").over(by_device.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    by_device = Window.partitionBy("device_id").orderBy("chunk")
-    running = by_device.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_last = F.lag("last_s").over(by_device)
-    new_at_start = F.when(prev_last.isNotNull() & (F.col("first_s") - prev_last <= gap_seconds), 0).otherwise(1)
-    offsets = (
-        chunks.withColumn("new_at_start", new_at_start)
-        .withColumn("starts_before", F.sum("new_at_start").over(running))
-        .withColumn("inner_before", F.sum(F.col("locals") - 1).over(running) - (F.col("locals") - 1))
-        .select("device_id", "chunk", (F.col("starts_before") + F.col("inner_before")).alias("base"))
-    )
-    # 3. global session number = breaks before the chunk + local index
-    numbered = local.join(offsets, ["device_id", "chunk"]).withColumn("session", F.col("base") + F.col("local_id"))
     sessions = numbered.groupBy("device_id", "session").agg(
         F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"), F.sum("events").alias("events")
     )
