@@ -63,6 +63,8 @@ def _replace_folder(path: str):
 def start_running_queries(lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict,
                           names: list[str] | None = None) -> list:
     """Start the named running-count queries over ``lines``; returns the started queries."""
+    # Forget queries that ended before, so waiting for "any" means one of these.
+    lines.sparkSession.streams.resetTerminated()
     counts = running_word_counts(lines)
     started = []
     for name in names or list(RUNNING_QUERIES):
