@@ -151,3 +151,26 @@ def test_late_view_share_by_hour(spark, dataset):
         want[key] = (views_ + 1, late + (1 if arrival - lab["time"] > dt.timedelta(minutes=10) else 0))
     got = {(r[0], r[1]): (r["views"], r["late_views"]) for r in views.late_view_share_by_hour(read_table(spark, path, "view_records")).collect()}
     assert got == want
+
+
+def test_store_conversion_funnel(spark, dataset):
+    from gemlytics.plans.funnel import store_conversion_funnel
+
+    path, rows = dataset
+    stages = {}
+    for r in rows:
+        ev, lab = r["event"], r["labels"]
+        if ev["device_id"] is None or lab["time"] is None:
+            continue
+        key = (ev["store_id"], lab["local_time_convert"])
+        flags = stages.setdefault(key, {}).setdefault(ev["device_id"], set())
+        flags.add(ev["collection"])
+    want = {}
+    for key, devices in stages.items():
+        viewed = sum(1 for f in devices.values() if "product_page_view" in f)
+        added = sum(1 for f in devices.values() if "cart_add" in f)
+        checked = sum(1 for f in devices.values() if "checkout_step" in f)
+        full = sum(1 for f in devices.values() if {"product_page_view", "cart_add", "checkout_step"} <= f)
+        want[key] = (len(devices), viewed, added, checked, full)
+    got = {(r[0], r[1]): tuple(r[2:]) for r in store_conversion_funnel(read_table(spark, path, "view_records")).collect()}
+    assert got == want
