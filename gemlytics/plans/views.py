@@ -148,6 +148,23 @@ def views_by_collection_hour(records: DataFrame) -> DataFrame:
     )
 
 
+def option_value_popularity(records: DataFrame) -> DataFrame:
+    """How often each product option value (stone, size, alloy...) appears on events.
+
+    One row per ``option_label`` and ``value_label`` with ``picks``, the number
+    of option entries carrying them on events that have an event time.  NULL
+    entries are skipped; NULL labels are groups of their own.  The explode
+    runs before a map-side partial count, so the shuffle carries one row per
+    task and option value.
+    """
+    events = decode_records(records, keep=[], fields=["time_stamp", "option"])
+    timed = events.where(epoch_to_timestamp(F.col("time_stamp")).isNotNull())
+    entries = timed.select(F.explode("option").alias("o")).where(F.col("o").isNotNull())
+    return entries.groupBy(F.col("o.option_label").alias("option_label"), F.col("o.value_label").alias("value_label")).agg(
+        F.count(F.lit(1)).alias("picks")
+    )
+
+
 def hourly_view_fact(events: DataFrame) -> DataFrame:
     """View counts per product, store, referrer, browser, OS, country and one-hour window."""
     keys = [
@@ -327,6 +344,10 @@ def views_by_collection_hour_job(spark: SparkSession, data_dir: str) -> DataFram
     return views_by_collection_hour(_records(spark, data_dir))
 
 
+def option_value_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return option_value_popularity(_records(spark, data_dir))
+
+
 def hourly_view_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_view_fact(_events(spark, data_dir))
 

@@ -174,3 +174,16 @@ def test_store_conversion_funnel(spark, dataset):
         want[key] = (len(devices), viewed, added, checked, full)
     got = {(r[0], r[1]): tuple(r[2:]) for r in store_conversion_funnel(read_table(spark, path, "view_records")).collect()}
     assert got == want
+
+
+def test_option_value_popularity(spark, dataset):
+    path, rows = dataset
+    want = Counter()
+    for r in rows:
+        if r["labels"]["time"] is None or r["event"]["option"] is None:
+            continue
+        for entry in r["event"]["option"]:
+            if entry is not None:
+                want[(entry[0], entry[2])] += 1
+    got = {(r[0], r[1]): r[2] for r in views.option_value_popularity(read_table(spark, path, "view_records")).collect()}
+    assert got == dict(want)
