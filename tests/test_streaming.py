@@ -67,9 +67,6 @@ def test_replayed_batch_replaces_its_rows(spark, sf001, scratch):
 
 
 def test_totals_upsert_is_idempotent(spark, sf001, scratch):
-    from gemlytics.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     events = view_events(read_table(spark, sf001, "view_records"))
     report = REPORTS_BY_TABLE["view_product_today"]
     parts = [events.where(F.col("day") % 3 == i) for i in range(3)]
@@ -85,9 +82,6 @@ def test_totals_upsert_is_idempotent(spark, sf001, scratch):
 
 
 def test_view_count_upsert_stream(spark, sf001, scratch):
-    from gemlytics.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     records = read_table(spark, sf001, "view_records")
     source = f"{scratch}/source"
     _stage_slices(spark, records, source, 3)
