@@ -67,3 +67,16 @@ def country_suffix(url: Column, authority: Column | None = None) -> Column:
         .when(has_bracket & ~authority.rlike(BRACKETED_HOST_PATTERN), F.lit(None).cast("string"))
         .otherwise(suffix)
     )
+
+
+def url_host(url: Column) -> Column:
+    """Lower-cased host of ``url``'s authority: user info and port removed, IPv6
+    brackets dropped.  NULL when there is no host (or the brackets are invalid)."""
+    authority = url_authority(url)
+    after_user = F.regexp_replace(authority, r"^.*@", "")
+    bracketed = F.regexp_extract(after_user, r"^\[([^\]]*)\]", 1)
+    plain = F.split_part(after_user, F.lit(":"), F.lit(1))
+    host = F.lower(F.when(after_user.startswith("["), bracketed).otherwise(plain))
+    has_bracket = authority.contains("[") | authority.contains("]")
+    invalid = has_bracket & ~authority.rlike(BRACKETED_HOST_PATTERN)
+    return F.when(url.isNull() | invalid | (host == ""), F.lit(None).cast("string")).otherwise(host)

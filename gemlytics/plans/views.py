@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from gemlytics.functions.agents import browser_family, os_family
 from gemlytics.functions.events import EVENT_FIELD_NAMES
 from gemlytics.functions.timeparts import epoch_to_timestamp, time_columns
-from gemlytics.functions.urls import country_suffix
+from gemlytics.functions.urls import country_suffix, url_host
 from gemlytics.operators.decode import RECORD_ID_COLUMNS, decode_records
 from gemlytics.operators.enrich import enrich_views, view_events
 from gemlytics.operators.timekeys import floor_div, hour_window
@@ -148,6 +148,23 @@ def views_by_collection_hour(records: DataFrame) -> DataFrame:
     )
 
 
+def referrer_host_daily(records: DataFrame) -> DataFrame:
+    """Views per referring host and UTC day.
+
+    The referrer report groups whole URLs, so query strings and paths split one
+    traffic source into many rows; this groups on the lower-cased host instead
+    (NULL when the referrer has no host).  Records without an event time are
+    left out.
+    """
+    events = decode_records(records, keep=[], fields=["time_stamp", "referrer_url"])
+    days = events.withColumn("local_time_convert", time_columns(F.col("time_stamp"))["local_time_convert"])
+    return (
+        days.where(F.col("local_time_convert").isNotNull())
+        .groupBy(url_host(F.col("referrer_url")).alias("referrer_host"), "local_time_convert")
+        .agg(F.count(F.lit(1)).alias("views"))
+    )
+
+
 def option_value_popularity(records: DataFrame) -> DataFrame:
     """How often each product option value (stone, size, alloy...) appears on events.
 
@@ -344,6 +361,10 @@ def views_by_collection_hour_job(spark: SparkSession, data_dir: str) -> DataFram
     return views_by_collection_hour(_records(spark, data_dir))
 
 
+def referrer_host_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return referrer_host_daily(_records(spark, data_dir))
+
+
 def option_value_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return option_value_popularity(_records(spark, data_dir))
 

@@ -69,6 +69,15 @@ def country(url):
     return netloc.split(".")[-1]
 
 
+def host(url):
+    if url is None:
+        return None
+    try:
+        return urlsplit(url).hostname or None
+    except ValueError:
+        return None
+
+
 def browser(ua):
     if not ua:
         return None

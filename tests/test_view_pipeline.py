@@ -187,3 +187,14 @@ def test_option_value_popularity(spark, dataset):
                 want[(entry[0], entry[2])] += 1
     got = {(r[0], r[1]): r[2] for r in views.option_value_popularity(read_table(spark, path, "view_records")).collect()}
     assert got == dict(want)
+
+
+def test_referrer_host_daily(spark, dataset):
+    path, rows = dataset
+    want = Counter()
+    for r in rows:
+        if r["labels"]["time"] is None:
+            continue
+        want[(bf.host(r["event"]["referrer_url"]), r["labels"]["local_time_convert"])] += 1
+    got = {(r[0], r[1]): r[2] for r in views.referrer_host_daily(read_table(spark, path, "view_records")).collect()}
+    assert got == dict(want)
