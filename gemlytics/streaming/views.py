@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemlytics.functions.timeparts import epoch_to_timestamp
+from gemlytics.functions.timeparts import epoch_to_timestamp, time_columns
 from gemlytics.operators.decode import decode_records
 from gemlytics.operators.enrich import enrich_events
 from gemlytics.plans.view_reports import read_reports_long
@@ -248,7 +248,9 @@ def totals_batch_writer(spark: SparkSession, totals_path: str):
 
 def start_view_count_upsert(spark: SparkSession, source: dict, totals_path: str, checkpoint: str,
                             trigger: dict | None = None):
-    views = labelled_view_stream(_records_stream(spark, source))
+    # Only the product and the event time are needed, so only they are parsed.
+    events = decode_records(_records_stream(spark, source), keep=[], fields=["time_stamp", "product_id"])
+    views = events.withColumns(time_columns(F.col("time_stamp"))).withWatermark("time_stamp_convert", WATERMARK_DELAY)
     return (
         views.writeStream.queryName("viewCountUpsert")
         .option("checkpointLocation", checkpoint)
