@@ -71,3 +71,13 @@ def table_stream_source(spark: SparkSession, data_dir: str, name: str, options:
         return {"format": "parquet", "path": path, "options": opts}
     opts["pathGlobFilter"] = f"{name}.parquet"
     return {"format": "parquet", "path": data_dir.rstrip("/"), "options": opts}
+
+
+def files_per_trigger(spark: SparkSession) -> int:
+    """Files a table replay feeds per micro-batch: one per task slot of the cluster.
+
+    One file per micro-batch would decode each batch in a single task while
+    the other slots idle; one wave of files keeps every slot busy and still
+    replays a large table as several batches.
+    """
+    return max(1, int(spark.sparkContext.defaultParallelism))

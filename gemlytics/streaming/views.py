@@ -41,7 +41,7 @@ from gemlytics.session import new_run_dir
 from gemlytics.sinks.parallel import run_concurrently
 from gemlytics.sinks.reports import ParquetReportStore, report_store
 from gemlytics.sinks.streams import emit_stream
-from gemlytics.sources.streams import path_exists, read_event_stream, table_stream_source
+from gemlytics.sources.streams import files_per_trigger, path_exists, read_event_stream, table_stream_source
 from gemlytics.sources.tables import table_path
 from gemlytics.streaming.replay import replay_slices, run_available_now, stage
 
@@ -56,7 +56,7 @@ class StreamConfig:
     """Where a streaming job reads, writes and keeps its checkpoint.
 
     ``source``: ``{"format": "kafka", "options": {...}}`` or
-    ``{"format": "parquet", "path": ..., "options": {"maxFilesPerTrigger": "1"}}``.
+    ``{"format": "parquet", "path": ..., "options": {"maxFilesPerTrigger": "64"}}``.
     ``sink``: a report store configuration (``gemlytics.sinks.reports.report_store``).
     ``trigger``: keyword arguments of ``DataStreamWriter.trigger``.
     """
@@ -141,7 +141,7 @@ def run_report_stream(spark: SparkSession, config: dict | StreamConfig) -> None:
 
 def _replay_config(spark: SparkSession, data_dir: str, run: str) -> dict:
     return {
-        "source": table_stream_source(spark, data_dir, "view_records", {"maxFilesPerTrigger": "1"}),
+        "source": table_stream_source(spark, data_dir, "view_records", {"maxFilesPerTrigger": str(files_per_trigger(spark))}),
         "sink": {"kind": "parquet", "path": f"{run}/reports"},
         "checkpoint": f"{run}/checkpoint",
         "trigger": {"availableNow": True},
@@ -173,7 +173,7 @@ def start_decode_stream(spark: SparkSession, source: dict, out_path: str | None,
 
 def view_record_decode_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "decode-stream")
-    source = table_stream_source(spark, data_dir, "view_records", {"maxFilesPerTrigger": "1"})
+    source = table_stream_source(spark, data_dir, "view_records", {"maxFilesPerTrigger": str(files_per_trigger(spark))})
     run_available_now(lambda: start_decode_stream(spark, source, f"{run}/events", f"{run}/checkpoint",
                                                   {"availableNow": True}))
     return spark.read.parquet(f"{run}/events")
@@ -266,7 +266,7 @@ def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
 
 def view_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "view-totals")
-    source = table_stream_source(spark, data_dir, "view_records", {"maxFilesPerTrigger": "1"})
+    source = table_stream_source(spark, data_dir, "view_records", {"maxFilesPerTrigger": str(files_per_trigger(spark))})
     run_available_now(lambda: start_view_count_upsert(spark, source, f"{run}/totals", f"{run}/checkpoint",
                                                       {"availableNow": True}))
     return read_totals(spark, f"{run}/totals")

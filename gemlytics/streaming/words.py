@@ -31,7 +31,7 @@ from gemlytics.plans.words import (
 from gemlytics.operators.heavy_hitters import capacity_for, heavy_hitter_counts, reduce_summary
 from gemlytics.session import new_run_dir
 from gemlytics.sinks.reports import ParquetReportStore
-from gemlytics.sources.streams import path_exists, read_line_stream, table_stream_source
+from gemlytics.sources.streams import files_per_trigger, path_exists, read_line_stream, table_stream_source
 from gemlytics.sources.tables import read_table
 from gemlytics.streaming.replay import replay_slices, run_available_now, stage
 
@@ -41,10 +41,6 @@ RUNNING_QUERIES = {
     "oddLengthWords": odd_long_words,
 }
 
-# Files of the stored table fed to the running queries per micro-batch.  The
-# final counts do not depend on how lines are grouped into batches.
-REPLAY_FILES_PER_TRIGGER = 4
-
 # Per-batch outputs and the condition selecting each one's rows.
 BATCH_OUTPUTS = {
     "batch_word_counts": lambda: F.lit(True),
@@ -93,7 +89,7 @@ def await_any(spark: SparkSession, queries: list) -> None:
 def run_running_counts(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
     """Stream the stored ``text_lines`` through the named running queries; final outputs by name."""
     run = new_run_dir(spark, "word-stream")
-    source = table_stream_source(spark, data_dir, "text_lines", {"maxFilesPerTrigger": str(REPLAY_FILES_PER_TRIGGER)})
+    source = table_stream_source(spark, data_dir, "text_lines", {"maxFilesPerTrigger": str(files_per_trigger(spark))})
     lines = read_line_stream(spark, "parquet", source["options"], source["path"])
     queries = start_running_queries(lines, f"{run}/out", f"{run}/checkpoint", {"availableNow": True}, names)
     await_any(spark, queries)
@@ -219,7 +215,7 @@ def top_of_summary(spark: SparkSession, path: str, k: int) -> DataFrame:
 def approx_top_words_stream_job(spark: SparkSession, data_dir: str, k: int = 20, max_error: float = 0.001) -> DataFrame:
     """Stream ``text_lines`` keeping only a bounded word summary as state; return its top ``k``."""
     run = new_run_dir(spark, "approx-words-stream")
-    source = table_stream_source(spark, data_dir, "text_lines", {"maxFilesPerTrigger": str(REPLAY_FILES_PER_TRIGGER)})
+    source = table_stream_source(spark, data_dir, "text_lines", {"maxFilesPerTrigger": str(files_per_trigger(spark))})
     lines = read_line_stream(spark, "parquet", source["options"], source["path"])
     writer = summary_batch_writer(spark, f"{run}/summary", capacity_for(k, max_error))
     run_available_now(
