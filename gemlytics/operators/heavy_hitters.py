@@ -14,12 +14,18 @@ of rows (Agarwal et al., "Mergeable Summaries", PODS 2012).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The summary functions run inside Python workers.  Shipping them by value
+# means a worker needs only pandas, not this package on its import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _fold(summary: pd.Series, counts: pd.Series, capacity: int) -> pd.Series:
     merged = summary.add(counts, fill_value=0)
