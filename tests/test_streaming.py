@@ -252,3 +252,19 @@ def test_write_error_fails_the_stream_without_overwriting(spark, sf0001, scratch
     finally:
         sv.report_store = original
     assert _long_counter(read_reports_long(store)) == before
+
+
+def test_report_stream_over_a_table_folder_in_waves(spark, sf001, scratch):
+    from gemlytics.sources.streams import files_per_trigger
+
+    records = read_table(spark, sf001, "view_records")
+    data_dir = f"{scratch}/data"
+    # The table stored as a folder of ten files, as a production export would be.
+    records.repartition(10).write.parquet(f"{data_dir}/view_records.parquet")
+    conf = sv._replay_config(spark, data_dir, f"{scratch}/run")
+    sv.run_report_stream(spark, conf)
+    store = ParquetReportStore(spark, conf["sink"]["path"])
+    waves = -(-10 // files_per_trigger(spark))
+    assert store.read("view_country_today").select("batch_id").distinct().count() == waves
+    got = _long_counter(read_reports_long(store, summed=True))
+    assert got == _long_counter(all_reports_long(view_events(records)))
