@@ -268,3 +268,14 @@ def test_report_stream_over_a_table_folder_in_waves(spark, sf001, scratch):
     assert store.read("view_country_today").select("batch_id").distinct().count() == waves
     got = _long_counter(read_reports_long(store, summed=True))
     assert got == _long_counter(all_reports_long(view_events(records)))
+
+
+def test_watermarked_replay_only_drops_rows(spark, sf0001):
+    from gemlytics.plans.views import hourly_view_windows
+
+    got = {r["window_start"]: r["views"] for r in sv.watermarked_hourly_views_job(spark, sf0001).collect()}
+    full = {r["window_start"]: r["views"]
+            for r in hourly_view_windows(view_events(read_table(spark, sf0001, "view_records"))).collect()}
+    assert got
+    for start, views in got.items():
+        assert 0 < views <= full[start]
