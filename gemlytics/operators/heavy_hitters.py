@@ -1,89 +1,58 @@
-"""Approximate most-frequent values with bounded memory (Misra-Gries summaries).
-
-Each task folds its rows, one Arrow batch at a time, into a summary of at
-most ``capacity`` counters: after adding a batch's counts, when more than
-``capacity`` values are held, the (capacity+1)-th largest counter is
-subtracted from every counter and the non-positive ones are dropped.  A task
-therefore holds at most ``capacity`` counters plus one batch.
-
-Counters only ever underestimate, by at most N_task / (capacity + 1).  Adding
-the task summaries per value (a small shuffle: at most ``capacity`` rows per
-task) keeps the total error under N / (capacity + 1), where N is the number
-of rows (Agarwal et al., "Mergeable Summaries", PODS 2012).
+"""Approximate most-frequent values with bounded memory.
+
+Built on Spark's frequent-items sketch aggregates (``approx_top_k`` and its
+``_accumulate`` / ``_combine`` / ``_estimate`` forms): each task keeps a sketch
+of at most ``maxItemsTracked`` counters, sketches merge map-side and across the
+shuffle, and the error of every estimated count is bounded by a fraction of
+the rows that shrinks as the sketch grows.  Everything stays in the JVM.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The summary functions run inside Python workers.  Shipping them by value
-# means a worker needs only pandas, not this package on its import path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+MAX_TRACKED_LIMIT = 1_000_000
 
-def _fold(summary: pd.Series, counts: pd.Series, capacity: int) -> pd.Series:
-    merged = summary.add(counts, fill_value=0)
-    if len(merged) > capacity:
-        cut = merged.nlargest(capacity + 1).iloc[-1]
-        merged = merged - cut
-        merged = merged[merged > 0]
-    return merged
 
+def tracked_items_for(k: int, max_error: float) -> int:
+    """Sketch size for an error of ``max_error`` x rows, with a twofold margin.
 
-def _summarize(column: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = _fold(summary, batch[column].value_counts(dropna=True), capacity)
-        yield pd.DataFrame({column: summary.index.astype(object), "approx_count": summary.values.astype("int64")})
+    A frequent-items sketch of ``m`` counters errs by at most about
+    3.5 / m of the rows.
+    """
+    return min(MAX_TRACKED_LIMIT, max(k, int(8.0 / max_error)))
 
-    return summarize
 
+def _items(result: Column, column: str) -> list[Column]:
+    return [F.col("top.item").alias(column), F.col("top.count").cast("long").alias("approx_count")]
 
-def reduce_summary(counters: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Cut summed counters back to at most ``capacity`` (the summary merge step).
 
-    The (capacity+1)-th largest counter is subtracted from every counter and
-    the non-positive ones are dropped.  Finding it is a top-(capacity+1)
-    selection; only that single number reaches the driver.
-    """
-    cut_row = (
-        counters.orderBy(F.desc("approx_count"))
-        .limit(capacity + 1)
-        .agg(F.count(F.lit(1)).alias("n"), F.min("approx_count").alias("cut"))
-        .first()
-    )
-    if cut_row is None or cut_row["n"] <= capacity:
-        return counters
-    cut = int(cut_row["cut"])
-    return counters.where(F.col("approx_count") > cut).select(
-        column, (F.col("approx_count") - F.lit(cut)).alias("approx_count")
+def approx_top_values(values: DataFrame, column: str, k: int, max_error: float) -> DataFrame:
+    """The ``k`` values with the largest approximate counts (``column``, ``approx_count``)."""
+    tracked = tracked_items_for(k, max_error)
+    top = values.agg(F.expr(f"approx_top_k(`{column}`, {int(k)}, {tracked})").alias("tops"))
+    return (
+        top.select(F.explode("tops").alias("top"))
+        .select(*_items(F.col("top"), column))
+        .orderBy(F.desc("approx_count"), F.asc(column))
     )
 
 
-def capacity_for(k: int, max_error: float) -> int:
-    """Summary size whose undercount stays within ``max_error`` of the rows, with a twofold margin."""
-    return max(int(2.0 / max_error), k)
-
+def accumulate_sketch(values: DataFrame, column: str, tracked: int) -> DataFrame:
+    """One row holding the sketch of ``column`` (a struct usable by ``combine_sketches``)."""
+    return values.agg(F.expr(f"approx_top_k_accumulate(`{column}`, {int(tracked)})").alias("sketch"))
 
-def heavy_hitter_counts(values: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Per value still held by some task summary: the summed approximate count."""
-    schema = f"`{column}` string, approx_count bigint"
-    summaries = values.select(column).mapInPandas(_summarize(column, capacity), schema)
-    return summaries.groupBy(column).agg(F.sum("approx_count").alias("approx_count"))
 
+def combine_sketches(sketches: DataFrame) -> DataFrame:
+    """Merge the ``sketch`` rows into one."""
+    return sketches.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
 
-def approx_top_values(values: DataFrame, column: str, k: int, max_error: float) -> DataFrame:
-    """The ``k`` values with the largest approximate counts.
 
-    ``max_error`` is the allowed undercount as a fraction of the row count;
-    the summary capacity is sized from it with a twofold margin.
-    """
-    counts = heavy_hitter_counts(values, column, capacity_for(k, max_error))
-    return counts.orderBy(F.desc("approx_count"), F.asc(column)).limit(k)
+def top_of_sketch(sketch: DataFrame, column: str, k: int) -> DataFrame:
+    """The ``k`` top values of a stored sketch row."""
+    return (
+        sketch.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(k)})")).alias("top"))
+        .select(*_items(F.col("top"), column))
+        .orderBy(F.desc("approx_count"), F.asc(column))
+    )

@@ -50,7 +50,7 @@ def odd_long_words(counts: DataFrame) -> DataFrame:
 
 
 def approx_top_words(lines: DataFrame, k: int = 20, max_error: float = 0.001) -> DataFrame:
-    """The ``k`` most frequent words with bounded memory per task (see heavy_hitters)."""
+    """The ``k`` most frequent words, from a bounded frequent-items sketch (see heavy_hitters)."""
     return approx_top_values(words_of(lines), "word", k, max_error)
 
 

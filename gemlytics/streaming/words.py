@@ -28,7 +28,7 @@ from gemlytics.plans.words import (
     running_word_counts,
     words_of,
 )
-from gemlytics.operators.heavy_hitters import capacity_for, heavy_hitter_counts, reduce_summary
+from gemlytics.operators.heavy_hitters import accumulate_sketch, combine_sketches, top_of_sketch, tracked_items_for
 from gemlytics.session import new_run_dir
 from gemlytics.sinks.reports import ParquetReportStore
 from gemlytics.sources.streams import files_per_trigger, path_exists, read_line_stream, table_stream_source
@@ -170,34 +170,32 @@ def batch_word_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame
 SUMMARY_VERSION = "version"
 
 
-def _latest_summary(spark: SparkSession, path: str, before: int):
-    """The stored summary of the latest batch before ``before``, or None."""
+def _latest_sketch(spark: SparkSession, path: str, before: int):
+    """The stored sketch of the latest batch before ``before``, or None."""
     if not path_exists(spark, path):
         return None
-    stored = spark.read.schema(f"word string, approx_count bigint, {SUMMARY_VERSION} bigint").parquet(path)
+    stored = spark.read.parquet(path)
     latest = stored.where(F.col(SUMMARY_VERSION) < before).agg(F.max(SUMMARY_VERSION)).first()[0]
     if latest is None:
         return None
-    return stored.where(F.col(SUMMARY_VERSION) == latest).select("word", "approx_count")
+    return stored.where(F.col(SUMMARY_VERSION) == latest).select("sketch")
 
 
-def summary_batch_writer(spark: SparkSession, path: str, capacity: int):
-    """foreachBatch handler folding a micro-batch into the bounded word summary.
+def summary_batch_writer(spark: SparkSession, path: str, tracked: int):
+    """foreachBatch handler folding a micro-batch into the word sketch.
 
-    The summary after batch N is stored as version N (dynamic partition
+    The sketch after batch N is stored as version N (dynamic partition
     overwrite), built from the latest version before N.  A replayed batch
     therefore rebuilds the same version from the same input instead of
-    counting its words twice.  State stays at most ``capacity`` rows.
+    counting its words twice.  The state is one sketch row of bounded size.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = heavy_hitter_counts(words_of(batch), "word", capacity)
-        previous = _latest_summary(spark, path, int(batch_id))
-        merged = fresh if previous is None else fresh.unionByName(previous)
-        merged = merged.groupBy("word").agg(F.sum("approx_count").alias("approx_count"))
-        summary = reduce_summary(merged, "word", capacity)
+        fresh = accumulate_sketch(words_of(batch), "word", tracked)
+        previous = _latest_sketch(spark, path, int(batch_id))
+        merged = fresh if previous is None else combine_sketches(fresh.unionByName(previous))
         (
-            summary.withColumn(SUMMARY_VERSION, F.lit(int(batch_id)).cast("long"))
+            merged.withColumn(SUMMARY_VERSION, F.lit(int(batch_id)).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(SUMMARY_VERSION)
@@ -208,16 +206,15 @@ def summary_batch_writer(spark: SparkSession, path: str, capacity: int):
 
 
 def top_of_summary(spark: SparkSession, path: str, k: int) -> DataFrame:
-    latest = _latest_summary(spark, path, 2**62)
-    return latest.orderBy(F.desc("approx_count"), F.asc("word")).limit(k)
+    return top_of_sketch(_latest_sketch(spark, path, 2**62), "word", k)
 
 
 def approx_top_words_stream_job(spark: SparkSession, data_dir: str, k: int = 20, max_error: float = 0.001) -> DataFrame:
-    """Stream ``text_lines`` keeping only a bounded word summary as state; return its top ``k``."""
+    """Stream ``text_lines`` keeping only a bounded word sketch as state; return its top ``k``."""
     run = new_run_dir(spark, "approx-words-stream")
     source = table_stream_source(spark, data_dir, "text_lines", {"maxFilesPerTrigger": str(files_per_trigger(spark))})
     lines = read_line_stream(spark, "parquet", source["options"], source["path"])
-    writer = summary_batch_writer(spark, f"{run}/summary", capacity_for(k, max_error))
+    writer = summary_batch_writer(spark, f"{run}/summary", tracked_items_for(k, max_error))
     run_available_now(
         lambda: lines.writeStream.queryName("approxTopWords")
         .option("checkpointLocation", f"{run}/checkpoint")

@@ -76,3 +76,11 @@ def test_totals_merge_reads_only_touched_dates(spark, sf001, scratch):
     batch = report_counts(events.where(F.col("day") == 7), report)
     plan = _plan(sv.merged_totals(batch, sv._read_totals_table(spark, path), 1))
     assert "dynamicpruningexpression(local_time_convert" in plan
+
+
+def test_approx_top_words_stays_in_the_jvm(spark, sf001):
+    from gemlytics.plans.words import approx_top_words
+
+    plan = _plan(approx_top_words(read_table(spark, sf001, "text_lines")))
+    assert "MapInPandas" not in plan and "Python" not in plan
+    assert "approx_top_k" in plan

@@ -158,24 +158,23 @@ def test_watermark_drops_rows_behind_it(spark, scratch):
 
 
 def test_bounded_word_summary_over_batches(spark, sf001, scratch):
-    from gemlytics.operators.heavy_hitters import capacity_for
+    from gemlytics.operators.heavy_hitters import tracked_items_for
 
     lines = read_table(spark, sf001, "text_lines")
-    capacity = capacity_for(20, 0.01)
-    writer = sw.summary_batch_writer(spark, f"{scratch}/summary", capacity)
+    writer = sw.summary_batch_writer(spark, f"{scratch}/summary", tracked_items_for(20, 0.01))
     batches = [lines.where(F.col("batch_no") % 3 == i) for i in range(3)]
     for batch_id, batch in enumerate(batches):
         writer(batch, batch_id)
     writer(batches[2], 2)  # a replayed batch must not count twice
     stored = spark.read.parquet(f"{scratch}/summary")
-    assert stored.groupBy("version").count().agg(F.max("count")).first()[0] <= capacity
+    assert stored.groupBy("version").count().agg(F.max("count")).first()[0] == 1
     exact = {r["word"]: r["count"] for r in running_word_counts(lines).collect()}
     n = sum(exact.values())
     c20 = sorted(exact.values(), reverse=True)[19]
     got = {r["word"]: r["approx_count"] for r in sw.top_of_summary(spark, f"{scratch}/summary", 20).collect()}
     assert len(got) == 20
     for word, approx in got.items():
-        assert exact[word] - 0.01 * n <= approx <= exact[word]
+        assert abs(approx - exact[word]) <= 0.01 * n
         assert exact[word] >= c20 - 0.02 * n
     for word, count in exact.items():
         if count > c20 + 0.02 * n:
@@ -189,7 +188,7 @@ def test_approx_top_words_stream_job(spark, sf001):
     got = {r["word"]: r["approx_count"] for r in sw.approx_top_words_stream_job(spark, sf001).collect()}
     assert len(got) == 20
     for word, approx in got.items():
-        assert exact[word] - 0.001 * n <= approx <= exact[word]
+        assert abs(approx - exact[word]) <= 0.001 * n
 
 
 def test_running_queries_resume_without_recounting(spark, sf0001, scratch):
