@@ -27,7 +27,7 @@ TOKEN = re.compile(r"[^\W_]+(?:[*@$!'_-][^\W_]+)*")
 MIN_TERM = 3
 MIN_FUZZY = 5  # letters of a term whose misspellings are looked for
 MAX_LOOKALIKES = 2
-FALSE_TERMS = 0.5  # terms expected to enter the lexicon by chance
+FALSE_TERMS = 0.1  # terms expected to enter the lexicon by chance
 CONTEXT = 80  # characters looked at on either side of a hit
 
 QUOTES = "\"“”„«»‘’"
@@ -151,7 +151,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_texts_per_class: int
         "hits", "toxic").agg(F.sum("n").alias("n")).collect()
     classes = {t: sum(r["n"] for r in rows if r["toxic"] == t) for t in (0, 1)}
     weights = fit_weights(
-        np.array([[1, *r["hits"]] for r in rows], dtype=float), np.array([r["toxic"] for r in rows], dtype=float),
+        np.array([[1, *_present(r["hits"])] for r in rows], dtype=float), np.array([r["toxic"] for r in rows], dtype=float),
         np.array([r["n"] * sizes[r["toxic"]] / classes[r["toxic"]] for r in rows]))
     return Lexicon(terms, usual), weights
 
@@ -201,6 +201,11 @@ def _training_rows(batches: Iterator[pa.RecordBatch], terms: dict[str, bool], us
              pa.array(list(counts.values()), type=pa.int64())], names=["hits", "toxic", "n"])
 
 
+def _present(hits: tuple[int, ...]) -> list[int]:
+    """One clear hit says as much as several."""
+    return [min(1, h) for h in hits]
+
+
 def fit_weights(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Logistic regression, held near the prior weights where the documents say little."""
     weights = PRIOR_WEIGHTS.copy()
@@ -226,7 +231,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> Da
 def _scores(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hits = [hit_counts(text.as_py(), lexicon) for text in batch.column(1)]
-        logits = weights[0] + np.array(hits, dtype=float).reshape(-1, 4) @ weights[1:]
+        logits = weights[0] + np.array([_present(h) for h in hits], dtype=float).reshape(-1, 4) @ weights[1:]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(1 / (1 + np.exp(-logits))), pa.array([list(h) for h in hits], type=pa.list_(pa.int64()))],
             names=["doc_id", "score", "hits"])

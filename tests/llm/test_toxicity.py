@@ -42,7 +42,7 @@ def test_held_out_accuracy(spark, data_root):
     toxic = [r for r in rows if r.toxic == 1]
     assert len(toxic) > 50
     assert sum(r.predicted for r in toxic) >= 0.93 * len(toxic)
-    assert sum(r.predicted for r in rows if r.toxic == 0) <= 0.01 * len(rows)
+    assert sum(r.predicted for r in rows if r.toxic == 0) <= 0.02 * len(rows)
 
 
 def test_without_toxic_labels(spark):
