@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gemlytics.llm.heldout import held_out
 from gemlytics.llm.wordhash import text_buffers
@@ -61,10 +62,26 @@ def predict_languages(docs: DataFrame, languages: list[str], log_probs: np.ndarr
     ``score`` its share.  A text that is null or has no letter is ``und`` with score 0, as is
     every text when no language was learned.  Equal shares fall to the name that sorts first.
     """
-    schema = "doc_id long, lang_pred string, score double, languages array<string>, proportions array<double>"
-    return docs.select(
-        F.col("doc_id").cast("long"), F.when(F.col("text").rlike(r"\p{L}"), _letters()).alias("letters")
-    ).mapInArrow(partial(_predict, languages=languages, log_probs=log_probs), schema)
+    return _with_languages(docs, F.col("doc_id").cast("long").alias("doc_id"), languages, log_probs)
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in some language, with all of their columns.
+
+    Languages are learned from the rows that name one in ``lang``; where ``lang`` is null, the
+    predicted one is filled in.  Only texts without a letter, and null ones, are left out.
+    """
+    predicted = _with_languages(docs, F.struct(*[docs[c] for c in docs.columns]).alias("row"), *learn_languages(docs))
+    lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNKNOWN))).alias("lang")
+    return predicted.where(F.col("row.text").rlike(r"\p{L}")).select(*[lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
+
+
+def _with_languages(docs: DataFrame, carried: F.Column, languages: list[str], log_probs: np.ndarray) -> DataFrame:
+    """The ``carried`` column of every row, with what is predicted for its text."""
+    rows = docs.select(carried, F.when(F.col("text").rlike(r"\p{L}"), _letters()).alias("letters"))
+    schema = StructType([rows.schema[0], *StructType.fromDDL(
+        "lang_pred string, score double, languages array<string>, proportions array<double>")])
+    return rows.mapInArrow(partial(_predict, languages=languages, log_probs=log_probs), schema)
 
 
 def _letters() -> F.Column:
@@ -128,7 +145,7 @@ def _predict(batches: Iterator[pa.RecordBatch], languages: list[str], log_probs:
                     pa.array(sets, type=pa.list_(pa.string())),
                     pa.array(parts, type=pa.list_(pa.float64())),
                 ],
-                names=["doc_id", "lang_pred", "score", "languages", "proportions"])
+                names=[batch.schema.names[0], "lang_pred", "score", "languages", "proportions"])
 
 
 def mixture_shares(log_probs: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> np.ndarray:

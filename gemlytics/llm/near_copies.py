@@ -205,6 +205,15 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
             )
 
 
+def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near copies, that with the smallest doc_id, with all columns of ``docs``.
+
+    Rows that repeat a doc_id stay or go together.
+    """
+    gone = near_copies(docs, words, percent).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
+    return docs.join(gone, docs["doc_id"].cast("long") == F.col("copy_id"), "left_anti")
+
+
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree by 85 % or more."""
     return near_copies(read_table(spark, data_dir, "documents"), words=3, percent=85)
