@@ -9,6 +9,7 @@ link is confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,6 +27,9 @@ from gemlytics.sources.tables import read_table
 # and one at 0.85 about once in ten million.
 BANDS = 28
 BAND_ROWS = 5
+# One bit of each of these coordinates goes along with a document; candidates
+# whose bits differ too much for the wanted similarity are not read.
+MARKS = 128
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -44,10 +48,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # Documents with equal sets are one class; only its smallest id goes on.
     classes = staged(
         sketches.where("n_shingles > 0 and doc_id is not null")
-        .groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("bands").alias("bands")), "classes")
-    members = staged(_bucket_members(classes), "buckets")
-    links = _confirmed_links(docs, members, words, percent)
-    groups = connected_components(links)
+        .groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("bands").alias("bands"), F.max("marks").alias("marks")), "classes")
+    groups = _groups(docs, staged(_bucket_members(classes), "buckets"), words, percent)
     named = (
         classes.select("set_key", F.col("doc_id").alias("node")).join(groups, "node", "left")
         .select("set_key", F.coalesce("component", "node").alias("component"))
@@ -62,51 +64,58 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """(bucket, doc_id) for band values that more than one class has."""
-    members = classes.select("doc_id", F.explode("bands").alias("bucket"))
+    members = classes.select("doc_id", "marks", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(shared, "bucket").select("bucket", "doc_id")
+    return members.join(shared, "bucket").select("bucket", "doc_id", "marks")
 
 
-def _confirmed_links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Enough confirmed links to connect all documents that any bucket could connect.
+def _groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, component) of all documents with a confirmed link.
 
     A bucket of thousands of copies would have millions of pairs.  Instead its
     members are compared with a few pivots, which usually joins them all.
-    Members that are still in different components meet more pivots, twice as
+    Members that are still in different components meet more pivots, four times as
     many each time, until no bucket is left with a pair that is both
     uncompared and unconnected.
     """
-    spark = docs.sparkSession
-    needed = members.select("doc_id").distinct()
-    sets = staged(
-        docs.join(needed, "doc_id", "left_semi").mapInArrow(partial(_shingle_sets, words=words), _SETS), "sets")
-    links = spark.createDataFrame([], "a long, b long")
+    sets = staged(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        partial(_shingle_sets, words=words), _SETS), "sets")
+    groups = docs.sparkSession.createDataFrame([], "node long, component long")
     # The same documents come first in all of their buckets, so pairs repeat between bands.
     turn = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
-    waiting, pivots = members.select("bucket", "doc_id", turn.alias("turn"), F.col("doc_id").alias("component")), 1
+    waiting, pivots = members.withColumns({"turn": turn, "component": F.col("doc_id")}), 2
     while True:
         reach = waiting.groupBy("bucket").agg(F.greatest(F.min("turn"), pivots / F.count("*")).alias("reach"))
         marked = staged(waiting.join(reach, "bucket").withColumn("is_pivot", F.expr("turn <= reach")).drop("reach"), "marked")
-        chosen = marked.where("is_pivot").select(
-            "bucket", F.col("doc_id").alias("pivot"), F.col("component").alias("pivot_component"))
+        chosen = marked.where("is_pivot").select("bucket", F.col("doc_id").alias("pivot"), F.col("component").alias("pivot_component"),
+                                                 F.col("marks").alias("pivot_marks"))
         pairs = (
             marked.join(chosen, "bucket")
-            .where("component != pivot_component and (not is_pivot or doc_id > pivot)")
-            .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
-            .distinct()
+            .where("component != pivot_component and (not is_pivot or doc_id > pivot)").where(_differing_marks() <= _most_differing(percent))
+            .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
         )
-        links = staged(links.union(_similar(pairs, sets, percent)), "links")
-        groups = connected_components(links).toDF("doc_id", "joined")
+        groups = staged(connected_components(groups.toDF("a", "b").union(_similar(pairs, sets, percent))), "groups")
         # Whoever has been a pivot has met its whole bucket.
         left = (
-            marked.where("not is_pivot").join(groups, "doc_id", "left")
-            .select("bucket", "doc_id", "turn", F.coalesce("joined", "doc_id").alias("component"))
+            marked.where("not is_pivot").drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("bucket", "doc_id", "marks", "turn", F.coalesce("component", "doc_id").alias("component"))
         )
         split = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         waiting = staged(left.join(split.where("low < high").select("bucket"), "bucket"), "waiting")
         if waiting.isEmpty():
-            return links
-        pivots *= 2
+            return groups
+        pivots *= 4
+
+
+def _differing_marks() -> F.Column:
+    bits = [F.bit_count(F.get("marks", F.lit(i)).bitwiseXOR(F.get("pivot_marks", F.lit(i)))) for i in range(MARKS // 64)]
+    return sum(bits[1:], bits[0])
+
+
+def _most_differing(percent: int) -> int:
+    """Bits that differ between sets of the wanted similarity, and four standard deviations more."""
+    share = (1 - percent / 100) / 2
+    return math.ceil(MARKS * share + 4 * math.sqrt(MARKS * share * (1 - share)))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -124,7 +133,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-_SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>"
+_SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>, marks array<long>"
 _SETS = "doc_id long, shingles array<long>"
 
 
@@ -149,12 +158,14 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
             sets, bounds = _row_sets(chunk, words)
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
-            keys, bands = np.zeros((chunk.rows, 2), dtype=np.uint64), np.zeros((chunk.rows, BANDS), dtype=np.uint64)
+            keys, bands, marks = (np.zeros((chunk.rows, n), dtype=np.uint64) for n in (2, BANDS, MARKS // 64))
             if len(full):
                 # Equal sets have equal sums, in whatever order they are added.
                 keys[full, 0] = np.add.reduceat(mix64(sets), bounds[full])
                 keys[full, 1] = np.add.reduceat(mix64(sets + np.uint64(1)), bounds[full]) + sizes[full].astype(np.uint64)
-                bands[full] = band_values(sets, bounds[full])
+                found = signatures(sets, bounds[full], BANDS * BAND_ROWS)
+                bands[full] = band_values(found)
+                marks[full] = np.packbits(found[:, :MARKS] & 1, axis=1).astype(np.uint8).view(np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(chunk.first_row, chunk.rows),
@@ -162,8 +173,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
                     pa.FixedSizeBinaryArray.from_buffers(
                         pa.binary(16), chunk.rows, [None, pa.py_buffer(keys.tobytes())]).cast(pa.binary()),
                     list_column(bands.view(np.int64).ravel(), np.arange(chunk.rows + 1) * BANDS, pa.int64()),
+                    list_column(marks.view(np.int64).ravel(), np.arange(chunk.rows + 1) * (MARKS // 64), pa.int64()),
                 ],
-                names=["doc_id", "n_shingles", "set_key", "bands"],
+                names=["doc_id", "n_shingles", "set_key", "bands", "marks"],
             )
 
 
@@ -185,9 +197,9 @@ def signatures(sets: np.ndarray, starts: np.ndarray, coordinates: int) -> np.nda
     return out
 
 
-def band_values(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def band_values(found: np.ndarray) -> np.ndarray:
     """One 64-bit value per band; equal only for the same band and coordinates."""
-    found = signatures(sets, starts, BANDS * BAND_ROWS).astype(np.uint64).reshape(len(starts), BANDS, BAND_ROWS)
+    found = found.astype(np.uint64).reshape(len(found), BANDS, BAND_ROWS)
     value = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), found.shape[:2])
     for k in range(BAND_ROWS):
         value = mix64(value * np.uint64(0x9E3779B97F4A7C15) + found[:, :, k])

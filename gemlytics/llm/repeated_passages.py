@@ -28,7 +28,7 @@ from gemlytics.sources.tables import read_table
 
 ANCHOR_WORDS = 6
 SEGMENT = 128  # words of a first document whose repetitions share a shard
-SHARD_PIECES = 256  # texts in one automaton; larger groups are spread over several
+SHARD_PIECES = 1024  # texts in one automaton; larger groups are spread over several
 # Per-document lists of places go to every executor up to this many places
 # (about 100 MB); a larger list is joined by shuffling the texts.
 MAX_BROADCAST_PLACES = 4_000_000
