@@ -38,7 +38,8 @@ IPV6_PATTERN = "(?:" + "|".join(
         f":(?:(?::{_H}){{1,7}}|:)",
         f"(?:{_H}:){{6}}{_V4}",
         f"::(?:{_H}:){{0,5}}{_V4}",
-        f"(?:{_H}:){{1,5}}:(?:{_H}:){{0,4}}{_V4}",
+        # Groups before and after the gap make five at most.
+        *[f"(?:{_H}:){{{n}}}:(?:{_H}:){{0,{5 - n}}}{_V4}" for n in range(1, 6)],
     ]
 ) + ")"
 # Optional user info, a bracketed IPv6 host, then an optional ':port'.

@@ -21,6 +21,9 @@ from gemlytics.functions.events import event_schema
 
 RECORD_ID_COLUMNS = ("partition", "offset")
 
+# The parser's own defaults also accept 'single quotes' and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def payload_text(value: Column) -> Column:
     """UTF-8 text of a binary payload, invalid sequences replaced by U+FFFD."""
@@ -29,7 +32,7 @@ def payload_text(value: Column) -> Column:
 
 def parse_event(value: Column, fields: Sequence[str] | None = None) -> Column:
     """Struct of the event fields parsed from a binary payload."""
-    return F.from_json(payload_text(value), event_schema(list(fields) if fields else None))
+    return F.from_json(payload_text(value), event_schema(list(fields) if fields else None), STRICT_JSON)
 
 
 def decode_records(
@@ -48,6 +51,4 @@ def decode_records(
     through a plain projection the optimizer would copy the JSON parse into
     every pushed-down filter.
     """
-    schema = event_schema(list(fields) if fields else None)
-    parsed = F.from_json(payload_text(F.col("value")), schema)
-    return records.select(*keep, F.inline(F.array(parsed)))
+    return records.select(*keep, F.inline(F.array(parse_event(F.col("value"), fields))))

@@ -19,9 +19,12 @@ def tracked_items_for(k: int, max_error: float) -> int:
     """Sketch size for an error of ``max_error`` x rows, with a twofold margin.
 
     A frequent-items sketch of ``m`` counters errs by at most about
-    3.5 / m of the rows.
+    3.5 / m of the rows.  Raises if no sketch is large enough to keep the error.
     """
-    return min(MAX_TRACKED_LIMIT, max(k, int(8.0 / max_error)))
+    tracked = max(k, int(8.0 / max_error))
+    if tracked > MAX_TRACKED_LIMIT:
+        raise ValueError(f"{k} values within {max_error} need {tracked} counters; a sketch holds {MAX_TRACKED_LIMIT}")
+    return tracked
 
 
 def _items(result: Column, column: str) -> list[Column]:

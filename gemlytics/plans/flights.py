@@ -134,7 +134,9 @@ def cancellations_to_city_year_job(
     rows = cancellations_to_city_year(_flights(spark, data_dir), city, year)
     write_partitioned_json(rows, json_path, EXPORT_PARTITIONS, 10_000, [F.desc("FL_DATE")])
     schema = "DEST string, DEST_CITY_NAME string, FL_DATE date, ORIGIN_CITY_NAME string, CANCELLED int, OP_CARRIER string, ORIGIN string"
-    return spark.read.schema(schema).json(json_path).select(*CITY_YEAR_COLUMNS).orderBy(F.desc("FL_DATE"))
+    # A partition folder cannot be named by an empty code, so it comes back as NULL.
+    codes = {c: F.coalesce(c, F.lit("")) for c in EXPORT_PARTITIONS}
+    return spark.read.schema(schema).json(json_path).withColumns(codes).select(*CITY_YEAR_COLUMNS).orderBy(F.desc("FL_DATE"))
 
 
 def partition_row_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from gemlytics.functions.dates import invoice_year
 from gemlytics.sources.tables import read_table
 
-# Prices carry at most this many decimals; spend is summed exactly at this scale.
-PRICE_DECIMAL = "decimal(22,6)"
+# The product of a quantity and a price in these types is exact and fits Spark's 38 digits.
+PRICE_DECIMAL = "decimal(25,13)"
+QUANTITY_DECIMAL = "decimal(12,0)"
 
 
 def with_year(invoices: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def with_year(invoices: DataFrame) -> DataFrame:
 
 
 def exact_line_value(quantity: Column, unit_price: Column) -> Column:
-    return quantity.cast("decimal(20,0)") * unit_price.cast(PRICE_DECIMAL)
+    return quantity.cast(QUANTITY_DECIMAL) * unit_price.cast(PRICE_DECIMAL)
 
 
 def sales_by_country_year(invoices: DataFrame) -> DataFrame:

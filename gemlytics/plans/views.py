@@ -207,6 +207,22 @@ def hourly_view_windows(events: DataFrame) -> DataFrame:
     )
 
 
+def store_hourly_peak(records: DataFrame) -> DataFrame:
+    """Each store's busiest hour of the week in UTC (weekday 1 is Monday), to staff its live chat.
+
+    Of equally busy hours the earliest in the week is given.  Records without an event time
+    are left out; a NULL store is a store of its own.
+    """
+    events = decode_records(records, keep=[], fields=["time_stamp", "store_id"])
+    timed = _timed(events.withColumns(time_columns(F.col("time_stamp"))))
+    # Day 0 of the epoch was a Thursday.
+    weekday = F.pmod(F.floor(F.col("time_stamp") / F.lit(86_400)) + F.lit(3), F.lit(7)) + F.lit(1)
+    counts = timed.groupBy("store_id", weekday.cast("int").alias("weekday"), F.col("hour").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("views"))
+    busiest = F.min(F.struct((-F.col("views")).alias("fewer"), "weekday", "hour", "views")).alias("peak")
+    return counts.groupBy("store_id").agg(busiest).select("store_id", "peak.weekday", "peak.hour", "peak.views")
+
+
 def daily_views_by_country(events: DataFrame) -> DataFrame:
     """Views per shop country suffix and UTC day."""
     return _timed(events).groupBy("country", "local_time_convert").agg(F.count(F.lit(1)).alias("views"))
@@ -377,6 +393,10 @@ def hourly_view_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_view_windows(_events(spark, data_dir))
 
 
+def store_hourly_peak_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_hourly_peak(_records(spark, data_dir))
+
+
 def daily_views_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_views_by_country(_events(spark, data_dir))
 

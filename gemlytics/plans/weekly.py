@@ -1,16 +1,19 @@
 """Weekly sales series per country: ranking and growth.
 
-Money is handled in whole cents, so growth percentages and running totals
-are exact and rounded half away from zero.
+Growth percentages and running totals are computed on the values' decimal form
+and rounded half away from zero.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gemlytics.sources.tables import read_table
 
+# Sixteen digits before the point and fourteen after it; a larger value is an error.
+VALUE_DECIMAL = "decimal(30,14)"
+
 
 def rank_weeks(summary: DataFrame) -> DataFrame:
     """Rank each country's rows by InvoiceValue, highest first; ties share a rank, NULLs last."""
@@ -18,31 +21,17 @@ def rank_weeks(summary: DataFrame) -> DataFrame:
     return summary.withColumn("rank", F.rank().over(w)).orderBy("Country", "rank")
 
 
-def _cents(value: Column) -> Column:
-    """Whole cents of a money amount held as a double (its decimal form, to cents)."""
-    return (value.cast("decimal(20,2)") * F.lit(100)).cast("long")
-
-
-def _round_half_away(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator rounded half away from zero to an integer (bigints)."""
-    sign = F.signum(numerator) * F.signum(denominator)
-    q = F.call_function("div", F.abs(numerator) * F.lit(2) + F.abs(denominator), F.abs(denominator) * F.lit(2))
-    return (sign * q).cast("long")
-
-
 def weekly_growth(summary: DataFrame) -> DataFrame:
     """Per country in week order: percent growth over the previous row and running total."""
     order = Window.partitionBy("Country").orderBy("WeekNumber")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cents = _cents(F.col("InvoiceValue"))
-    prev_cents = F.lag(cents, 1).over(order)
-    # growth in hundredths of a percent: (v - prev) * 100 * 100 / prev
-    growth = _round_half_away((cents - prev_cents) * F.lit(10_000), prev_cents)
-    defined = prev_cents.isNotNull() & (prev_cents != 0) & cents.isNotNull()
+    value = F.col("InvoiceValue").cast(VALUE_DECIMAL)
+    prev = F.lag(value, 1).over(order)
+    growth = F.round((value - prev) * F.lit(100) / F.nullif(prev, F.lit(0)), 2).cast("double")
     return summary.select(
         *summary.columns,
-        F.when(defined, growth / F.lit(100.0)).otherwise(F.lit(0.0)).alias("PercentGrowth"),
-        (F.sum(cents).over(running) / F.lit(100.0)).alias("AccumulateValue"),
+        F.coalesce(growth, F.lit(0.0)).alias("PercentGrowth"),
+        F.round(F.sum(value).over(running), 2).cast("double").alias("AccumulateValue"),
     ).orderBy("Country", "WeekNumber")
 
 

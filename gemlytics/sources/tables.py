@@ -37,9 +37,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV with a header.  Pass ``schema`` to skip the extra inference pass."""
-    reader = spark.read.option("header", "true")
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False) -> DataFrame:
+    """CSV with a header.  Pass ``schema`` to skip the extra inference pass.
+
+    ``multi_line`` keeps line breaks inside quoted values; each file is then read by one task.
+    """
+    reader = spark.read.option("header", "true").option("multiLine", str(multi_line).lower()).option("escape", '"')
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)

@@ -319,7 +319,7 @@ def watermarked_hourly_views_job(spark: SparkSession, data_dir: str) -> DataFram
         )
 
     replay_slices(spark, f"{run}/staged", "arrival_day", source, run_once)
-    return spark.read.parquet(f"{run}/windows")
+    return spark.read.schema("window_start timestamp, window_end timestamp, views long").parquet(f"{run}/windows")
 
 
 def main(argv: list[str] | None = None) -> None:

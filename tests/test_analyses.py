@@ -115,3 +115,29 @@ def test_table_from_rows(spark, sf001):
     assert got.columns == ["no_employees", "min_employees", "max_employees", "respondents"]
     total = got.agg(F.sum("respondents")).first()[0]
     assert total == read_table(spark, sf001, "survey_responses").count()
+
+
+def test_weekly_growth_uses_the_whole_value(spark):
+    from gemlytics.plans.weekly import weekly_growth
+
+    rows = [("a", 1, 1.004), ("a", 2, 1.006), ("b", 1, 0.004), ("b", 2, 0.008), ("c", 1, 1.0), ("c", 2, 2e13), ("d", 1, 0.0), ("d", 2, None), ("d", 3, -3.0)]
+    got = weekly_growth(spark.createDataFrame(rows, "Country string, WeekNumber int, InvoiceValue double")).collect()
+    assert [r.PercentGrowth for r in got] == [0.0, 0.2, 0.0, 100.0, 0.0, 1999999999999900.0, 0.0, 0.0, 0.0]
+    assert [r.AccumulateValue for r in got] == [1.0, 2.01, 0.0, 0.01, 1.0, 20000000000001.0, 0.0, 0.0, -3.0]
+
+
+def test_tiny_prices_add_up(spark):
+    from gemlytics.plans.sales import top_customers
+
+    lines = spark.createDataFrame([(1, 100_000, 0.0000004, "01-02-2010 9.00")], "CustomerID long, Quantity long, UnitPrice double, InvoiceDate string")
+    assert [r.invoice_value for r in top_customers(lines).collect()] == [0.04]
+
+
+def test_sketch_error_is_kept_or_refused():
+    import pytest
+
+    from gemlytics.operators.heavy_hitters import tracked_items_for
+
+    assert tracked_items_for(20, 0.001) == 8000
+    with pytest.raises(ValueError):
+        tracked_items_for(20, 0.000001)

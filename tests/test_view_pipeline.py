@@ -198,3 +198,18 @@ def test_referrer_host_daily(spark, dataset):
         want[(bf.host(r["event"]["referrer_url"]), r["labels"]["local_time_convert"])] += 1
     got = {(r[0], r[1]): r[2] for r in views.referrer_host_daily(read_table(spark, path, "view_records")).collect()}
     assert got == dict(want)
+
+
+def test_store_hourly_peak(spark, dataset):
+    folder, rows = dataset
+    counts = Counter()
+    for r in rows:
+        e = bf.flat(r)
+        if e["time"] is not None:
+            t = e["time"]
+            counts[e["store_id"], t.isoweekday(), t.hour] += 1
+    want = {}
+    for (store, weekday, hour), views_ in counts.items():
+        want[store] = min(want.get(store, (0, 0, 0)), (-views_, weekday, hour))
+    got = views.store_hourly_peak_job(spark, folder).collect()
+    assert {r.store_id: (-r.views, r.weekday, r.hour) for r in got} == want
