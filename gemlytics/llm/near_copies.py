@@ -30,6 +30,9 @@ BAND_ROWS = 5
 # One bit of each of these coordinates goes along with a document; candidates
 # whose bits differ too much for the wanted similarity are not read.
 MARKS = 128
+# So does an odd sketch: each shingle flips one of these bits.  Two sketches never differ in
+# more bits than the sets differ in shingles, so what they rule out is surely no link.
+FLIPS = 512
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -48,7 +51,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # Documents with equal sets are one class; only its smallest id goes on.
     classes = staged(
         sketches.where("n_shingles > 0 and doc_id is not null")
-        .groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("bands").alias("bands"), F.max("marks").alias("marks")), "classes")
+        .groupBy("set_key").agg(F.min("doc_id").alias("doc_id"),
+             *[F.max(c).alias(c) for c in ("bands", *TRAITS)]), "classes")
     groups = _groups(docs, staged(_bucket_members(classes), "buckets"), words, percent)
     named = (
         classes.select("set_key", F.col("doc_id").alias("node")).join(groups, "node", "left")
@@ -64,9 +68,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """(bucket, doc_id) for band values that more than one class has."""
-    members = classes.select("doc_id", "marks", F.explode("bands").alias("bucket"))
+    members = classes.select("doc_id", *TRAITS, F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(shared, "bucket").select("bucket", "doc_id", "marks")
+    return members.join(shared, "bucket").select("bucket", "doc_id", *TRAITS)
 
 
 def _groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -88,17 +92,17 @@ def _groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Da
         reach = waiting.groupBy("bucket").agg(F.greatest(F.min("turn"), pivots / F.count("*")).alias("reach"))
         marked = staged(waiting.join(reach, "bucket").withColumn("is_pivot", F.expr("turn <= reach")).drop("reach"), "marked")
         chosen = marked.where("is_pivot").select("bucket", F.col("doc_id").alias("pivot"), F.col("component").alias("pivot_component"),
-                                                 F.col("marks").alias("pivot_marks"))
+                                                 *[F.col(c).alias(f"pivot_{c}") for c in TRAITS])
         pairs = (
             marked.join(chosen, "bucket")
-            .where("component != pivot_component and (not is_pivot or doc_id > pivot)").where(_differing_marks() <= _most_differing(percent))
+            .where("component != pivot_component and (not is_pivot or doc_id > pivot)").where(_may_link(percent))
             .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
         )
         groups = staged(connected_components(groups.toDF("a", "b").union(_similar(pairs, sets, percent))), "groups")
         # Whoever has been a pivot has met its whole bucket.
         left = (
             marked.where("not is_pivot").drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("bucket", "doc_id", "marks", "turn", F.coalesce("component", "doc_id").alias("component"))
+            .select("bucket", "doc_id", *TRAITS, "turn", F.coalesce("component", "doc_id").alias("component"))
         )
         split = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         waiting = staged(left.join(split.where("low < high").select("bucket"), "bucket"), "waiting")
@@ -107,9 +111,17 @@ def _groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Da
         pivots *= 4
 
 
-def _differing_marks() -> F.Column:
-    bits = [F.bit_count(F.get("marks", F.lit(i)).bitwiseXOR(F.get("pivot_marks", F.lit(i)))) for i in range(MARKS // 64)]
-    return sum(bits[1:], bits[0])
+def _may_link(percent: int) -> F.Column:
+    """What a document and a pivot of the wanted similarity fulfil, from their sizes and bits alone."""
+    sizes = F.expr(f"100 * least(n_shingles, pivot_n_shingles) >= {percent} * greatest(n_shingles, pivot_n_shingles)")
+    all_shingles = F.col("n_shingles") + F.col("pivot_n_shingles")
+    few_flips = (100 + percent) * _differing_bits("flips", FLIPS) <= (100 - percent) * all_shingles
+    return sizes & few_flips & (_differing_bits("marks", MARKS) <= _most_differing(percent))
+
+
+def _differing_bits(name: str, bits: int) -> F.Column:
+    counts = [F.bit_count(F.get(name, F.lit(i)).bitwiseXOR(F.get(f"pivot_{name}", F.lit(i)))) for i in range(bits // 64)]
+    return sum(counts[1:], counts[0])
 
 
 def _most_differing(percent: int) -> int:
@@ -120,20 +132,16 @@ def _most_differing(percent: int) -> int:
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    sizes = sets.select("doc_id", F.size("shingles").alias("n"))
-    close = (
-        pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-        .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select("a", "b")
-    )
     return (
-        close.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         .withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
         .where(f"100 * common >= {percent} * (size(set_a) + size(set_b) - common)")
         .select("a", "b").distinct()
     )
 
 
-_SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>, marks array<long>"
+_SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>, marks array<long>, flips array<long>"
+TRAITS = ("n_shingles", "marks", "flips")  # what candidates are compared by before their sets are read
 _SETS = "doc_id long, shingles array<long>"
 
 
@@ -158,7 +166,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
             sets, bounds = _row_sets(chunk, words)
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
-            keys, bands, marks = (np.zeros((chunk.rows, n), dtype=np.uint64) for n in (2, BANDS, MARKS // 64))
+            keys, bands, marks, flips = (np.zeros((chunk.rows, n), dtype=np.uint64) for n in (2, BANDS, MARKS // 64, FLIPS // 64))
             if len(full):
                 # Equal sets have equal sums, in whatever order they are added.
                 keys[full, 0] = np.add.reduceat(mix64(sets), bounds[full])
@@ -166,6 +174,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
                 found = signatures(sets, bounds[full], BANDS * BAND_ROWS)
                 bands[full] = band_values(found)
                 marks[full] = np.packbits(found[:, :MARKS] & 1, axis=1).astype(np.uint8).view(np.uint64)
+                flips[full] = odd_sketches(sets, sizes[full])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(chunk.first_row, chunk.rows),
@@ -174,8 +183,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
                         pa.binary(16), chunk.rows, [None, pa.py_buffer(keys.tobytes())]).cast(pa.binary()),
                     list_column(bands.view(np.int64).ravel(), np.arange(chunk.rows + 1) * BANDS, pa.int64()),
                     list_column(marks.view(np.int64).ravel(), np.arange(chunk.rows + 1) * (MARKS // 64), pa.int64()),
+                    list_column(flips.view(np.int64).ravel(), np.arange(chunk.rows + 1) * (FLIPS // 64), pa.int64()),
                 ],
-                names=["doc_id", "n_shingles", "set_key", "bands", "marks"],
+                names=["doc_id", "n_shingles", "set_key", "bands", "marks", "flips"],
             )
 
 
@@ -206,6 +216,13 @@ def band_values(found: np.ndarray) -> np.ndarray:
     return value
 
 
+def odd_sketches(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, ``FLIPS`` bits: whether an odd number of its shingles fell on them."""
+    place = np.repeat(np.arange(len(sizes)) * FLIPS, sizes) + (sets % np.uint64(FLIPS)).astype(np.int64)
+    odd = np.bincount(place, minlength=len(sizes) * FLIPS).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(len(sizes), FLIPS), axis=1).view(np.uint64)
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher(lower=True)
     for batch in batches:
