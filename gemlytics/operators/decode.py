@@ -3,10 +3,12 @@
 A record's ``value`` is read as UTF-8 (each invalid byte sequence becomes
 U+FFFD) and parsed as one JSON object against the declared event schema:
 
-* NULL, empty or unparsable payloads give NULL in every field;
+* NULL, empty or unparsable payloads give NULL in every field, and so does
+  anything besides the one object, such as text after it or a second object;
 * a field that does not fit its type is NULL while the others are kept
   (a quoted or fractional ``time_stamp``, an ``option`` that is an object);
-* a JSON number or boolean in a text field keeps its JSON text;
+* a JSON number or boolean in a text field keeps its JSON text (``1.50`` stays
+  ``1.50``);
 * field names match exactly and unknown fields are ignored.
 """
 
@@ -16,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gemlytics.functions.events import event_schema
 
@@ -25,14 +28,32 @@ RECORD_ID_COLUMNS = ("partition", "offset")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# The parser rewrites fractions and exponents.  Such a number, outside of a string, always
+# follows a colon, comma or bracket; payloads without one need no further work.
+MAYBE_FRACTION = r"[:,\[]\s*-?[0-9]+[.eE]"
+# What comes before the next such number (other characters, whole strings, integers), then the number.
+FRACTION = (
+    r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9]++(?![.eE]))*+)'
+    r"(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?)"
+)
+
+
 def payload_text(value: Column) -> Column:
     """UTF-8 text of a binary payload, invalid sequences replaced by U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
 
 
 def parse_event(value: Column, fields: Sequence[str] | None = None) -> Column:
-    """Struct of the event fields parsed from a binary payload."""
-    return F.from_json(payload_text(value), event_schema(list(fields) if fields else None), STRICT_JSON)
+    """Struct of the event fields parsed from a binary payload.
+
+    The payload is parsed as the only element of an array, which shows whether more than one object is in it.
+    """
+    text = payload_text(value)
+    text = F.when(text.rlike(MAYBE_FRACTION), F.regexp_replace(text, FRACTION, '$1"$2"')).otherwise(text)
+    schema = ArrayType(event_schema(list(fields) if fields else None))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, STRICT_JSON)
+    # Through a function of the array, it is parsed once and not for each use.
+    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
 
 
 def decode_records(

@@ -86,7 +86,7 @@ def partition_row_profile(df: DataFrame) -> DataFrame:
 
 
 def partition_count(df: DataFrame) -> int:
-    """Number of partitions of ``df`` (planning metadata only, no data moved)."""
+    """Number of partitions of ``df`` as read (for a table that is still to be shuffled, asking runs the shuffle)."""
     return df.rdd.getNumPartitions()
 
 
@@ -162,11 +162,11 @@ def flight_sink_export_job(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out_dir = out_dir or new_run_dir(spark, "flight-export")
     flights = _flights(spark, data_dir)
-    log.info("flight_times: %d partitions as read", partition_count(flights))
     write_parquet(partition_row_profile(flights), f"{out_dir}/profile_as_read")
     spread = rebalance(flights, 5)
-    log.info("flight_times: %d partitions after rebalancing", partition_count(spread))
     write_parquet(partition_row_profile(spread), f"{out_dir}/profile_rebalanced")
+    for profile in ("profile_as_read", "profile_rebalanced"):
+        log.info("flight_times, %s: %d partitions with rows", profile, spark.read.parquet(f"{out_dir}/{profile}").count())
     write_avro(cancellations_by_carrier_origin(flights), f"{out_dir}/avro")
     write_partitioned_json(
         cancellations_to_city_year(flights), f"{out_dir}/json", EXPORT_PARTITIONS, 10_000, [F.desc("FL_DATE")]

@@ -56,7 +56,7 @@ def rebuild_reports(events: DataFrame, store) -> None:
 
 def read_reports_long(store, summed: bool = False) -> DataFrame:
     """The six report tables in the long form; ``summed`` adds up stream batches per key."""
-    parts = [report_to_long(r, store.read(r.table)) for r in REPORTS]
+    parts = [report_to_long(r, store.read(r.table, r.schema)) for r in REPORTS]
     rows = reduce(DataFrame.unionByName, parts)
     if summed:
         keys = [c for c in rows.columns if c != "views"]

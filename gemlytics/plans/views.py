@@ -51,6 +51,11 @@ class Report:
     count_column: str
     needs_product: bool = False
 
+    @property
+    def schema(self) -> str:
+        keys = [f"{k} {_DIMENSION_TYPES.get(k, 'string')}" for k in self.keys]
+        return ", ".join([*keys, f"{self.count_column} long"])
+
 
 REPORTS = (
     Report("view_product_today", ("product_id", *HOUR_KEY), "view_product_today", True),

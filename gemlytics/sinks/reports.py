@@ -18,6 +18,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gemlytics.sources.streams import path_exists
+
 log = logging.getLogger(__name__)
 
 BATCH_COLUMN = "batch_id"
@@ -55,8 +57,13 @@ class ParquetReportStore:
             .parquet(self.path(table))
         )
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def read(self, table: str, schema: str | None = None) -> DataFrame:
+        """The table's rows.  With its ``schema``, a table that never got a row, or was never written, is empty."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(table))
+        if not path_exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
 
 class JdbcReportStore:
@@ -80,7 +87,7 @@ class JdbcReportStore:
     def replace_table(self, table: str, df: DataFrame) -> None:
         self._writer(df, table).mode("overwrite").save()
 
-    def _execute(self, statement: str) -> int:
+    def _connect(self):
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for key in ("user", "password"):
@@ -88,7 +95,10 @@ class JdbcReportStore:
                 props.setProperty(key, self.options[key])
         if "driver" in self.options:
             jvm.java.lang.Class.forName(self.options["driver"])
-        conn = jvm.java.sql.DriverManager.getConnection(self.options["url"], props)
+        return jvm.java.sql.DriverManager.getConnection(self.options["url"], props)
+
+    def _execute(self, statement: str) -> int:
+        conn = self._connect()
         try:
             stmt = conn.createStatement()
             try:
@@ -104,11 +114,18 @@ class JdbcReportStore:
         return dialects.get(self.options["url"]).quoteIdentifier(column)
 
     def _exists(self, table: str) -> bool:
+        """Whether the database lists the table; an error while asking is raised, not taken for a no."""
+        wanted = self.qualified(table).lower()
+        conn = self._connect()
         try:
-            self.read(table).limit(0).collect()
-            return True
-        except Exception:
+            listed = conn.getMetaData().getTables(None, None, "%", None)
+            while listed.next():
+                name = listed.getString("TABLE_NAME").lower()
+                if wanted in (name, f"{listed.getString('TABLE_SCHEM')}.{name}".lower()):
+                    return True
             return False
+        finally:
+            conn.close()
 
     def replace_batch(self, table: str, df: DataFrame, batch_id: int) -> None:
         rows = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
@@ -119,7 +136,8 @@ class JdbcReportStore:
                 log.info("replaced %d earlier rows of batch %d in %s", removed, batch_id, table)
         self._writer(rows, table).mode("append").save()
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, schema: str | None = None) -> DataFrame:
+        """The table's rows; the database knows their ``schema``."""
         reader = self.spark.read.format("jdbc").options(**self.options).option("dbtable", self.qualified(table))
         # Some databases store text as large objects that cannot be compared
         # in a pushed-down filter; filtering happens in Spark instead.

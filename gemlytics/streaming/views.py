@@ -184,11 +184,13 @@ def view_record_decode_stream_job(spark: SparkSession, data_dir: str) -> DataFra
 TOTALS_KEYS = ["product_id", "month", "day", "hour", "local_time_convert"]
 TOTALS_COUNT = "view_product_today"
 APPLIED_BATCH = "applied_batch"
+# A date has room for two versions of its totals; a new one replaces the older.
+SLOT = "slot"
 # Read with this schema: partition discovery would otherwise turn the date
 # text of local_time_convert into a DATE.
 TOTALS_SCHEMA = (
     "product_id string, month int, day int, hour int, view_product_today bigint, "
-    "applied_batch bigint, local_time_convert string"
+    "applied_batch bigint, local_time_convert string, slot int"
 )
 
 
@@ -196,45 +198,58 @@ def _read_totals_table(spark: SparkSession, totals_path: str) -> DataFrame:
     return spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
 
 
-def merged_totals(counts: DataFrame, existing: DataFrame | None, batch_id: int) -> DataFrame:
-    """The rewritten date partitions after adding one batch's counts.
+def totals_of_dates(spark: SparkSession, totals_path: str, dates: list[str]) -> DataFrame:
+    """All versions of the totals of ``dates``; no other date's files are read."""
+    if not path_exists(spark, totals_path):
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return _read_totals_table(spark, totals_path).where(F.col("local_time_convert").isin(dates))
 
-    Only dates this batch has not rewritten yet are taken from it; the
-    existing rows of those dates are read through a semi-join, which Spark
-    turns into dynamic partition pruning on the date partitions.
+
+def _latest_versions(totals: DataFrame) -> DataFrame:
+    """One row per date: the batch and slot of its newest version."""
+    newest = F.max(F.struct(APPLIED_BATCH, SLOT)).alias("newest")
+    return totals.groupBy("local_time_convert").agg(newest).select("local_time_convert", "newest.*")
+
+
+def merged_totals(counts: DataFrame, existing: DataFrame, batch_id: int) -> DataFrame:
+    """New versions of the dates in ``counts``, from their newest totals in ``existing`` and one batch's counts.
+
+    Dates that this batch or a later one has already rewritten are left out.
     """
-    if existing is None:
-        fresh = counts
-    else:
-        done_dates = existing.where(F.col(APPLIED_BATCH) >= batch_id).select("local_time_convert").distinct()
-        fresh = counts.join(done_dates, "local_time_convert", "left_anti")
-        touched = fresh.select("local_time_convert").distinct()
-        carried = existing.join(touched, "local_time_convert", "left_semi").select(*TOTALS_KEYS, TOTALS_COUNT)
-        fresh = carried.unionByName(fresh.select(*TOTALS_KEYS, TOTALS_COUNT))
-    merged = fresh.groupBy(*TOTALS_KEYS).agg(F.sum(TOTALS_COUNT).alias(TOTALS_COUNT))
-    return merged.withColumn(APPLIED_BATCH, F.lit(batch_id).cast("long"))
+    latest = _latest_versions(existing)
+    done = latest.where(F.col(APPLIED_BATCH) >= batch_id)
+    fresh = counts.join(done, "local_time_convert", "left_anti").select(*TOTALS_KEYS, TOTALS_COUNT)
+    carried = existing.join(latest.where(F.col(APPLIED_BATCH) < batch_id), ["local_time_convert", APPLIED_BATCH, SLOT], "left_semi")
+    merged = (
+        carried.select(*TOTALS_KEYS, TOTALS_COUNT).unionByName(fresh)
+        .groupBy(*TOTALS_KEYS).agg(F.sum(TOTALS_COUNT).alias(TOTALS_COUNT))
+    )
+    return (
+        merged.join(latest.select("local_time_convert", SLOT), "local_time_convert", "left")
+        .withColumn(SLOT, 1 - F.coalesce(SLOT, F.lit(1)))
+        .withColumn(APPLIED_BATCH, F.lit(batch_id).cast("long"))
+    )
 
 
 def merge_into_totals(spark: SparkSession, counts: DataFrame, totals_path: str, batch_id: int) -> None:
-    """Add one batch's counts to the totals table, rewriting only the dates it touches.
+    """Add one batch's counts to the totals table, reading and rewriting only the dates it touches.
 
-    The totals table is partitioned by ``local_time_convert``; every row of a
-    date partition carries the id of the batch that last rewrote it.  Dates
-    already rewritten by this batch id or a later one are skipped, so a
-    replayed batch leaves the totals unchanged even if it had been applied to
-    only some dates before a failure.
+    The table is partitioned by date and slot.  A date's new version goes to the slot that
+    does not hold its newest one, so a stop at any moment leaves complete totals.  Every version
+    carries the id of its batch: a replayed batch skips the dates it had finished.
     """
-    existing = _read_totals_table(spark, totals_path) if path_exists(spark, totals_path) else None
-    merged = merged_totals(counts, existing, int(batch_id)).hint("rebalance", "local_time_convert")
-    # Dynamic partition overwrite stages the new files and swaps the touched
-    # partitions only at job commit, so reading the same table in this job is
-    # safe: a task recomputed after an executor loss still sees the old files.
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("local_time_convert")
-        .parquet(totals_path)
-    )
+    counts = persist_for_reuse(counts)
+    try:
+        dates = [r[0] for r in counts.select("local_time_convert").distinct().collect()]
+        (
+            merged_totals(counts, totals_of_dates(spark, totals_path, dates), int(batch_id)).hint("rebalance", "local_time_convert")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("local_time_convert", SLOT)
+            .parquet(totals_path)
+        )
+    finally:
+        counts.unpersist()
 
 
 def totals_batch_writer(spark: SparkSession, totals_path: str):
@@ -261,7 +276,10 @@ def start_view_count_upsert(spark: SparkSession, source: dict, totals_path: str,
 
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    return _read_totals_table(spark, totals_path).select(*TOTALS_KEYS, TOTALS_COUNT)
+    """The newest totals of every date."""
+    totals = _read_totals_table(spark, totals_path)
+    newest = totals.join(_latest_versions(totals), ["local_time_convert", APPLIED_BATCH, SLOT], "left_semi")
+    return newest.select(*TOTALS_KEYS, TOTALS_COUNT)
 
 
 def view_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

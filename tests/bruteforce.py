@@ -33,13 +33,17 @@ def as_text(v):
     return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 
+def not_json(name):
+    raise ValueError(name)
+
+
 def decode(value: bytes | None) -> dict:
     empty = {f: None for f in FIELDS}
     if not value:
         return empty
     text = value.decode("utf-8", "replace")
     try:
-        obj = json.loads(text)
+        obj = json.loads(text, parse_float=str, parse_constant=not_json)
     except ValueError:
         return empty
     if not isinstance(obj, dict):

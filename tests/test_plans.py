@@ -1,5 +1,7 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+import re
+
 from gemlytics.operators.enrich import view_events
 from gemlytics.plans import flights, sales, views
 from gemlytics.plans.views import REPORTS_BY_TABLE, all_reports_long, report_counts
@@ -65,17 +67,17 @@ def test_cancelled_join_becomes_inner_with_pushed_status_filter(spark, sf001):
 
 
 def test_totals_merge_reads_only_touched_dates(spark, sf001, scratch):
-    from pyspark.sql import functions as F
-
     from gemlytics.streaming import views as sv
 
     events = view_events(read_table(spark, sf001, "view_records"))
     report = REPORTS_BY_TABLE["view_product_today"]
     path = f"{scratch}/totals"
     sv.merge_into_totals(spark, report_counts(events, report), path, 0)
-    batch = report_counts(events.where(F.col("day") == 7), report)
-    plan = _plan(sv.merged_totals(batch, sv._read_totals_table(spark, path), 1))
-    assert "dynamicpruningexpression(local_time_convert" in plan
+    dates = [r[0] for r in sv.read_totals(spark, path).select("local_time_convert").distinct().limit(1).collect()]
+    merged = sv.merged_totals(report_counts(events, report), sv.totals_of_dates(spark, path, dates), 1)
+    scans = re.findall(r"PartitionFilters: \[([^\n]*)", _plan(merged))
+    scans = [scan for scan in scans if "local_time_convert" in scan]
+    assert scans and all(dates[0] in scan for scan in scans)
 
 
 def test_approx_top_words_stays_in_the_jvm(spark, sf001):

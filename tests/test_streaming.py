@@ -1,5 +1,6 @@
 """Streaming jobs replayed over several micro-batches, restarted and re-run."""
 
+import shutil
 import time
 from collections import Counter
 
@@ -81,6 +82,33 @@ def test_totals_upsert_is_idempotent(spark, sf001, scratch):
     assert got == want
 
 
+def test_totals_survive_a_stop_while_a_date_is_replaced(spark, scratch):
+    path = f"{scratch}/totals"
+    schema = "product_id string, month int, day int, hour int, local_time_convert string, view_product_today long"
+    counts = spark.createDataFrame([("p", 5, 4, 1, "2026-05-04", 2), ("q", 5, 5, 1, "2026-05-05", 1)], schema)
+    totals = lambda: sorted((r.product_id, r.view_product_today) for r in sv.read_totals(spark, path).collect())
+    for batch in (0, 1):
+        sv.merge_into_totals(spark, counts, path, batch)
+    # Replacing a date first removes its older version; here the writer stops right after that.
+    oldest = sv._read_totals_table(spark, path).orderBy("applied_batch").first()
+    shutil.rmtree(f"{path}/local_time_convert=2026-05-04/slot={oldest.slot}")
+    assert totals() == [("p", 4), ("q", 2)]
+    sv.merge_into_totals(spark, counts, path, 2)
+    assert totals() == [("p", 6), ("q", 3)]
+
+
+def test_report_stream_without_products(spark, scratch):
+    # Made-up records: one view without a product, one payload that is no JSON.
+    rows = [(b'{"time_stamp":1777909084,"store_id":"1"}',), (b"{bad",)]
+    spark.createDataFrame(rows, "value binary").write.parquet(f"{scratch}/source")
+    conf = {"source": {"format": "parquet", "path": f"{scratch}/source"}, "sink": {"kind": "parquet", "path": f"{scratch}/reports"},
+            "checkpoint": f"{scratch}/ck", "trigger": {"availableNow": True}}
+    sv.run_report_stream(spark, conf)
+    got = read_reports_long(ParquetReportStore(spark, f"{scratch}/reports"), summed=True).collect()
+    assert sorted(r.report for r in got) == ["browser_os_view_to_hour", "store_view_in_country", "view_country_today", "view_referrer_today"]
+    assert all(r.views == 1 for r in got)
+
+
 def test_view_count_upsert_stream(spark, sf001, scratch):
     records = read_table(spark, sf001, "view_records")
     source = f"{scratch}/source"
