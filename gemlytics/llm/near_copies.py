@@ -78,7 +78,7 @@ def _groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Da
 
     A bucket of thousands of copies would have millions of pairs.  Instead its
     members are compared with a few pivots, which usually joins them all.
-    Members that are still in different components meet more pivots, four times as
+    Members that are still in different components meet more pivots, sixteen times as
     many each time, until no bucket is left with a pair that is both
     uncompared and unconnected.
     """
@@ -108,7 +108,7 @@ def _groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Da
         waiting = staged(left.join(split.where("low < high").select("bucket"), "bucket"), "waiting")
         if waiting.isEmpty():
             return groups
-        pivots *= 4
+        pivots *= 16
 
 
 def _may_link(percent: int) -> F.Column:
