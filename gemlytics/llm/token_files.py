@@ -15,7 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import chain
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from gemlytics.llm.wordhash import Words, WordHasher, list_column, text_buffers
 from gemlytics.session import new_run_dir
 from gemlytics.sources.tables import read_table
 
@@ -79,10 +80,12 @@ def build_grammar(ids: np.ndarray, first_symbol: int) -> Grammar:
     of them overlap, the left one wins.
     """
     symbols, rules, sizes = ids.astype(np.uint32), [], np.ones(first_symbol, dtype=np.int64)
+    # Two symbols of up to 16 bits make a number of 32, which sorts in half the time.
+    bits, kind = (16, np.uint32) if first_symbol + MAX_RULES <= 1 << 16 else (32, np.uint64)
     for turn in range(ROUNDS):
         if len(symbols) < 2:
             break
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        pairs = symbols[:-1].astype(kind) << kind(bits) | symbols[1:]
         ordered = np.sort(pairs)
         edges = np.concatenate(([0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(ordered)]))
         counts = np.diff(edges)
@@ -92,7 +95,7 @@ def build_grammar(ids: np.ndarray, first_symbol: int) -> Grammar:
         if not len(often):
             break
         chosen = ordered[edges[often]]
-        new = np.stack((chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)), axis=1).astype(np.int64)
+        new = np.stack((chosen >> kind(bits), chosen & kind((1 << bits) - 1)), axis=1).astype(np.int64)
         # Most pairs are ruled out by one of their symbols alone.
         opens, closes = np.zeros(len(sizes), dtype=bool), np.zeros(len(sizes), dtype=bool)
         opens[new[:, 0]], closes[new[:, 1]] = True, True
@@ -112,7 +115,7 @@ def build_grammar(ids: np.ndarray, first_symbol: int) -> Grammar:
 
 
 class _Encoder:
-    """Texts to ids; with ``by_word``, words are encoded one by one and remembered."""
+    """Texts to ids; with ``by_word``, words are encoded one by one and remembered by their hash."""
 
     def __init__(self, tokenizer_file: str, by_word: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -120,29 +123,61 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.by_word, self.known, self.numbers = by_word, {}, list(range(self.size))
-
-    def encode(self, text: str) -> list[int]:
-        if not self.by_word:
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        for space in "\t\n\v\f\r":
-            text = text.replace(space, " ")
-        words = text.split(" ")
-        new = list({w for w in words if w not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = tuple(map(self.numbers.__getitem__, found.ids))
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+        self.by_word, self.hasher = by_word, WordHasher(lower=True, marks=b",.!?;:")
+        self._forget()
+
+    def _forget(self) -> None:
+        """Word ``i`` has the ids from ``bounds[i]`` to ``bounds[i + 1]``; ``places`` finds it by its hash."""
+        self.places: dict[int, int] = {}
+        self.ids, self.bounds = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For some rows at a time: the first one, how many ids each row has, and the ids."""
+        if self.by_word:
+            data = text_buffers(texts)[1]
+            for chunk in self.hasher.chunks(texts):
+                yield chunk.first_row, *self._encode_words(chunk, data)
+        else:
+            for row, text in enumerate(texts):
+                ids = np.array(self._encode_all([text.as_py() or ""])[0], dtype=np.uint32)
+                yield row, np.array([len(ids)]), ids
+
+    def _encode_all(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, chunk: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, seen_at, which = np.unique(chunk.hashes, return_index=True, return_inverse=True)
+        hashes = distinct.tolist()
+        new = [i for i, h in enumerate(hashes) if h not in self.places]
+        if len(self.places) + len(new) > CACHED_WORDS:
+            self._forget()
+            new = list(range(len(hashes)))
+        if new:
+            spans = zip(chunk.starts[seen_at[new]].tolist(), chunk.ends[seen_at[new]].tolist())
+            found = self._encode_all([data[start:end].tobytes().decode() for start, end in spans])
+            self.places.update(zip([hashes[i] for i in new], range(len(self.places), len(self.places) + len(new))))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)))
+            self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum([len(f) for f in found])))
+        place = np.fromiter(map(self.places.__getitem__, hashes), dtype=np.int64, count=len(hashes))[which]
+        begins, sizes = self.bounds[place], self.bounds[place + 1] - self.bounds[place]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
+        return np.diff(ends[chunk.bounds]), ids
+
+
+@cache
+def _encoder(tokenizer_file: str, by_word: bool) -> _Encoder:
+    """One for each Python worker, so its later tasks find the words of earlier ones."""
+    return _Encoder(tokenizer_file, by_word)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
     """Encode every whole text of ``docs(doc_id, text)`` and append ``end_id`` to each.
 
     A null text is encoded as an empty one.  Documents come in ascending doc_id order, null
-    first, equal ids by text.  Set ``by_word`` for tokenizers to which white space is nothing but
-    a break between words; results are the same and repeated words cost little.
+    first, equal ids by text.  Set ``by_word`` for tokenizers that lower-case, take white space as
+    nothing but a break, and never join a letter to a following ``,.!?;:``; results are the same
+    and repeated words cost little.
     """
     ordered = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
@@ -150,32 +185,35 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 
 def _shards(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, by_word: bool) -> Iterator[pa.RecordBatch]:
-    encoder, part, shard = _Encoder(tokenizer_file, by_word), TaskContext.get().partitionId(), 0
+    encoder, part, shard = _encoder(tokenizer_file, by_word), TaskContext.get().partitionId(), 0
     first_symbol = max(encoder.size, end_id + 1)
-    doc_ids, texts, waiting = [], [], 0
+    waiting, size = [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1)):
-            doc_ids.append(doc_id.as_py())
-            texts.append(np.array([*encoder.encode(text.as_py()), end_id], dtype=np.uint32))
-            waiting += len(texts[-1])
-            if waiting >= SHARD_TOKENS:
-                yield _shard_row(part, shard, doc_ids, texts, first_symbol)
-                doc_ids, texts, waiting, shard = [], [], 0, shard + 1
-    if doc_ids:
-        yield _shard_row(part, shard, doc_ids, texts, first_symbol)
-
-
-def _shard_row(part: int, shard: int, doc_ids: list, texts: list[np.ndarray], first_symbol: int) -> pa.RecordBatch:
-    grammar = build_grammar(np.concatenate(texts), first_symbol)
+        for row, lengths, ids in encoder.encode(batch.column(1)):
+            ids = np.insert(ids, np.cumsum(lengths), end_id)
+            waiting.append((batch.column(0).slice(row, len(lengths)), lengths + 1, ids))
+            size += len(ids)
+            if size >= SHARD_TOKENS:
+                yield _shard_row(part, shard, waiting, first_symbol)
+                waiting, size, shard = [], 0, shard + 1
+    if waiting:
+        yield _shard_row(part, shard, waiting, first_symbol)
+
+
+def _shard_row(part: int, shard: int, documents: list[tuple[pa.Array, np.ndarray, np.ndarray]], first_symbol: int) -> pa.RecordBatch:
+    doc_ids, lengths, ids = zip(*documents)
+    grammar = build_grammar(np.concatenate(ids), first_symbol)
     width = 2 if first_symbol + len(grammar.rules) <= 1 << 16 else 4
     row = {
-        "part": part, "shard": shard, "doc_ids": doc_ids, "lengths": [len(t) for t in texts], "first_symbol": first_symbol,
-        "rules": grammar.rules.ravel().tolist(), "expansions": grammar.expansions.tolist(), "symbol_bytes": width,
+        "part": part, "shard": shard, "doc_ids": pa.concat_arrays(doc_ids), "lengths": np.concatenate(lengths), "first_symbol": first_symbol,
+        "rules": grammar.rules.ravel(), "expansions": grammar.expansions, "symbol_bytes": width,
         "symbols": grammar.symbols.astype(f"<u{width}").tobytes(),
     }
     kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()),
              pa.int32(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array([v], type=k) for v, k in zip(row.values(), kinds)], names=list(row))
+    return pa.RecordBatch.from_arrays(
+        [list_column(v, np.array([0, len(v)]), k.value_type) if pa.types.is_list(k) else pa.array([v], type=k)
+         for v, k in zip(row.values(), kinds)], names=list(row))
 
 
 def read_shard(row: dict) -> Grammar:

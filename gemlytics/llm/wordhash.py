@@ -69,6 +69,8 @@ class Words:
     first_row: int
     bounds: np.ndarray
     hashes: np.ndarray
+    starts: np.ndarray | None = None  # where the words begin and end in the column's bytes
+    ends: np.ndarray | None = None
 
     @property
     def rows(self) -> int:
@@ -87,15 +89,18 @@ class Words:
 
 
 class WordHasher:
-    """Finds and hashes words; ``lower`` treats A-Z as a-z."""
+    """Finds and hashes words; ``lower`` treats A-Z as a-z, and a byte of ``marks`` right after one of them starts a new word."""
 
-    def __init__(self, lower: bool = False):
+    def __init__(self, lower: bool = False, marks: bytes = b""):
         codes = mix64(np.arange(1, 257, dtype=np.uint64) * _ODD)
         if lower:
             codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
         self.codes = codes
         self.inside = np.ones(256, dtype=bool)
         self.inside[list(SPACE_BYTES)] = False
+        self.letter, self.mark = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+        self.letter[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+        self.mark[list(marks)] = True
 
     def chunks(self, texts: pa.Array) -> Iterator[Words]:
         """Words of every row in order, about a megabyte of text at a time (a longer row is one chunk)."""
@@ -114,13 +119,17 @@ class WordHasher:
         inside[1:-1] = self.inside[text]
         starts = inside[1:-1] & ~inside[:-2]
         ends = inside[1:-1] & ~inside[2:]
+        if self.mark.any():
+            apart = self.letter[text[:-1]] & self.mark[text[1:]]
+            starts[1:] |= apart
+            ends[:-1] |= apart
         # A word never runs on into the next row.
         first, last = edges[:-1][np.diff(edges) > 0], edges[1:][np.diff(edges) > 0] - 1
         starts[first] = inside[first + 1]
         ends[last] = inside[last + 1]
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         hashes = _range_hashes(self.codes[text], starts, ends, _BYTE_POWERS)
-        return Words(row, np.searchsorted(starts, edges), hashes)
+        return Words(row, np.searchsorted(starts, edges), hashes, starts + offsets[0], ends + offsets[0])
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
