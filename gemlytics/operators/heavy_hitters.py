@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_TRACKED_LIMIT = 1_000_000
+# Sketches of all tasks meet in this many groups first, and only one sketch of each group in a single task.
+SKETCH_GROUPS = 256
 
 
 def tracked_items_for(k: int, max_error: float) -> int:
@@ -27,24 +29,22 @@ def tracked_items_for(k: int, max_error: float) -> int:
     return tracked
 
 
-def _items(result: Column, column: str) -> list[Column]:
+def _items(column: str) -> list[Column]:
     return [F.col("top.item").alias(column), F.col("top.count").cast("long").alias("approx_count")]
 
 
 def approx_top_values(values: DataFrame, column: str, k: int, max_error: float) -> DataFrame:
     """The ``k`` values with the largest approximate counts (``column``, ``approx_count``)."""
-    tracked = tracked_items_for(k, max_error)
-    top = values.agg(F.expr(f"approx_top_k(`{column}`, {int(k)}, {tracked})").alias("tops"))
-    return (
-        top.select(F.explode("tops").alias("top"))
-        .select(*_items(F.col("top"), column))
-        .orderBy(F.desc("approx_count"), F.asc(column))
-    )
+    return top_of_sketch(accumulate_sketch(values, column, tracked_items_for(k, max_error)), column, k)
 
 
 def accumulate_sketch(values: DataFrame, column: str, tracked: int) -> DataFrame:
     """One row holding the sketch of ``column`` (a struct usable by ``combine_sketches``)."""
-    return values.agg(F.expr(f"approx_top_k_accumulate(`{column}`, {int(tracked)})").alias("sketch"))
+    sketch = F.expr(f"approx_top_k_accumulate(`{column}`, {int(tracked)})").alias("sketch")
+    grouped = values.withColumn("sketch_group", F.spark_partition_id() % SKETCH_GROUPS)
+    # Without any values there would be no sketch to combine, so an empty one joins them.
+    empty = values.where("false").agg(sketch)
+    return combine_sketches(grouped.groupBy("sketch_group").agg(sketch).select("sketch").union(empty))
 
 
 def combine_sketches(sketches: DataFrame) -> DataFrame:
@@ -56,6 +56,6 @@ def top_of_sketch(sketch: DataFrame, column: str, k: int) -> DataFrame:
     """The ``k`` top values of a stored sketch row."""
     return (
         sketch.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(k)})")).alias("top"))
-        .select(*_items(F.col("top"), column))
+        .select(*_items(column))
         .orderBy(F.desc("approx_count"), F.asc(column))
     )

@@ -7,15 +7,17 @@ event time or a device id are left out; repeated deliveries count.
 A window over each device's whole event history would put a bot or shared
 device holding a large share of all events into one task.  Instead:
 
-1. events are split into one-hour chunks per device and sessionised inside
+1. events are counted per device and second, so an hour of any device has at
+   most 3,600 rows;
+2. these are split into one-hour chunks per device and sessionised inside
    each chunk (a window per device and hour), giving local sessions;
-2. a device's local sessions, ordered by start, are merged where the gap
+3. a device's local sessions, ordered by start, are merged where the gap
    between one's end and the next one's start is within the limit (a window
    per device).
 
 A device has at most one session per ``gap_seconds`` of its time span, plus
-one local session per chunk, so step 2 sees a bounded number of rows per
-device however many events the device sends.  Both steps are exact.
+one local session per chunk, so step 3 sees a bounded number of rows per
+device however many events the device sends.  All steps are exact.
 """
 
 from __future__ import annotations
@@ -43,17 +45,19 @@ def device_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     """Sessions from ``device_id, ts`` (epoch seconds) rows."""
     if chunk_seconds <= 0 or gap_seconds < 0:
         raise ValueError("chunk_seconds must be positive and gap_seconds non-negative")
-    chunked = events.withColumn("chunk", F.call_function("div", F.col("ts") - F.pmod("ts", F.lit(chunk_seconds)),
+    # 1. a busy device's events become one row a second before they meet in a window
+    seconds = events.groupBy("device_id", "ts").agg(F.count(F.lit(1)).alias("events"))
+    chunked = seconds.withColumn("chunk", F.call_function("div", F.col("ts") - F.pmod("ts", F.lit(chunk_seconds)),
                                                          F.lit(chunk_seconds)))
-    # 1. local sessions inside each device-hour
+    # 2. local sessions inside each device-hour
     in_chunk = Window.partitionBy("device_id", "chunk").orderBy("ts")
     breaks = chunked.withColumn(
         "brk", F.when(F.col("ts") - F.lag("ts").over(in_chunk) > gap_seconds, 1).otherwise(0)
     ).withColumn("local_id", F.sum("brk").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     local = breaks.groupBy("device_id", "chunk", "local_id").agg(
-        F.min("ts").alias("start_s"), F.max("ts").alias("end_s"), F.count(F.lit(1)).alias("events")
+        F.min("ts").alias("start_s"), F.max("ts").alias("end_s"), F.sum("events").alias("events")
     )
-    # 2. merge a device's consecutive local sessions that are no more than the gap apart
+    # 3. merge a device's consecutive local sessions that are no more than the gap apart
     by_device = Window.partitionBy("device_id").orderBy("start_s")
     gap_before = F.col("start_s") - F.lag("end_s").over(by_device)
     numbered = local.withColumn("brk", F.when(gap_before <= gap_seconds, 0).otherwise(1)).withColumn(

@@ -35,16 +35,18 @@ def replay_slices(
     slice_column: str,
     source_path: str,
     run_once: Callable[[], None],
+    schema: str | None = None,
 ) -> int:
     """Feed each slice of the staged table into ``source_path`` and run the stream once per slice.
 
-    Returns the number of slices replayed.
+    Rows without a slice value are one slice, the first.  Give ``schema`` where the table may
+    have no rows.  Returns the number of slices replayed.
     """
-    staged = spark.read.parquet(staged_path)
+    staged = (spark.read.schema(schema) if schema else spark.read).parquet(staged_path)
     values = slice_values(staged, slice_column)
     for value in values:
         # Partition pruning reads only this slice's folder.
-        part = staged.where(F.col(slice_column) == F.lit(value))
+        part = staged.where(F.col(slice_column).eqNullSafe(F.lit(value)))
         part.write.mode("append").parquet(source_path)
         run_once()
     return len(values)

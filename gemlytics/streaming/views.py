@@ -22,7 +22,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemlytics.functions.timeparts import epoch_to_timestamp, time_columns
@@ -42,7 +42,7 @@ from gemlytics.sinks.parallel import run_concurrently
 from gemlytics.sinks.reports import ParquetReportStore, report_store
 from gemlytics.sinks.streams import emit_stream
 from gemlytics.sources.streams import files_per_trigger, path_exists, read_event_stream, table_stream_source
-from gemlytics.sources.tables import table_path
+from gemlytics.sources.tables import read_table
 from gemlytics.streaming.replay import replay_slices, run_available_now, stage
 
 log = logging.getLogger(__name__)
@@ -294,37 +294,49 @@ def view_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Events claiming a time later than this after the broker received them have
 # a broken clock; letting them through would push the watermark into the
-# future and make every later event "late".
+# future and make every later event "late".  They are counted apart.
 MAX_CLOCK_AHEAD = "1 day"
 
 
-def watermarked_hourly_counts(records: DataFrame, delay: str = WATERMARK_DELAY,
-                              max_clock_ahead: str | None = MAX_CLOCK_AHEAD) -> DataFrame:
-    """Views per one-hour event-time window; windows are final once the watermark passes them."""
+def timed_arrivals(records: DataFrame) -> DataFrame:
+    """When each event with an event time arrived (``timestamp``) and happened (``time_stamp_convert``)."""
     events = decode_records(records, keep=["timestamp"], fields=["time_stamp"])
-    timed = events.withColumn("time_stamp_convert", epoch_to_timestamp(F.col("time_stamp"))).where(
-        F.col("time_stamp_convert").isNotNull()
-    )
-    if max_clock_ahead:
-        timed = timed.where(F.col("time_stamp_convert") <= F.col("timestamp") + F.expr(f"INTERVAL {max_clock_ahead}"))
+    timed = events.select("timestamp", epoch_to_timestamp(F.col("time_stamp")).alias("time_stamp_convert"))
+    return timed.where("time_stamp_convert is not null")
+
+
+def clock_ahead(max_clock_ahead: str = MAX_CLOCK_AHEAD) -> Column:
+    """Whether an event claims to be from long after its arrival; never so without an arrival time."""
+    limit = F.col("timestamp") + F.expr(f"INTERVAL {max_clock_ahead}")
+    return F.coalesce(F.col("time_stamp_convert") > limit, F.lit(False))
+
+
+def hourly_counts(arrivals: DataFrame) -> DataFrame:
+    """Views per one-hour event-time window."""
     return (
-        timed.withWatermark("time_stamp_convert", delay)
-        .groupBy(F.window("time_stamp_convert", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("views"))
+        arrivals.groupBy(F.window("time_stamp_convert", "1 hour")).agg(F.count(F.lit(1)).alias("views"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "views")
     )
 
 
+def watermarked_hourly_counts(arrivals: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Views per window of a stream of ``timed_arrivals``; windows are final once the watermark passes them."""
+    return hourly_counts(arrivals.where(~clock_ahead()).withWatermark("time_stamp_convert", delay))
+
+
 def watermarked_hourly_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the records in arrival order, one arrival day per micro-batch; return the
-    windows emitted once closed (rows behind the watermark are dropped)."""
+    windows emitted once closed (rows behind the watermark are dropped).
+
+    Events whose clock runs ahead follow in windows of their own, marked ``clock_ahead``.
+    """
     run = new_run_dir(spark, "watermarked-views")
-    records = spark.read.parquet(table_path(data_dir, "view_records"))
-    stage(records.withColumn("arrival_day", F.to_date("timestamp")), f"{run}/staged", "arrival_day")
+    arrivals = timed_arrivals(read_table(spark, data_dir, "view_records")).withColumn("arrival_day", F.to_date("timestamp"))
+    stage(arrivals.hint("rebalance", "arrival_day"), f"{run}/staged", "arrival_day")
     source = f"{run}/source"
 
     def run_once() -> None:
-        stream = read_event_stream(spark, "parquet", {}, source)
+        stream = spark.readStream.schema("timestamp timestamp, time_stamp_convert timestamp").parquet(source)
         run_available_now(
             lambda: watermarked_hourly_counts(stream)
             .writeStream.queryName("watermarkedHourlyViews")
@@ -336,8 +348,15 @@ def watermarked_hourly_views_job(spark: SparkSession, data_dir: str) -> DataFram
             .start()
         )
 
-    replay_slices(spark, f"{run}/staged", "arrival_day", source, run_once)
-    return spark.read.schema("window_start timestamp, window_end timestamp, views long").parquet(f"{run}/windows")
+    if replay_slices(spark, f"{run}/staged", "arrival_day", source, run_once, "timestamp timestamp, time_stamp_convert timestamp, arrival_day date"):
+        closed = spark.read.schema(_WINDOWS).parquet(f"{run}/windows")
+    else:
+        closed = spark.createDataFrame([], _WINDOWS)
+    ahead = hourly_counts(spark.read.schema("timestamp timestamp, time_stamp_convert timestamp").parquet(f"{run}/staged").where(clock_ahead()))
+    return closed.withColumn("clock_ahead", F.lit(False)).union(ahead.withColumn("clock_ahead", F.lit(True)))
+
+
+_WINDOWS = "window_start timestamp, window_end timestamp, views long"
 
 
 def main(argv: list[str] | None = None) -> None:

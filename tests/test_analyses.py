@@ -141,3 +141,7 @@ def test_sketch_error_is_kept_or_refused():
     assert tracked_items_for(20, 0.001) == 8000
     with pytest.raises(ValueError):
         tracked_items_for(20, 0.000001)
+
+
+def test_approx_top_words_of_no_lines(spark):
+    assert approx_top_words(spark.createDataFrame([], "value string")).count() == 0

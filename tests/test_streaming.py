@@ -175,7 +175,7 @@ def test_watermark_drops_rows_behind_it(spark, scratch):
         df.coalesce(1).write.mode("append").parquet(source)
         stream = spark.readStream.schema(df.schema).parquet(source)
         run_available_now(
-            lambda: sv.watermarked_hourly_counts(stream).writeStream.outputMode("append").format("parquet")
+            lambda: sv.watermarked_hourly_counts(sv.timed_arrivals(stream)).writeStream.outputMode("append").format("parquet")
             .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
             .trigger(availableNow=True).start()
         )
@@ -306,3 +306,23 @@ def test_watermarked_replay_only_drops_rows(spark, sf0001):
     assert got
     for start, views in got.items():
         assert 0 < views <= full[start]
+
+
+def test_events_with_clocks_ahead_are_counted_apart(spark, scratch):
+    # Made-up records: day one, a clock a week ahead, a late event, an event that stays in an open window.
+    base = 1_777_852_800
+    times = [(base + 60, base + 70), (base + 7 * 86400, base + 80), (base + 90_000, base + 90_001), (base + 120, base + 180_000),
+             (base + 180_000, base + 180_001)]
+    rows = [(('{"time_stamp":%d}' % event).encode(), i, arrival) for i, (event, arrival) in enumerate(times)]
+    records = spark.createDataFrame(rows, "value binary, offset long, arrival long").withColumn("timestamp", F.timestamp_seconds("arrival"))
+    records.write.parquet(f"{scratch}/view_records.parquet")
+    found = {(r["window_start"].timestamp(), r["views"], r["clock_ahead"]) for r in sv.watermarked_hourly_views_job(spark, scratch).collect()}
+    ahead = (float(base + 7 * 86400), 1, True)
+    # The late event may still meet its window in the batch that closes it, never after.
+    assert ahead in found and (float(base), 1, False) in found
+    assert sum(views for _, views, _ in found) + 2 == len(times)
+
+
+def test_watermarked_replay_of_no_records(spark, scratch):
+    spark.createDataFrame([], "value binary, offset long, timestamp timestamp").write.parquet(f"{scratch}/view_records.parquet")
+    assert sv.watermarked_hourly_views_job(spark, scratch).count() == 0
