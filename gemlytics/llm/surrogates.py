@@ -16,6 +16,7 @@ from gemlytics.sources.tables import read_table
 # Titles that tell a person's gender, with the script of the name that follows.
 MALE_TITLES = "Mr|Mister|Herr|Monsieur|Señor|Sr|Господин|г-н"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|г-жа"
+DEGREES = r"(?:(?:Dr|Prof|Doktor|Professor)\b\.?[\s\xA0]+)*+"
 SECRET_NAMES = "password|passwd|secret|token|api[_-]?key"
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
@@ -24,8 +25,17 @@ ADDRESS = r"(?<![\d.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?
 CARD = r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
 ACCESS_KEY = r"\bA[KS]IA[A-Z0-9]{16}\b"
 SECRET = rf"\b(?i:{SECRET_NAMES})\s?[=:]\s?[\"']?[A-Za-z0-9_/+-]{{8,200}}"
-PERSON = rf"\b(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+"
+# A name word may have inner capitals and an apostrophe (McDonald, N'dour), but 's and 'll are no part of it.
+# The O' of O'Brien and words such as "van der" stay, like the spaces and hyphens between name words.
+NAME = r"(?<![\p{L}\p{M}])(?!\p{L}['’]\p{Lu})\p{Lu}[\p{L}\p{M}]*+(?:['’](?!(?:ll|re|ve)(?!\p{L}))\p{Ll}{2,}+)?+"
+TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{MALE_TITLES}|{FEMALE_TITLES})(?![\p{{L}}\p{{N}}])\.?[\s\xA0]+{DEGREES}"
+PARTICLES = (
+    r"(?:(?:v[ao]n|vom|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ben|ter|ten|y)[ \xA0]+(?:(?:und zu|de[nmr]?|la|las|los)[ \xA0]+)?+)?+"
+    r"(?:(?:\p{Lu}|\p{Ll}{1,4})['’](?=\p{Lu}))?+")
+BETWEEN_NAMES = r"(?:[ \xA0]+|[-‐‑'’]|(?<=[^\p{L}](?:\p{Lu}|St))\.[ \xA0]*)"
+PERSON = rf"{TITLE}{PARTICLES}{NAME}(?:{BETWEEN_NAMES}(?!{TITLE}){PARTICLES}{NAME})*+"
 ENTITY = "|".join((EMAIL, PHONE, ADDRESS, CARD, ACCESS_KEY, SECRET, PERSON))
+ENTITY_OR_NAME = f"{ENTITY}|{NAME}"
 
 LATIN = ["Bal", "Cor", "Dam", "Fen", "Gar", "Hol", "Jas", "Kel", "Lam", "Mor", "Nev", "Pel", "Ros", "Tam", "Vel", "Wes"]
 CYRILLIC = ["Бал", "Вор", "Дам", "Фен", "Гар", "Хол", "Яс", "Кел", "Лам", "Мор", "Нев", "Пел", "Рос", "Там", "Вел", "Зим"]
@@ -36,55 +46,77 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id, text, n_replaced`` for every row of ``docs(doc_id, text)``.
 
     Found are e-mail and IPv4 addresses, international phone numbers, card numbers, access
-    keys, secrets behind a name such as ``password=``, and surnames behind a title.  Digits
-    become digits and letters letters, in the same case and between the same separators; a
-    surname keeps its script and gender.  ``key`` decides the surrogates: without it they
+    keys, secrets behind a name such as ``password=``, and persons' names behind a title, with
+    every other mention of such a name in the same text.  Digits become digits and letters
+    letters, in the same case and between the same separators; a name keeps its script and gender.  ``key`` decides the surrogates: without it they
     cannot be traced back.  A null text stays null; all other characters stay as they are.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_key"))
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     affected = staged(docs.withColumn("found", found).where("size(found) > 0"), "affected")
+    # In a text that names a person, any capitalised word may be that name again.
+    affected = affected.withColumn("named", F.exists("found", lambda v: v.rlike(rf"^(?:{PERSON})$")))
+    found = F.when(F.col("named"), F.regexp_extract_all("text", F.lit(ENTITY_OR_NAME), F.lit(0))).otherwise(F.col("found"))
     # Rows alike in id and text are one here, so they meet their surrogates once.
-    mentions = affected.dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", F.posexplode("found").alias("at", "value"))
-    values = staged(_described(mentions.select("value").distinct()), "values")
+    mentions = affected.dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", F.posexplode(found).alias("at", "value"))
+    is_word = F.col("value").rlike(f"^(?:{NAME})$")
+    entities, words = mentions.where(~is_word), mentions.where(is_word).withColumn("entity", F.lower("value"))
+    values = staged(_described(entities.select("value").distinct()), "values")
     surrogates = _distinct_surrogates(values.select("kind", "entity").distinct(), key)
-    written = values.join(surrogates, ["kind", "entity"]).select("value", _in_shape().alias("replacement"))
-    replaced = mentions.join(written, "value").groupBy("doc_id", "text_key").agg(
-        F.array_sort(F.collect_list(F.struct("at", "replacement"))).alias("replaced"))
-    between = F.split("text", ENTITY, -1)
+    written = values.join(surrogates, ["kind", "entity"]).groupBy("value").agg(
+        F.array_sort(F.collect_list(F.struct("place", _in_shape().alias("part")))).alias("parts")).select(
+        "value", F.array_join("parts.part", "").alias("replacement"))
+    # A name without a title belongs to the first person of that name in the text.
+    persons = entities.join(values.where("kind like 'person%' and length(entity) > 1").select("value", "kind", "entity"), "value").groupBy(
+        "doc_id", "text_key", "entity").agg(F.min_by("kind", "at").alias("kind")).join(surrogates, ["kind", "entity"])
+    same_name = _same_text("w", "p") & (F.col("w.entity") == F.col("p.entity"))
+    again = words.alias("w").join(persons.alias("p"), same_name, "left").select(
+        "w.doc_id", "w.text_key", "at", F.coalesce(_name_like("value"), "value").alias("replacement"), F.col("surrogate").isNotNull().alias("is_new"))
+    replaced = entities.join(written, "value").select("doc_id", "text_key", "at", "replacement", F.lit(True).alias("is_new")).union(again).groupBy(
+        "doc_id", "text_key").agg(F.array_sort(F.collect_list(F.struct("at", "replacement"))).alias("replaced"), F.count_if("is_new").alias("n_replaced"))
+    between = F.when(F.col("named"), F.split("text", ENTITY_OR_NAME, -1)).otherwise(F.split("text", ENTITY, -1))
     rebuilt = F.concat(
-        F.get(between, F.lit(0)),
-        F.array_join(F.zip_with("replaced", F.slice(between, 2, F.size("replaced")), lambda r, rest: F.concat(r["replacement"], rest)), ""))
-    same = F.col("a.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("a.text_key") == F.col("r.text_key"))
-    changed = affected.drop("found").alias("a").join(replaced.alias("r"), same).select(
-        "a.doc_id", rebuilt.alias("text"), F.size("replaced").cast("long").alias("n_replaced"))
+        F.get("between", F.lit(0)),
+        F.array_join(F.zip_with("replaced", F.slice("between", 2, F.size("replaced")), lambda r, rest: F.concat(r["replacement"], rest)), ""))
+    changed = affected.select("doc_id", "text_key", between.alias("between")).alias("a").join(replaced.alias("r"), _same_text("a", "r")).select(
+        "a.doc_id", rebuilt.alias("text"), "n_replaced")
     clean = docs.where(~F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))).select("doc_id", "text", F.lit(0).cast("long").alias("n_replaced"))
     return clean.union(changed)
 
 
+def _same_text(left: str, right: str) -> Column:
+    return F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id")) & (F.col(f"{left}.text_key") == F.col(f"{right}.text_key"))
+
+
 def _described(values: DataFrame) -> DataFrame:
     """What each found string is: its kind, a part that stays, the part to replace, and the entity it names.
 
     Two spellings of one entity, such as a phone number with and without brackets, name the same entity.
+    A person's name has one row for each of its words, by ``place``.
     """
     value = F.col("value")
-    is_person = value.rlike(rf"^(?:{PERSON})$")
-    script = F.when(value.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
-    gender = F.when(value.rlike(rf"^(?:{MALE_TITLES})\.? "), "m").otherwise("f")
     kind = (
-        F.when(value.contains("@"), "email").when(value.rlike(r"^\+"), "phone").when(value.rlike(rf"^(?:{ADDRESS})$"), "address")
-        .when(value.rlike(r"^\d"), "card").when(value.rlike(f"^(?:{ACCESS_KEY})$"), "access key")
-        .when(is_person, F.concat_ws(" ", F.lit("person"), script, gender)).otherwise("secret")
+        F.when(value.rlike(rf"^(?:{PERSON})$"), "person").when(value.rlike(rf"^(?i:{SECRET_NAMES})\s?[=:]"), "secret")
+        .when(value.contains("@"), "email").when(value.rlike(r"^\+"), "phone").when(value.rlike(rf"^(?:{ADDRESS})$"), "address")
+        .when(value.rlike(r"^\d"), "card").otherwise("access key")
     )
     kept = (
         F.when(F.col("kind") == "phone", F.regexp_extract("value", r"^\+\d", 0)).when(F.col("kind") == "access key", F.substring("value", 1, 4))
         .when(F.col("kind") == "secret", F.regexp_extract("value", rf"^(?i:{SECRET_NAMES})\s?[=:]\s?[\"']?", 0))
-        .when(F.col("kind").startswith("person"), F.regexp_extract("value", r"^\S+ ", 0)).otherwise("")
+        .when(F.col("kind") == "person", F.regexp_extract("value", f"^{TITLE}", 0)).otherwise("")
     )
     open_ = F.substring(F.col("value"), F.length("kept") + 1, F.length("value"))
-    entity = F.when(F.col("kind") == "email", F.lower("open")).when(
+    whole = F.array(F.struct(F.lit(0).alias("place"), F.col("kept"), F.col("open")))
+    words = F.transform(F.regexp_extract_all("open", F.lit(NAME), F.lit(0)), lambda word, i: F.struct(
+        i.alias("place"), F.concat(F.when(i == 0, F.col("kept")).otherwise(""), F.get(F.split("open", NAME, -1), i)).alias("kept"), word.alias("open")))
+    script = F.when(F.col("open").rlike(r"\p{IsCyrillic}$"), "cyrillic").otherwise("latin")
+    gender = F.when(value.rlike(rf"^(?:{MALE_TITLES})(?!\p{{L}})"), "m").otherwise("f")
+    entity = F.when((F.col("kind") == "email") | F.col("kind").startswith("person"), F.lower("open")).when(
         F.col("kind").isin("phone", "card"), F.concat("kept", F.regexp_replace("open", r"\D", ""))).otherwise(F.col("open"))
-    return values.withColumn("kind", kind).withColumn("kept", kept).withColumn("open", open_).withColumn("entity", entity)
+    parts = values.withColumn("kind", kind).withColumn("kept", kept).withColumn("open", open_).select(
+        "value", "kind", F.inline(F.when(F.col("kind") == "person", words).otherwise(whole)))
+    return parts.withColumn("kind", F.when(F.col("kind") == "person", F.concat_ws(" ", "kind", script, gender)).otherwise(F.col("kind"))).withColumn(
+        "entity", entity)
 
 
 def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -117,8 +149,8 @@ def _draw(digest: Column) -> Column:
         F.concat_ws(".", *[(low + number(start, 4) % size).cast("string") for start, low, size in ((1, 240, 16), (5, 0, 256), (9, 0, 256), (13, 0, 256))]))
     for (script, gender), end in NAME_ENDS.items():
         names = CYRILLIC if script == "cyrillic" else LATIN
-        more = [F.lower(part(names, start)) for start in (5, 9, 13)]
-        drawn = drawn.when(F.col("kind") == f"person {script} {gender}", F.concat(part(names, 1), *more, F.lit(end)))
+        syllables = [part(names, start) for start in (1, 5, 9, 13)]
+        drawn = drawn.when(F.col("kind") == f"person {script} {gender}", F.lower(F.concat(*syllables, F.lit(end))))
     mail = F.concat(F.substring_index(F.array_join(shape, ""), "@", 1), F.lit("@"), F.substring(letters, 100, 8), F.lit(".example"))
     phone = F.concat(F.substring("entity", 1, 2), F.substring(F.array_join(shape, ""), 3, 1000))
     return drawn.when(F.col("kind") == "email", mail).when(F.col("kind") == "phone", phone).otherwise(F.array_join(shape, ""))
@@ -133,6 +165,12 @@ def _like(c: Column, place: Column, digits: Column, letters: Column) -> Column:
     )
 
 
+def _name_like(word: str) -> Column:
+    """The surrogate of a name in the case of ``word``; an initial stays an initial."""
+    one = F.length(word) == 1
+    return F.when(one, F.upper(F.substring("surrogate", 1, 1))).when(F.col(word) == F.upper(word), F.upper("surrogate")).otherwise(F.initcap("surrogate"))
+
+
 def _in_shape() -> Column:
     """The surrogate written the way the found string was: same separators, same case of an e-mail address."""
     number = F.substring(F.col("surrogate"), F.length("kept") + 1, F.length("surrogate"))
@@ -140,7 +178,8 @@ def _in_shape() -> Column:
     spaced = F.array_join(F.transform(F.split("open", ""), lambda c, i: F.when(
         c.rlike(r"\d"), F.substr(number, before(i), F.lit(1))).otherwise(c)), "")
     email = F.when(F.col("open") == F.upper("open"), F.upper("surrogate")).otherwise(F.col("surrogate"))
-    return F.concat("kept", F.when(F.col("kind").isin("phone", "card"), spaced).when(F.col("kind") == "email", email).otherwise(F.col("surrogate")))
+    return F.concat("kept", F.when(F.col("kind").isin("phone", "card"), spaced).when(F.col("kind") == "email", email).when(
+        F.col("kind").startswith("person"), _name_like("open")).otherwise(F.col("surrogate")))
 
 
 def private_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
