@@ -24,7 +24,10 @@ PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}"
 ADDRESS = r"(?<![\d.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\d)"
 CARD = r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
 ACCESS_KEY = r"\bA[KS]IA[A-Z0-9]{16}\b"
-SECRET = rf"\b(?i:{SECRET_NAMES})\s?[=:]\s?[\"']?[A-Za-z0-9_/+-]{{8,200}}"
+# A secret ends at its closing quote or, without one, at the next white space; punctuation at its end stays anyway.
+QUOTED = r"""(?:"(?:[^"\\\n]|\\.){8,}+(?=")|'(?:[^'\\\n]|\\.){8,}+(?='))"""
+UNQUOTED = r"""(?!"[^"\n]*"|'[^'\n]*')["']?(?=\S{8})\S*[^\s.,;:!?)\]}>"']"""
+SECRET = rf"\b(?i:{SECRET_NAMES})\s?[=:]\s?(?:{QUOTED}|{UNQUOTED})"
 # A name word may have inner capitals and an apostrophe (McDonald, N'dour), but 's and 'll are no part of it.
 # The O' of O'Brien and words such as "van der" stay, like the spaces and hyphens between name words.
 NAME = r"(?<![\p{L}\p{M}])(?!\p{L}['’]\p{Lu})\p{Lu}[\p{L}\p{M}]*+(?:['’](?!(?:ll|re|ve)(?!\p{L}))\p{Ll}{2,}+)?+"
@@ -123,7 +126,7 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, entity, surrogate): draws again for whoever shares a surrogate or hits a real entity."""
     settled, open_, attempt = None, entities, 0
     while True:
-        drawn = open_.withColumn("surrogate", _draw(F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", F.lit(attempt)), 512)))
+        drawn = open_.withColumn("surrogate", _draw(F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", F.lit(attempt)), 512), attempt))
         taken = entities.select("kind", F.col("entity").alias("surrogate"))
         if settled is not None:
             taken = taken.union(settled.select("kind", "surrogate"))
@@ -136,13 +139,15 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
-def _draw(digest: Column) -> Column:
+def _draw(digest: Column, attempt: int) -> Column:
     """An entity of the same kind, from 128 hexadecimal digits."""
     number = lambda start, length: F.conv(F.substring(digest, start, length), 16, 10).cast("long")
     digits = F.translate(digest, "abcdef", "258147")
     letters = F.translate(digest, "0123456789abcdef", "bcdfghjklmnprstv")
     # One digit and one letter for each place; which is used depends on what stands there.
     shape = F.transform(F.split("entity", ""), lambda c, i: _like(c, i, digits, letters))
+    if attempt:  # secrets of little more than signs, such as ********, have too few others of their shape
+        shape = F.when(F.col("kind") == "secret", F.transform(F.split("entity", ""), lambda c, i: F.substr(letters, i % 128 + 1, F.lit(1)))).otherwise(shape)
     part = lambda names, start: F.element_at(F.array(*map(F.lit, names)), (number(start, 4) % len(names) + 1).cast("int"))
     drawn = F.when(
         F.col("kind") == "address",  # 240 and above are reserved and belong to nobody
