@@ -140,7 +140,10 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _draw(digest: Column, attempt: int) -> Column:
-    """An entity of the same kind, from 128 hexadecimal digits."""
+    """An entity of the same kind, from 128 hexadecimal digits.
+
+    Names get a syllable more with each attempt, so there are enough for any number of them.
+    """
     number = lambda start, length: F.conv(F.substring(digest, start, length), 16, 10).cast("long")
     digits = F.translate(digest, "abcdef", "258147")
     letters = F.translate(digest, "0123456789abcdef", "bcdfghjklmnprstv")
@@ -154,7 +157,7 @@ def _draw(digest: Column, attempt: int) -> Column:
         F.concat_ws(".", *[(low + number(start, 4) % size).cast("string") for start, low, size in ((1, 240, 16), (5, 0, 256), (9, 0, 256), (13, 0, 256))]))
     for (script, gender), end in NAME_ENDS.items():
         names = CYRILLIC if script == "cyrillic" else LATIN
-        syllables = [part(names, start) for start in (1, 5, 9, 13)]
+        syllables = [part(names, start) for start in range(1, min(128, 4 * (4 + attempt)), 4)]
         drawn = drawn.when(F.col("kind") == f"person {script} {gender}", F.lower(F.concat(*syllables, F.lit(end))))
     mail = F.concat(F.substring_index(F.array_join(shape, ""), "@", 1), F.lit("@"), F.substring(letters, 100, 8), F.lit(".example"))
     phone = F.concat(F.substring("entity", 1, 2), F.substring(F.array_join(shape, ""), 3, 1000))
