@@ -26,7 +26,6 @@ from gemlytics.sources.tables import read_table
 TOKEN = re.compile(r"[^\W_]+(?:[*@$!'_-][^\W_]+)*")
 MIN_TERM = 3
 MIN_FUZZY = 5  # letters of a term whose misspellings are looked for
-MAX_LOOKALIKES = 2
 FALSE_TERMS = 0.1  # terms expected to enter the lexicon by chance
 CONTEXT = 80  # characters looked at on either side of a hit
 
@@ -142,11 +141,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_texts_per_class: int
     base = totals["toxic"] / (totals["toxic"] + totals["clean"])
     marking = found.where(f"word != '' and toxic > 9 * clean * {base / (1 - base)}").toArrow().to_pylist()
     terms = choose_terms(marking, base, found.count())
-    close = texts.mapInArrow(partial(_lookalikes, terms=terms), "term string, word string").distinct().groupBy("term").agg(
-        F.collect_set("word").alias("words")).collect()
-    # A term with many ordinary neighbours would turn them all into misspellings.
-    terms |= {r["term"]: False for r in close if len(r["words"]) > MAX_LOOKALIKES}
-    usual = frozenset(w for r in close if len(r["words"]) <= MAX_LOOKALIKES for w in r["words"])
+    close = texts.mapInArrow(partial(_lookalikes, terms=terms), "word string, toxic long, clean long").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    # A neighbour of a term that clean documents have, and that does not mark toxic ones as terms do, is a word of its own.
+    usual = frozenset(r["word"] for r in close.where(f"clean > 0 and toxic <= 9 * clean * {base / (1 - base)}").collect())
     rows = texts.mapInArrow(partial(_training_rows, terms=terms, usual=usual), "hits array<long>, toxic long, n long").groupBy(
         "hits", "toxic").agg(F.sum("n").alias("n")).collect()
     classes = {t: sum(r["n"] for r in rows if r["toxic"] == t) for t in (0, 1)}
@@ -180,16 +178,10 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lookalikes(batches: Iterator[pa.RecordBatch], terms: dict[str, bool]) -> Iterator[pa.RecordBatch]:
-    """Words of clean documents that are one edit away from a term."""
+    """Per batch and word one edit away from a term: the documents of each class that have it."""
     lexicon = Lexicon(terms)
-    for batch in batches:
-        found = set()
-        for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for word in set(TOKEN.findall((text or "").lower())) if not toxic else ():
-                edits, term = lexicon.match(word)
-                if edits == 1:
-                    found.add((term, word))
-        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], type=pa.string()) for i in (0, 1)], names=["term", "word"])
+    for batch in _word_counts(batches):
+        yield batch.filter(pa.array([lexicon.match(word)[0] == 1 for word in batch.column(0).to_pylist()], type=pa.bool_()))
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch], terms: dict[str, bool], usual: frozenset[str]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,14 @@ def test_misspelling_and_quotation():
     assert not is_quotation("you numbskull", 4, 13)
 
 
+def test_terms_with_many_neighbours_keep_their_misspellings(spark):
+    clean = ["the crown was blown away", "birds have flown", "a clown1 joke", "she wore a crown", "grown and flown", "a cloun"]
+    texts = [(f"{clean[i % 6]} {i}", 0) for i in range(120)] + [(f"you clown {i}", 1) for i in range(60)] + [(f"you cloun {i}", 1) for i in range(60)]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    lexicon, _ = learn_toxicity(docs, docs)
+    assert [lexicon.match(w)[0] for w in ("clown", "c1own", "clowm", "crown", "blown", "flown")] == [0, 1, 1, 2, 2, 2]
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
