@@ -168,16 +168,22 @@ def _diverse(vectors: np.ndarray, start: int, stop: int) -> np.ndarray:
     return np.pad(found, ((0, 0), (0, NEIGHBOURS - found.shape[1])), constant_values=-1)
 
 
-def find_links(graph: Graph, exact: np.ndarray, queries: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) of all cosines of at least ``min_cosine`` that the search finds.  ``exact`` and ``queries`` are doubles."""
+def find_links(
+    graph: Graph, exact: np.ndarray, queries: np.ndarray, min_cosine: float, ids_searched: np.ndarray, ids_asked: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """(query, vector) of all cosines of at least ``min_cosine`` that the search finds.  ``exact`` and ``queries`` are doubles.
+
+    The ids tell the audit which vector is the query itself: finding that one proves nothing.
+    """
     rough, margin = queries.astype(np.float32), min_cosine - 1e-5
     sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = rough[sample] @ graph.vectors.T
+    own = ids_asked[sample][:, None] == ids_searched
+    truth = np.where(own, -np.inf, rough[sample] @ graph.vectors.T)
     best = truth.argmax(axis=1)
     beam = BEAM
     while True:
         ids, cosines = graph.search(rough, beam)
-        hits = (ids[sample] >= 0) & (cosines[sample] >= margin)
+        hits = (ids[sample] >= 0) & (cosines[sample] >= margin) & ~np.take_along_axis(own, np.maximum(ids[sample], 0), axis=1)
         linked = (truth >= margin).sum()
         recall = min((ids[sample] == best[:, None]).any(axis=1).mean(), min(1.0, hits.sum() / linked) if linked else 1.0)
         # A beam full of links may have left some out.
@@ -246,7 +252,7 @@ def _search_rows(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterat
             edges = np.frombuffer(packed["edges"], dtype=np.int32).reshape(len(packed["layers"]), len(ids), -1)
             asked = np.frombuffer(block["ids"], dtype=np.int64)
             query, found = find_links(Graph(exact.astype(np.float32), packed["layers"], edges), exact,
-                                      np.frombuffer(block["vectors"]).reshape(len(asked), -1), min_cosine)
+                                      np.frombuffer(block["vectors"]).reshape(len(asked), -1), min_cosine, ids, asked)
             other = asked[query] != ids[found]
             query, found = query[other], found[other]
             links = np.bincount(query, weights=copies[found], minlength=len(asked)).astype(np.int64)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from gemlytics.llm import embedding_copies as module
-from gemlytics.llm.embedding_copies import build_graph, embedding_copies
+from gemlytics.llm.embedding_copies import BEAM, build_graph, embedding_copies, find_links
 
 
 def all_pairs(vectors, min_cosine=0.95):
@@ -51,6 +51,29 @@ def test_search_recall():
     assert (ids == best[:, None]).any(axis=1).mean() >= 0.9
 
 
+def test_audit_does_not_count_a_vector_itself():
+    vectors = np.eye(BEAM * 4)
+    vectors[1] = vectors[0]
+
+    class Narrow:
+        """Finds only the query itself until the beam is widened."""
+
+        def __init__(self):
+            self.vectors = vectors.astype(np.float32)
+
+        def search(self, queries, beam):
+            cosines = queries @ self.vectors.T
+            if beam == BEAM:
+                own = np.arange(len(queries))[:, None]
+                return own, np.ones(own.shape)
+            ids = np.argsort(-cosines, axis=1, kind="stable")[:, :beam]
+            return ids, np.take_along_axis(cosines, ids, axis=1)
+
+    ids = np.arange(len(vectors))
+    query, found = find_links(Narrow(), vectors, vectors, 0.95, ids, ids)
+    assert {(0, 1), (1, 0)} <= set(zip(query.tolist(), found.tolist()))
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, None), (3, [0.0, 0.0]), (4, [None, 1.0]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]), (7, []),
             (8, [2.0, 0.0]), (8, [2.0, 0.0]), (None, [1.0, 0.0]), (9, [1.0, 0.0, 0.0]), (10, [1.0, 0.0])]
