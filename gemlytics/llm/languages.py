@@ -69,11 +69,14 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in some language, with all of their columns.
 
     Languages are learned from the rows that name one in ``lang``; where ``lang`` is null, the
-    predicted one is filled in.  Only texts without a letter, and null ones, are left out.
+    predicted one is filled in.  Texts whose predicted language is ``und`` are left out; where no
+    language could be learned, those without a letter.
     """
-    predicted = _with_languages(docs, F.struct(*[docs[c] for c in docs.columns]).alias("row"), *learn_languages(docs))
+    languages, log_probs = learn_languages(docs)
+    predicted = _with_languages(docs, F.struct(*[docs[c] for c in docs.columns]).alias("row"), languages, log_probs)
+    known = F.col("lang_pred") != UNKNOWN if len(languages) else F.col("row.text").rlike(r"\p{L}")
     lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNKNOWN))).alias("lang")
-    return predicted.where(F.col("row.text").rlike(r"\p{L}")).select(*[lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
+    return predicted.where(known).select(*[lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def _with_languages(docs: DataFrame, carried: F.Column, languages: list[str], log_probs: np.ndarray) -> DataFrame:

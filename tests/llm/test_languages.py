@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from gemlytics.llm import languages as module
 from gemlytics.llm.heldout import held_out
-from gemlytics.llm.languages import document_languages_job, learn_languages, predict_languages
+from gemlytics.llm.languages import document_languages_job, in_known_language, learn_languages, predict_languages
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -30,5 +31,17 @@ def test_mixtures_and_odd_texts(spark):
     assert predict_languages(labelled.limit(1), *learn_languages(labelled.limit(0))).first().lang_pred == "und"
 
 
+def test_rows_are_kept_by_their_predicted_language(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "the cat sat on the mat", "en") for i in range(40)] + [(40, "zzz", None), (41, "12", None)],
+                                 "doc_id long, text string, lang string")
+    predict = module._with_languages
+    monkeypatch.setattr(module, "_with_languages", lambda *given: predict(*given).withColumn(
+        "lang_pred", F.when(F.col("row.text") == "zzz", "und").otherwise(F.col("lang_pred"))))
+    assert {r.doc_id for r in in_known_language(docs).collect()} == set(range(40))
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    monkeypatch.undo()
+    assert {r.doc_id for r in in_known_language(unnamed).collect()} == set(range(41))
+
+
 def test_null_ids_are_not_held_out(spark):
     assert spark.createDataFrame([(None,)], "doc_id long").select(held_out()).first()[0] is False
