@@ -54,7 +54,7 @@ REPORT_FIELD_NAMES = ["time_stamp", "user_agent", "store_id", "current_url", "re
 def event_schema(fields: list[str] | None = None) -> T.StructType:
     """The event schema, optionally narrowed to ``fields`` (kept in declared order)."""
     if fields is None:
-        return EVENT_SCHEMA
+        return T.StructType(list(EVENT_SCHEMA.fields))
     wanted = set(fields)
     unknown = wanted - set(EVENT_FIELD_NAMES)
     if unknown:

@@ -23,7 +23,7 @@ from gemlytics.functions.survey_rules import (
     MALE_ANSWERS,
 )
 
-GENDER_FUNCTION = "parse_gender"
+GENDER_FUNCTION = "gender_label"
 LARGE_EMPLOYER_FUNCTION = "is_large_employer"
 
 

@@ -5,7 +5,8 @@ port), so ``https://a.example.fr:8443/`` gives ``fr:8443`` and
 ``http://192.0.2.7/`` gives ``7``.  Rules:
 
 * NULL or empty URL -> NULL.
-* Leading blanks and C0 control characters are ignored.
+* Leading blanks and C0 control characters are ignored, as are tabs and line
+  breaks anywhere in the URL.
 * The authority exists only after a leading ``//`` or ``scheme://``;
   otherwise it is empty and so is the suffix.
 * An authority holding ``[`` or ``]`` is NULL unless the brackets enclose a
@@ -48,7 +49,7 @@ BRACKETED_HOST_PATTERN = rf"^(?:[^\[\]]*@)?\[{IPV6_PATTERN}\](?::[^@\[\]]*)?$"
 
 def url_authority(url: Column) -> Column:
     """The authority of ``url`` ('' when the URL has none)."""
-    stripped = F.regexp_replace(url, LEADING_BLANKS_PATTERN, "")
+    stripped = F.regexp_replace(F.translate(url, "\t\n\r", ""), LEADING_BLANKS_PATTERN, "")
     return F.regexp_extract(stripped, AUTHORITY_PATTERN, 1)
 
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from gemlytics.functions.events import event_schema
 
@@ -28,14 +28,17 @@ RECORD_ID_COLUMNS = ("partition", "offset")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-# The parser rewrites fractions and exponents.  Such a number, outside of a string, always
+# The parser rewrites fractions, exponents and minus zero.  Such a number, outside of a string, always
 # follows a colon, comma or bracket; payloads without one need no further work.
-MAYBE_FRACTION = r"[:,\[]\s*-?[0-9]+[.eE]"
-# What comes before the next such number (other characters, whole strings, integers), then the number.
-FRACTION = (
-    r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9]++(?![.eE]))*+)'
-    r"(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?)"
+MAYBE_REWRITTEN = r"[:,\[]\s*(?:-?[0-9]+[.eE]|-0)"
+# What comes before the next such number (other characters, whole strings, integers; a time stamp stays
+# an integer), then the number.
+REWRITTEN = (
+    r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?:(?<="time_stamp"\s{0,9}:\s{0,9})-0|(?!-0)-?[0-9]++)(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?)(?![0-9])"
 )
+# A field that no event has.
+END_MARK = "end_mark"
 
 
 def payload_text(value: Column) -> Column:
@@ -46,14 +49,17 @@ def payload_text(value: Column) -> Column:
 def parse_event(value: Column, fields: Sequence[str] | None = None) -> Column:
     """Struct of the event fields parsed from a binary payload.
 
-    The payload is parsed as the only element of an array, which shows whether more than one object is in it.
+    The payload is parsed as the first element of an array.  A second element, which names the
+    payload's hash, must follow as the last: so nothing else is in the payload, and it cannot have closed the array itself.
     """
     text = payload_text(value)
-    text = F.when(text.rlike(MAYBE_FRACTION), F.regexp_replace(text, FRACTION, '$1"$2"')).otherwise(text)
-    schema = ArrayType(event_schema(list(fields) if fields else None))
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, STRICT_JSON)
+    mark = F.xxhash64(value).cast("string")
+    quoted = F.when(text.rlike(MAYBE_REWRITTEN), F.regexp_replace(text, REWRITTEN, '$1"$2"')).otherwise(text)
+    schema = ArrayType(event_schema(list(fields) if fields else None).add(END_MARK, StringType()))
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',{{"{END_MARK}":"'), mark, F.lit('"}]')), schema, STRICT_JSON)
+    only = lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))[END_MARK] == mark)
     # Through a function of the array, it is parsed once and not for each use.
-    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
+    return F.get(F.transform(F.array(parsed), lambda found: F.when(only(found), F.get(found, F.lit(0)).dropFields(END_MARK))), F.lit(0))
 
 
 def decode_records(

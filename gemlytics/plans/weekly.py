@@ -6,7 +6,7 @@ and rounded half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gemlytics.sources.tables import read_table
@@ -21,16 +21,28 @@ def rank_weeks(summary: DataFrame) -> DataFrame:
     return summary.withColumn("rank", F.rank().over(w)).orderBy("Country", "rank")
 
 
+def percent_change(value: Column, prev: Column) -> Column:
+    """Growth of ``value`` over ``prev`` in per cent, both exact decimals, rounded once: half away from zero, to 2 places.
+
+    A decimal quotient is rounded by itself.  So whole hundredths are divided off first, which
+    leaves no remainder, and what is left decides about the last one.  NULL where ``prev`` is 0.
+    """
+    change, base = value - prev, F.nullif(F.abs(prev), F.lit(0))
+    hundredths = F.abs(change) * F.lit(10_000)
+    rest = hundredths % base
+    whole = F.round((hundredths - rest) / base) + F.when(rest >= base - rest, 1).otherwise(0)
+    return (F.when((change < 0) != (prev < 0), -whole).otherwise(whole) / F.lit(100)).cast("double")
+
+
 def weekly_growth(summary: DataFrame) -> DataFrame:
     """Per country in week order: percent growth over the previous row and running total."""
     order = Window.partitionBy("Country").orderBy("WeekNumber")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     value = F.col("InvoiceValue").cast(VALUE_DECIMAL)
     prev = F.lag(value, 1).over(order)
-    growth = F.round((value - prev) * F.lit(100) / F.nullif(prev, F.lit(0)), 2).cast("double")
     return summary.select(
         *summary.columns,
-        F.coalesce(growth, F.lit(0.0)).alias("PercentGrowth"),
+        F.coalesce(percent_change(value, prev), F.lit(0.0)).alias("PercentGrowth"),
         F.round(F.sum(value).over(running), 2).cast("double").alias("AccumulateValue"),
     ).orderBy("Country", "WeekNumber")
 

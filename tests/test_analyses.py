@@ -1,6 +1,9 @@
 """Worked examples on small tables built here, and the approximate top words."""
 
+import random
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -145,3 +148,23 @@ def test_sketch_error_is_kept_or_refused():
 
 def test_approx_top_words_of_no_lines(spark):
     assert approx_top_words(spark.createDataFrame([], "value string")).count() == 0
+
+
+def test_weekly_growth_is_rounded_once(spark):
+    rnd = random.Random(3)
+    values = [800000.03, 801000.03, -3.0, 0.0, None, 7.0, 7.0000007]
+    for _ in range(3000):
+        base = rnd.choice([-1, 1]) * rnd.choice([rnd.randint(1, 9999) / 100, rnd.randint(1, 10**9) / 100, 0.01])
+        # Close to half a hundredth of a per cent.
+        values += [base, float(Decimal(str(base)) * (1 + Decimal(rnd.randint(-3000, 3000) * 10 + 5) / 100000)), base]
+    rows = [("A", i, v) for i, v in enumerate(values)]
+    got = [r.PercentGrowth for r in weekly.weekly_growth(spark.createDataFrame(rows, "Country string, WeekNumber int, InvoiceValue double")).collect()]
+    want = [0.0]
+    for prev, value in zip(values, values[1:]):
+        growth = Fraction(0)
+        if prev and value is not None:
+            p, v = (Fraction(Decimal(repr(x)).quantize(Decimal("1e-14"), ROUND_HALF_UP)) for x in (prev, value))
+            growth = (v - p) / p * 10000
+        whole = abs(growth) // 1 + (abs(growth) % 1 >= Fraction(1, 2))
+        want.append(float(whole if growth > 0 else -whole) / 100)
+    assert got[1] == 0.12 and got == want

@@ -30,6 +30,12 @@ RECORDS = [
     (0, 21, b"{'_id':'s'}"),
     (0, 22, b'{"_id":"t","price":NaN}'),
     (0, 23, b'{"_id":"u 1.50, 2.50","price": 1.50,"store_id":-1e2,"cat_id":12345678901234567890.125,"option":[{"value_id":0.10}]}'),
+    (0, 24, b'{"_id":"v"}] trailing'),
+    (0, 25, b'{"_id":"w"},{"end_mark":"1"}]'),
+    (0, 26, b' '),
+    (0, 27, b'{"_id":-0,"time_stamp": -0,"price":-0.0,"store_id":"-0, -0","cat_id":-05}'),
+    (0, 28, b'{"_id":-0,"time_stamp": -0,"price":-0.0,"store_id":"-0, -0","cat_id":-5,"end_mark":"x"}'),
+    (0, 29, b'{"_id":"x"} ] '),
 ]
 
 
@@ -41,7 +47,7 @@ def test_decode_edge_cases(spark):
     rows = {r["offset"]: r for r in decode_records(_records(spark)).collect()}
     assert rows[1]["store_id"] == "12" and rows[1]["is_paypal"] == "false" and rows[1]["price"] == "149.5"
     assert rows[1]["time_stamp"] == 1777909084
-    for off in (2, 3, 4, 11, 14, 18, 19, 20, 21, 22):
+    for off in (2, 3, 4, 11, 14, 18, 19, 20, 21, 22, 24, 25, 26, 27, 29):
         assert all(rows[off][f] is None for f in EVENT_FIELD_NAMES), off
     assert rows[5]["_id"] == "b" and rows[5]["time_stamp"] is None
     assert rows[6]["_id"] == "c" and rows[6]["time_stamp"] is None
@@ -56,13 +62,14 @@ def test_decode_edge_cases(spark):
     assert rows[17]["time_stamp"] is None
     assert [rows[23][f] for f in ("_id", "price", "store_id", "cat_id")] == ["u 1.50, 2.50", "1.50", "-1e2", "12345678901234567890.125"]
     assert rows[23]["option"][0]["value_id"] == "0.10"
+    assert [rows[28][f] for f in ("_id", "time_stamp", "price", "store_id", "cat_id")] == ["-0", 0, "-0.0", "-0, -0", "-5"]
     assert len(rows) == len(RECORDS)
 
 
 def test_quarantine_reasons(spark):
     got = {r["offset"]: r["reason"] for r in quarantine_reasons(_records(spark)).collect()}
     assert got[2] == "not_json" and got[11] == "not_json" and got[14] == "not_json" and got[12] == "not_json"
-    assert all(got[off] == "not_json" for off in (18, 19, 20, 21, 22))
+    assert all(got[off] == "not_json" for off in (18, 19, 20, 21, 22, 24, 25, 27, 29))
     assert got[3] == "no_payload" and got[4] == "no_payload"
     assert got[10] == "not_utf8"
     for off in (5, 6, 7, 8, 9, 13, 15, 16, 17):

@@ -8,7 +8,7 @@ from gemlytics.functions.urls import country_suffix, url_host
 from tests.bruteforce import country, host
 
 PIECES = ["http", "https", "HTTP", "ftp+x", "1a", ":", "//", "/", "?", "#", ".", "@", "[", "]", ":8443",
-          "shop", "example", "de", "co", "uk", "::1", "2001:db8::7", "192.0.2.7", " ", "\x01", "é", "-", "a b"]
+          "shop", "example", "de", "co", "uk", "::1", "2001:db8::7", "192.0.2.7", " ", "\x01", "é", "-", "a b", "\t", "\n", "\r"]
 
 
 @settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
