@@ -53,6 +53,14 @@ def url_authority(url: Column) -> Column:
     return F.regexp_extract(stripped, AUTHORITY_PATTERN, 1)
 
 
+def valid_authority(url: Column, authority: Column | None = None) -> Column:
+    """The authority of ``url``, NULL if it holds brackets that enclose no IPv6 address."""
+    if authority is None:
+        authority = url_authority(url)
+    has_bracket = authority.contains("[") | authority.contains("]")
+    return F.when(~has_bracket | authority.rlike(BRACKETED_HOST_PATTERN), authority)
+
+
 def country_suffix(url: Column, authority: Column | None = None) -> Column:
     """Text after the last '.' of the URL's authority; see the module rules.
 
@@ -62,13 +70,7 @@ def country_suffix(url: Column, authority: Column | None = None) -> Column:
     """
     if authority is None:
         authority = url_authority(url)
-    suffix = F.substring_index(authority, ".", -1)
-    has_bracket = authority.contains("[") | authority.contains("]")
-    return (
-        F.when(url.isNull() | (url == ""), F.lit(None).cast("string"))
-        .when(has_bracket & ~authority.rlike(BRACKETED_HOST_PATTERN), F.lit(None).cast("string"))
-        .otherwise(suffix)
-    )
+    return F.when(url != "", F.substring_index(valid_authority(url, authority), ".", -1))
 
 
 def url_host(url: Column) -> Column:

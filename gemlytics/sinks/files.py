@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from gemlytics.session import new_run_dir
+
 # The Avro source ships inside Spark; naming its class avoids relying on the
 # short name being registered in every deployment.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -49,3 +51,13 @@ def write_partitioned_json(
 
 def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new folder below the session's shared one, and read back.
+
+    For tables that a job reads more than once: they are computed once, and a lost executor does not take them along.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from collections import Counter
 from urllib.parse import urlsplit
 
@@ -180,3 +181,34 @@ def report_counts(rows: list[dict], table: str) -> Counter:
             continue
         out[tuple(f[k] for k in keys)] += 1
     return out
+
+
+def price(text):
+    if text is None or not re.fullmatch(r"[0-9]+([.,][0-9]+)*", text := text.strip(" ")):
+        return None
+    last = max(text.rfind("."), text.rfind(","))
+    cents = text[last + 1 :] if last >= 0 and len(text) - last - 1 <= 2 else ""
+    whole = text[:last] if cents else text
+    return float(whole.replace(".", "").replace(",", "") + "." + cents)
+
+
+def clean_rows(rows: list[dict]) -> list[dict]:
+    """Each timed event once: its first delivery, with a parsed price and a currency code."""
+    first, out = {}, []
+    for r in rows:
+        if r["labels"]["time"] is None:
+            continue
+        e = r["event"]
+        order = (r["timestamp"], r["partition"], r["offset"])
+        key = ("id", e["_id"]) if e["_id"] is not None else order
+        if key not in first or order < first[key][0]:
+            first[key] = (order, r)
+    for _, r in first.values():
+        e = r["event"]
+        out.append({
+            "partition": r["partition"], "offset": r["offset"], "event_time": r["labels"]["time"],
+            **{k: e[k] for k in ("_id", "store_id", "device_id", "collection", "order_id", "current_url", "referrer_url")},
+            "product_id": (e["product_id"] or "").strip(" ") or None, "price": price(e["price"]),
+            "currency": {"€": "EUR", "£": "GBP", "": None}.get(e["currency"], e["currency"]),
+        })
+    return out
