@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -57,6 +58,21 @@ def column_udf(fn: Callable, return_type: DataType | str) -> Callable[..., Colum
     return F.udf(fn, return_type, useArrow=True)
 
 
+def text_udf(fn: Callable[[str], str | None]) -> Callable[[Column], Column]:
+    """A user's Python function from text to text as a column function.
+
+    It gets each distinct value of an Arrow batch once, so a costly function is cheap on values that repeat.  NULL stays NULL.
+    """
+
+    def of_batch(values: pa.Array) -> pa.Array:
+        distinct = values.dictionary_encode()
+        results = pa.array([None if text is None else fn(text) for text in distinct.dictionary.to_pylist()], type=pa.string())
+        return results.take(distinct.indices)
+
+    of_batch.__annotations__ = {"values": pa.Array, "return": pa.Array}  # as types, which Spark reads
+    return F.arrow_udf(of_batch, "string")
+
+
 def sql_udf(spark: SparkSession, name: str, fn: Callable, return_type: DataType | str):
     """Register a user's scalar Python function for SQL text under ``name``."""
     return spark.udf.register(name, column_udf(fn, return_type))

@@ -48,3 +48,9 @@ def time_columns(seconds: Column) -> dict[str, Column]:
         "day": F.dayofmonth(date),
         "month": F.month(date),
     }
+
+
+def clock_minutes(hhmm: Column) -> Column:
+    """Minutes after midnight of a clock time such as 905 for 9:05; 2400 is midnight, what is no clock time NULL."""
+    valid = hhmm.between(0, 2359) & (hhmm % 100 < 60)
+    return F.when(hhmm == 2400, 0).when(valid, F.call_function("div", hhmm, F.lit(100)) * 60 + hhmm % 100)

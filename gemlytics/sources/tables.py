@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 TABLES = (
     "view_records",
@@ -73,3 +74,31 @@ def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     No session-wide view is created, so concurrent jobs cannot collide on names.
     """
     return spark.sql(query, **tables)
+
+
+BAD_RECORD = "bad_record"
+# Stands for a missing value while a file is parsed, so that empty text stays apart from it.
+_MISSING = "\u0001missing\u0001"
+
+
+def read_checked_csv(spark: SparkSession, path: str, schema: StructType, valid: Column) -> tuple[DataFrame, DataFrame]:
+    """Rows of CSV files that fit ``schema`` and the condition ``valid``, and the original text of all others.
+
+    The files have a header line.  Quoted values may hold commas, line breaks and doubled quotes; text is
+    kept as written.  Nothing between two commas is NULL, ``""`` is empty text.  Timestamps are read as UTC.
+    The second table has the column ``bad_record``.
+
+    Since a line break may lie inside a value, each file is read by one task: export many files, not one.
+    """
+    rows = (
+        spark.read.schema(StructType([*schema.fields, StructField(BAD_RECORD, StringType())]))
+        .options(header=True, multiLine=True, quote='"', escape='"', nullValue=_MISSING, emptyValue="", mode="PERMISSIVE", columnNameOfCorruptRecord=BAD_RECORD,
+                 columnPruning=False, enforceSchema=True, timestampFormat="yyyy-MM-dd HH:mm:ss", timeZone="UTC", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )
+    # The reader checks only the columns asked for.  Through a generator, all are.
+    rows = rows.select(F.inline(F.array(F.struct(*schema.names, BAD_RECORD))))
+    fits = F.col(BAD_RECORD).isNull() & F.coalesce(valid, F.lit(False))
+    # A record that can be read but is not valid is written out again.
+    text = F.coalesce(BAD_RECORD, F.to_csv(F.struct(*schema.names), {"escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}))
+    return rows.where(fits).select(*schema.names), rows.where(~fits).select(text.alias(BAD_RECORD))

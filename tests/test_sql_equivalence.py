@@ -8,10 +8,10 @@ from collections import Counter
 import duckdb
 import pytest
 
-from gemlytics.plans import flights, sales, survey, weekly, words
+from gemlytics.plans import archive_audit, flights, punctuality, retention, sales, survey, weekly, words
 
 TABLES = ["survey_responses", "invoice_lines", "weekly_sales", "flight_times", "flight_routes", "flight_status",
-          "text_lines"]
+          "text_lines", "view_records"]
 
 CASES = {
     "young_men_by_country": (survey.young_men_by_country_job, survey.YOUNG_MEN_BY_COUNTRY_SQL),
@@ -33,6 +33,9 @@ CASES = {
                                         flights.CANCELLATIONS_BY_CARRIER_ORIGIN_SQL),
     "cancellations_to_city_year": (flights.cancellations_to_city_year_job, flights.CANCELLATIONS_TO_CITY_YEAR_SQL),
     "rebalance_rows": (flights.rebalance_rows_job, flights.REBALANCE_ROWS_SQL),
+    "archived_offset_runs": (archive_audit.archived_offset_runs_job, archive_audit.OFFSET_RUNS_SQL),
+    "carrier_punctuality": (punctuality.carrier_punctuality_job, punctuality.CARRIER_PUNCTUALITY_SQL),
+    "customer_retention": (retention.customer_retention_job, retention.CUSTOMER_RETENTION_SQL),
     "batch_word_counts": (words.batch_word_counts_job, words.BATCH_WORD_COUNTS_SQL),
     "batch_even_words": (words.batch_even_words_job, words.BATCH_EVEN_WORDS_SQL),
     "batch_odd_long_words": (words.batch_odd_long_words_job, words.BATCH_ODD_LONG_WORDS_SQL),
