@@ -5,8 +5,9 @@ Two stores share one interface:
 * ``ParquetReportStore`` keeps each table as a Parquet folder below a base
   path.  Stream batches land in ``batch_id=N`` partitions written with dynamic
   partition overwrite, so replaying batch N replaces exactly its rows.
-* ``JdbcReportStore`` keeps them in a database.  A stream batch first deletes
-  its own ``batch_id`` rows, then appends, so a replay never doubles counts.
+* ``JdbcReportStore`` keeps them in a database.  A stream batch replaces its own
+  ``batch_id`` rows in one transaction, so neither a replay nor a task that is
+  run again doubles counts.
 
 Write errors propagate: a failed append never turns into an overwrite.
 """
@@ -14,15 +15,25 @@ Write errors propagate: a failed append never turns into an overwrite.
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gemlytics.sinks.files import stored
 from gemlytics.sources.streams import path_exists
 
 log = logging.getLogger(__name__)
 
 BATCH_COLUMN = "batch_id"
+PLACE_COLUMN = "row_place"
+ATTEMPT_COLUMN = "task_attempt"
+
+
+def _attempt() -> Column:
+    """The number of the task attempt that writes a row; no two attempts share one."""
+    return F.udf(lambda: TaskContext.get().taskAttemptId(), "long").asNondeterministic()()
 
 
 def _sized_for_files(df: DataFrame) -> DataFrame:
@@ -97,14 +108,18 @@ class JdbcReportStore:
             jvm.java.lang.Class.forName(self.options["driver"])
         return jvm.java.sql.DriverManager.getConnection(self.options["url"], props)
 
-    def _execute(self, statement: str) -> int:
+    def _execute(self, *statements: str) -> list[int]:
+        """Run statements in one transaction and return how many rows each changed."""
         conn = self._connect()
         try:
+            conn.setAutoCommit(False)
             stmt = conn.createStatement()
-            try:
-                return stmt.executeUpdate(statement)
-            finally:
-                stmt.close()
+            changed = [stmt.executeUpdate(s) for s in statements]
+            conn.commit()
+            return changed
+        except Exception:
+            conn.rollback()
+            raise
         finally:
             conn.close()
 
@@ -115,26 +130,50 @@ class JdbcReportStore:
 
     def _exists(self, table: str) -> bool:
         """Whether the database lists the table; an error while asking is raised, not taken for a no."""
-        wanted = self.qualified(table).lower()
         conn = self._connect()
         try:
+            # Without a schema of its own, the store's tables are in the connection's.
+            wanted = f"{self.schema or conn.getSchema()}.{table}".lower()
             listed = conn.getMetaData().getTables(None, None, "%", None)
             while listed.next():
-                name = listed.getString("TABLE_NAME").lower()
-                if wanted in (name, f"{listed.getString('TABLE_SCHEM')}.{name}".lower()):
+                if f"{listed.getString('TABLE_SCHEM')}.{listed.getString('TABLE_NAME')}".lower() == wanted:
                     return True
             return False
         finally:
             conn.close()
 
     def replace_batch(self, table: str, df: DataFrame, batch_id: int) -> None:
+        """Write one stream batch's rows, replacing any earlier write of that batch.
+
+        Spark commits each task by itself, so a task that is run again after its commit inserts its rows twice.
+        The batch therefore goes to a table of its own, with the place of each row and the attempt that
+        wrote it.  One transaction then takes each row once and removes what an earlier write left.
+        """
         rows = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-        if self._exists(table):
-            column = self._quote(BATCH_COLUMN)
-            removed = self._execute(f"DELETE FROM {self.qualified(table)} WHERE {column} = {int(batch_id)}")
+        if not self._exists(table):
+            self._writer(rows.limit(0), table).mode("append").save()
+        # Read from files, a task has the same rows in the same places at each attempt.
+        placed = stored(rows, "report-batch").withColumns({PLACE_COLUMN: F.monotonically_increasing_id(), ATTEMPT_COLUMN: _attempt()})
+        incoming = f"{table}_incoming_{uuid.uuid4().hex[:8]}"
+        try:
+            self._writer(placed, incoming).mode("append").save()
+            removed = self._take_once(incoming, table, rows.columns, batch_id)
             if removed:
                 log.info("replaced %d earlier rows of batch %d in %s", removed, batch_id, table)
-        self._writer(rows, table).mode("append").save()
+        finally:
+            if self._exists(incoming):
+                self._execute(f"DROP TABLE {self.qualified(incoming)}")
+
+    def _take_once(self, incoming: str, table: str, columns: list[str], batch_id: int) -> int:
+        """Move the batch from ``incoming`` to ``table``, each place once; the number of earlier rows removed."""
+        names = ", ".join(self._quote(c) for c in columns)
+        batch, place, attempt = (self._quote(c) for c in (BATCH_COLUMN, PLACE_COLUMN, ATTEMPT_COLUMN))
+        source = self.qualified(incoming)
+        return self._execute(
+            f"DELETE FROM {self.qualified(table)} WHERE {batch} = {int(batch_id)}",
+            f"INSERT INTO {self.qualified(table)} ({names}) SELECT {names} FROM {source} a WHERE NOT EXISTS "
+            f"(SELECT 1 FROM {source} b WHERE b.{place} = a.{place} AND b.{attempt} < a.{attempt})",
+        )[0]
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """The table's rows; the database knows their ``schema``."""

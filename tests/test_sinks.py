@@ -98,3 +98,23 @@ def test_jdbc_store_on_embedded_database(spark):
     assert got == [("a", 1, 0), ("a", 1, 1), ("b", 2, 0)]
     store.replace_table("t1", rows)
     assert store.read("t1").count() == 2
+
+
+def test_a_repeated_task_adds_no_rows_to_the_database(spark, monkeypatch):
+    # An in-process Derby database; the second attempt's rows are made up.
+    store = JdbcReportStore(spark, {"url": "jdbc:derby:memory:retry_test;create=true", "driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    store._execute("CREATE SCHEMA other", "CREATE TABLE other.t2 (x INT)")
+    take = JdbcReportStore._take_once
+
+    def after_a_retry(self, incoming, table, columns, batch_id):
+        names = ", ".join(f'"{c}"' for c in [*columns, "row_place"])
+        again = self._execute(f'INSERT INTO {incoming} ({names}, "task_attempt") SELECT {names}, "task_attempt" + 1 FROM {incoming} WHERE "n" > 1')
+        assert again == [3]
+        return take(self, incoming, table, columns, batch_id)
+
+    monkeypatch.setattr(JdbcReportStore, "_take_once", after_a_retry)
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), (None, 3)], "k string, n bigint").repartition(3)
+    for _ in range(2):
+        store.replace_batch("t2", rows, 7)
+        assert sorted(str(tuple(r)) for r in store.read("t2").collect()) == ["('a', 1, 7)", "('b', 2, 7)", "('b', 2, 7)", "(None, 3, 7)"]
+    assert not any("incoming" in r.TABLENAME.lower() for r in store.read("sys.systables").select("TABLENAME").collect())
