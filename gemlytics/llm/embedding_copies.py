@@ -4,7 +4,8 @@ Vectors are dealt over shards of bounded size and each shard gets a
 hierarchical graph: sparse layers on top to come near a query, all vectors at
 the bottom.  Every vector is searched for in every shard, many at a time.  A
 sample of each block of queries is also compared with the whole shard, and the
-beam is widened until the search finds what that comparison finds.
+beam is widened until the search finds what that comparison finds.  A vector of a large
+group of copies fills any beam; such queries are compared with the whole shard outright.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ BEAM = 32
 STEP = 4  # places of the beam expanded at once
 AUDITED = 64
 AUDIT_RECALL = 0.95
+AUDIT_MARGIN = 0.05  # the audit asks for vectors down to so much below the wanted cosine
+COMPARED = 64  # queries compared with a whole shard at a time
 
 
 def embedding_copies(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
@@ -55,13 +58,17 @@ def embedding_copies(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
     if not sizes:
         found = classes.select("node", F.lit(0).cast("long").alias("links"), F.lit(None).cast("long").alias("root"))
     else:
-        count = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, max(MIN_SHARDS, -(-n // SHARD_VECTORS)))])
+        count_of = {length: max(MIN_SHARDS, -(-n // SHARD_VECTORS)) for length, n in sizes.items()}
+        count = F.create_map(*[F.lit(x) for pair in count_of.items() for x in pair])
         dealt = classes.withColumn("shards", count[F.col("length")]).withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")).cast("int"))
-        packed = staged(dealt.groupBy("length", "shard").applyInArrow(_graph_rows, _GRAPH), "graphs")
+        graphs = staged(dealt.groupBy("length", "shard").applyInArrow(_graph_rows, _GRAPH), "graphs")
         everywhere = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-        blocks = packed.select("length", "shards", F.explode("blocks").alias("block")).select("length", everywhere, "block")
+        asked = graphs.select("length", "shards", F.explode("blocks").alias("block")).select("length", everywhere, "block.*", *[
+            F.lit(None).cast(kind).alias(name) for name, kind in _ONLY_GRAPH.items()])
+        # A shard's graph comes first in its partition, then all blocks of queries pass it.
+        rows = graphs.select("length", "shard", "ids", "vectors", *_ONLY_GRAPH).union(asked).withColumn("asks", F.col("edges").isNull())
         found = staged(
-            packed.drop("blocks", "shards").join(blocks, ["length", "shard"]).select("graph", "block").mapInArrow(
+            rows.repartitionById(max(count_of.values()), "shard").sortWithinPartitions("length", "shard", "asks").drop("asks").mapInArrow(
                 partial(_search_rows, min_cosine=min_cosine), "node long, links long, root long"), "found")
     roots = connected_components(found.where("root is not null").select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -76,8 +83,9 @@ def embedding_copies(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
     ).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
-_PACKED = "struct<ids:binary,copies:binary,vectors:binary,edges:binary,layers:array<int>>"
-_GRAPH = f"length int, shard int, shards int, graph {_PACKED}, blocks array<struct<ids:binary,vectors:binary>>"
+_ONLY_GRAPH = {"copies": "binary", "edges": "binary", "layers": "array<int>"}
+_GRAPH = ("length int, shard int, shards int, ids binary, vectors binary, copies binary, edges binary, layers array<int>, "
+          "blocks array<struct<ids:binary,vectors:binary>>")
 
 
 @dataclass
@@ -170,54 +178,36 @@ def _diverse(vectors: np.ndarray, start: int, stop: int) -> np.ndarray:
 
 def find_links(
     graph: Graph, exact: np.ndarray, queries: np.ndarray, min_cosine: float, ids_searched: np.ndarray, ids_asked: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) of all cosines of at least ``min_cosine`` that the search finds.  ``exact`` and ``queries`` are doubles.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(query, vector) of the cosines of at least ``min_cosine`` that the search finds, in ascending order of queries.
 
-    The ids tell the audit which vector is the query itself: finding that one proves nothing.
+    ``exact`` and ``queries`` are doubles.  The ids tell the audit which vector is the query itself: finding
+    that one proves nothing.
     """
-    rough, margin = queries.astype(np.float32), min_cosine - 1e-5
+    rough, close = queries.astype(np.float32), min_cosine - AUDIT_MARGIN
     sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    own = ids_asked[sample][:, None] == ids_searched
-    truth = np.where(own, -np.inf, rough[sample] @ graph.vectors.T)
-    best = truth.argmax(axis=1)
+    others = ids_asked[sample][:, None] != ids_searched
+    wanted = ((rough[sample] @ graph.vectors.T >= close) & others).sum(axis=1)
     beam = BEAM
     while True:
         ids, cosines = graph.search(rough, beam)
-        hits = (ids[sample] >= 0) & (cosines[sample] >= margin) & ~np.take_along_axis(own, np.maximum(ids[sample], 0), axis=1)
-        linked = (truth >= margin).sum()
-        recall = min((ids[sample] == best[:, None]).any(axis=1).mean(), min(1.0, hits.sum() / linked) if linked else 1.0)
-        # A beam full of links may have left some out.
-        full = (cosines >= margin).sum(axis=1) >= beam
-        if beam >= len(graph.vectors) or (recall >= AUDIT_RECALL and not full.any()):
+        near = (ids >= 0) & (cosines >= close)
+        # A full beam may have left some out, which says nothing about the search.
+        full = near.sum(axis=1) >= beam
+        judged = ~full[sample]
+        hits = (near[sample] & np.take_along_axis(others, np.maximum(ids[sample], 0), axis=1)).sum(axis=1)
+        if beam >= len(graph.vectors) or hits[judged].sum() >= AUDIT_RECALL * wanted[judged].sum():
             break
-        if recall >= AUDIT_RECALL:
-            narrow = np.flatnonzero(~full)
-            wide_query, wide_id = _widened(graph, rough, np.flatnonzero(full), beam, margin)
-            query, place = np.nonzero((cosines[narrow] >= margin) & (ids[narrow] >= 0))
-            query, found = np.concatenate((narrow[query], wide_query)), np.concatenate((ids[narrow][query, place], wide_id))
-            return _verified(exact, queries, query, found, min_cosine)
         beam *= 2
-    query, place = np.nonzero((cosines >= margin) & (ids >= 0))
-    return _verified(exact, queries, query, ids[query, place], min_cosine)
-
-
-def _widened(graph: Graph, queries: np.ndarray, open_: np.ndarray, beam: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
-    found = []
-    while len(open_):
-        beam *= 2
-        ids, cosines = graph.search(queries[open_], beam)
-        hits = (cosines >= margin) & (ids >= 0)
-        settled = (hits.sum(axis=1) < beam) | (beam >= len(graph.vectors))
-        query, place = np.nonzero(hits & settled[:, None])
-        found.append((open_[query], ids[query, place]))
-        open_ = open_[~settled]
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-
-
-def _verified(exact: np.ndarray, queries: np.ndarray, query: np.ndarray, found: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    true = np.concatenate([np.einsum("nd,nd->n", queries[query[i : i + 10_000]], exact[found[i : i + 10_000]]) >= min_cosine
-                           for i in range(0, len(query), 10_000)] or [np.zeros(0, dtype=bool)])
-    return query[true], found[true]
+    query, place = np.nonzero(near & ~full[:, None] & (cosines >= min_cosine - 1e-5))
+    found = ids[query, place]
+    true = np.einsum("nd,nd->n", queries[query], exact[found]) >= min_cosine
+    yield query[true], found[true]
+    full = np.flatnonzero(full)
+    for start in range(0, len(full), COMPARED):
+        some = full[start : start + COMPARED]
+        query, found = np.nonzero(queries[some] @ exact.T >= min_cosine)
+        yield some[query], found
 
 
 def _graph_rows(rows: pa.Table) -> pa.Table:
@@ -230,47 +220,68 @@ def _graph_rows(rows: pa.Table) -> pa.Table:
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     ids, copies = ids[order], rows["copies"].to_numpy()[order]
     graph = build_graph(vectors.astype(np.float32))
-    packed = {"ids": ids.tobytes(), "copies": copies.tobytes(), "vectors": vectors.tobytes(), "edges": graph.edges.tobytes(), "layers": graph.layers}
     blocks = [{"ids": ids[i : i + BLOCK].tobytes(), "vectors": vectors[i : i + BLOCK].tobytes()} for i in range(0, len(ids), BLOCK)]
-    binary = pa.binary()
-    kinds = {
-        "length": pa.int32(), "shard": pa.int32(), "shards": pa.int32(),
-        "graph": pa.struct([("ids", binary), ("copies", binary), ("vectors", binary), ("edges", binary), ("layers", pa.list_(pa.int32()))]),
-        "blocks": pa.list_(pa.struct([("ids", binary), ("vectors", binary)])),
-    }
-    values = [length, rows["shard"][0].as_py(), rows["shards"][0].as_py(), packed, blocks]
-    return pa.Table.from_arrays([pa.array([v], type=k) for v, k in zip(values, kinds.values())], names=list(kinds))
+    values = {
+        "length": length, "shard": rows["shard"][0].as_py(), "shards": rows["shards"][0].as_py(), "ids": ids.tobytes(), "vectors": vectors.tobytes(),
+        "copies": copies.tobytes(), "edges": graph.edges.tobytes(), "layers": graph.layers, "blocks": blocks}
+    ints, binary = [pa.int32()] * 3, [pa.binary()] * 4
+    kinds = [*ints, *binary, pa.list_(pa.int32()), pa.list_(pa.struct([("ids", pa.binary()), ("vectors", pa.binary())]))]
+    return pa.Table.from_arrays([pa.array([v], type=k) for v, k in zip(values.values(), kinds)], names=list(values))
+
+
+class _Groups:
+    """Which vectors of a shard are connected; each group is known by its first place."""
+
+    def __init__(self, size: int):
+        self.first = np.arange(size)
+
+    def join(self, query: np.ndarray, found: np.ndarray) -> None:
+        """Connect all vectors found for the same query; ``query`` is in ascending order."""
+        opens = np.flatnonzero(np.diff(query, prepend=-1))
+        sizes = np.diff(opens, append=len(query))
+        while len(query):
+            own = self.first[found]
+            least = np.repeat(np.minimum.reduceat(own, opens), sizes)
+            if np.array_equal(own, least):
+                break
+            towards = np.arange(len(self.first))
+            np.minimum.at(towards, own, least)
+            while not np.array_equal(towards, further := towards[towards]):
+                towards = further
+            self.first = towards[self.first]
 
 
 def _search_rows(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """Per query: how many vectors of the shard it links with; per vector met: the smallest id it is connected to."""
+    """Per query: how many vectors of the shard it links with, and one of them; per vector of the shard: another of its group."""
+    names = ["node", "links", "root"]
+    groups, ids, shard = None, None, None
+
+    def grouped() -> Iterator[pa.RecordBatch]:
+        if groups is not None:
+            moved = np.flatnonzero(groups.first != np.arange(len(ids)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(np.zeros(len(moved), dtype=np.int64)), pa.array(ids[groups.first[moved]])], names=names)
+
     for batch in batches:
-        for packed, block in zip(batch.column(0), batch.column(1)):
-            packed, block = packed.as_py(), block.as_py()
-            ids, copies = np.frombuffer(packed["ids"], dtype=np.int64), np.frombuffer(packed["copies"], dtype=np.int64)
-            exact = np.frombuffer(packed["vectors"]).reshape(len(ids), -1)
-            edges = np.frombuffer(packed["edges"], dtype=np.int32).reshape(len(packed["layers"]), len(ids), -1)
-            asked = np.frombuffer(block["ids"], dtype=np.int64)
-            query, found = find_links(Graph(exact.astype(np.float32), packed["layers"], edges), exact,
-                                      np.frombuffer(block["vectors"]).reshape(len(asked), -1), min_cosine, ids, asked)
-            other = asked[query] != ids[found]
-            query, found = query[other], found[other]
-            links = np.bincount(query, weights=copies[found], minlength=len(asked)).astype(np.int64)
-            nodes, ends = np.unique(np.concatenate((asked[query], ids[found])), return_inverse=True)
-            root = np.arange(len(nodes))
-            while True:
-                low = np.minimum(root[ends[: len(query)]], root[ends[len(query) :]])
-                new = root.copy()
-                np.minimum.at(new, ends, np.concatenate((low, low)))
-                if np.array_equal(new, root):
-                    break
-                root = new
+        for row in range(batch.num_rows):
+            length, number, own, vectors, own_copies, edges, layers = (c[row].as_py() for c in batch.columns)
+            own, vectors = np.frombuffer(own, dtype=np.int64), np.frombuffer(vectors).reshape(-1, length)
+            if edges is not None:
+                yield from grouped()
+                shard, ids, exact, copies, groups = (length, number), own, vectors, np.frombuffer(own_copies, dtype=np.int64), _Groups(len(own))
+                graph = Graph(exact.astype(np.float32), layers, np.frombuffer(edges, dtype=np.int32).reshape(len(layers), len(ids), -1))
+                continue
+            if (length, number) != shard:
+                continue  # a shard without vectors has no graph
+            links, one = np.zeros(len(own), dtype=np.int64), np.zeros(len(own), dtype=np.int64)
+            for query, found in find_links(graph, exact, vectors, min_cosine, ids, own):
+                groups.join(query, found)
+                other = own[query] != ids[found]
+                query, found = query[other], found[other]
+                links += np.bincount(query, weights=copies[found], minlength=len(own)).astype(np.int64)
+                one[query] = ids[found]
             linked = np.flatnonzero(links)
-            nothing = pa.nulls(len(linked), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate((asked[linked], nodes))), pa.array(np.concatenate((links[linked], np.zeros(len(nodes), dtype=np.int64)))),
-                 pa.concat_arrays([nothing, pa.array(nodes[root], type=pa.int64())])],
-                names=["node", "links", "root"])
+            yield pa.RecordBatch.from_arrays([pa.array(own[linked]), pa.array(links[linked]), pa.array(one[linked])], names=names)
+    yield from grouped()
 
 
 def embedding_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ PLANES = 6  # bits of an anchor's coordinates
 SHARD_BYTES = 64 << 20  # vectors that are searched together
 MIN_SHARDS = 12
 
+_NO_SCORE = np.iinfo(np.int64).min
 _CODED = "vec_id long, label string, size int, vector array<long>, signs binary, alignments array<double>, rest double"
 
 
@@ -109,7 +110,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class _Shard:
-    """Vectors of one length, and their codes."""
+    """Vectors of one length in the order of their labels, and their codes."""
 
     ids: np.ndarray
     labels: np.ndarray
@@ -119,24 +120,34 @@ class _Shard:
     rest: np.ndarray
 
     def __post_init__(self):
-        self.ones = np.bitwise_count(self.signs).sum(axis=2, dtype=np.int64)
+        self.ones = self._count(self.signs)
         self.coded = np.sqrt((self.alignments**2).sum(axis=1) * self.vectors.shape[1] * CODES)  # at least as long as all codes together
 
-    def interval(self, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bounds of every vector's score."""
+    @staticmethod
+    def _count(bits: np.ndarray) -> np.ndarray:
+        counts = np.bitwise_count(bits)
+        return counts[:, :, 0] if counts.shape[2] == 1 else counts.sum(axis=2, dtype=np.int32)
+
+    def labelled(self, label: str) -> slice:
+        """Where the vectors of a label stand."""
+        return slice(*(int(np.searchsorted(self.labels, label, side=side)) for side in ("left", "right")))
+
+    def interval(self, anchor: np.ndarray, of: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """Bounds of the vectors' scores."""
         size = len(anchor)
         turned = anchor.astype(float) @ _rotation(size)
         low, step = turned.min(), max(np.ptp(turned), 1e-9) / ((1 << PLANES) - 1)
         levels = np.rint((turned - low) / step).astype(np.int64)
-        common = np.zeros(self.ones.shape, dtype=np.int64)
-        for plane in range(PLANES):
-            common += np.bitwise_count(self.signs & _packed(levels >> plane & 1)).sum(axis=2, dtype=np.int64) << plane
+        signs, ones, alignments, coded, rest = (x[of] for x in (self.signs, self.ones, self.alignments, self.coded, self.rest))
+        common = np.zeros(ones.shape, dtype=np.int32)
+        for weight, plane in enumerate(_packed(levels >> np.arange(PLANES)[:, None] & 1)):
+            common += self._count(signs & plane) * np.int32(1 << weight)
         # Signs are one or minus one: twice what falls on the ones, less the whole.
-        along = 2 * (low * self.ones + step * common) - (low * size + step * levels.sum())
-        score = (along * self.alignments).sum(axis=1)
+        along = 2 * (low * ones + step * common) - (low * size + step * levels.sum())
+        score = np.einsum("nc,nc->n", along, alignments)
         length = np.linalg.norm(turned)
-        off = np.linalg.norm(turned - low - step * levels) * self.coded + length * self.rest
-        off += 1e-9 * length * (self.coded + self.rest) + 1e-6  # what rounding can do
+        off = np.linalg.norm(turned - low - step * levels) * coded + length * rest
+        off += 1e-9 * length * (coded + rest) + 1e-6  # what rounding can do
         return score - off, score + off
 
     def scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
@@ -155,23 +166,27 @@ def _reaching(low: np.ndarray, high: np.ndarray, sure: np.ndarray, count: int) -
 
 
 def _closest_alike(shard: _Shard, anchor_id: int, label: str, anchor: np.ndarray, wanted: list[dict], count: int) -> Iterator[tuple]:
-    rows = np.flatnonzero((shard.labels == label) & (shard.ids != anchor_id))
-    low, high = (x[rows] for x in shard.interval(anchor))
-    rows = rows[_reaching(low, high, np.ones(len(rows), dtype=bool), count)]
+    own = shard.labelled(label)
+    low, high = shard.interval(anchor, own)
+    other = shard.ids[own] != anchor_id
+    rows = own.start + np.flatnonzero(other & _reaching(low, high, other, count))
     for found in _best(shard, rows, shard.scores(rows, anchor), count):
         yield 0, 0, *found
 
 
 def _closest_others(shard: _Shard, anchor_id: int, label: str, anchor: np.ndarray, wanted: list[dict], count: int, low: int, high: int) -> Iterator[tuple]:
     least, most = shard.interval(anchor)
-    other = shard.labels != label
+    other = np.ones(len(least), dtype=bool)
+    other[shard.labelled(label)] = False
+    scores = np.full(len(least), _NO_SCORE)
     for positive in wanted:
         bottom, top = low * positive["score"], high * positive["score"]
         may = other & (100 * most >= bottom) & (100 * least <= top)
         rows = np.flatnonzero(may & _reaching(least, most, other & (100 * least >= bottom) & (100 * most <= top), count))
-        scores = shard.scores(rows, anchor)
-        fits = (100 * scores >= bottom) & (100 * scores <= top)
-        for found in _best(shard, rows[fits], scores[fits], count):
+        new = rows[scores[rows] == _NO_SCORE]
+        scores[new] = shard.scores(new, anchor)
+        rows = rows[(100 * scores[rows] >= bottom) & (100 * scores[rows] <= top)]
+        for found in _best(shard, rows, scores[rows], count):
             yield positive["id"], positive["score"], *found
 
 
@@ -185,7 +200,7 @@ def _searched(coded: DataFrame, anchors: DataFrame, shards: int, search: Callabl
     empty = lambda columns: [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
     held = coded.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "size", "vec_id", "label", "vector", *rest, *empty(nothing))
     asking = anchors.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "size", "vec_id", "label", "vector", *empty(rest), "wanted")
-    return held.union(asking).repartition(shards, "shard", "size").sortWithinPartitions("shard", "size", "asks").mapInArrow(
+    return held.union(asking).repartitionById(shards, "shard").sortWithinPartitions("shard", "size", "asks").mapInArrow(
         partial(_answers, search=search), "anchor_id long, wanted_id long, wanted_score long, found_id long, score long")
 
 
@@ -209,10 +224,11 @@ def _answers(batches: Iterator[pa.RecordBatch], search: Callable) -> Iterator[pa
 
 
 def _shard_of(batches: list[pa.RecordBatch], size: int) -> _Shard:
-    rows = pa.Table.from_batches(batches).combine_chunks()
-    column = lambda name: rows.column(name).combine_chunks()
-    signs = np.frombuffer(b"".join(column("signs").to_pylist()), dtype=np.uint64).reshape(rows.num_rows, CODES, -1)
-    return _Shard(column("vec_id").to_numpy(), np.array(column("label").to_pylist()), _matrix(column("vector"), np.int64), signs,
+    rows = pa.Table.from_batches(batches)
+    rows = rows.take(pa.array(np.argsort(np.array(rows["label"].to_pylist()), kind="stable")))
+    column = lambda name: rows[name].combine_chunks()
+    signs = np.frombuffer(b"".join(rows["signs"].to_pylist()), dtype=np.uint64).reshape(rows.num_rows, CODES, -1)
+    return _Shard(column("vec_id").to_numpy(), np.array(rows["label"].to_pylist()), _matrix(column("vector"), np.int64), signs,
                   _matrix(column("alignments"), float), column("rest").to_numpy())
 
 

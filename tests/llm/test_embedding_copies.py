@@ -70,8 +70,24 @@ def test_audit_does_not_count_a_vector_itself():
             return ids, np.take_along_axis(cosines, ids, axis=1)
 
     ids = np.arange(len(vectors))
-    query, found = find_links(Narrow(), vectors, vectors, 0.95, ids, ids)
-    assert {(0, 1), (1, 0)} <= set(zip(query.tolist(), found.tolist()))
+    found = {pair for query, found in find_links(Narrow(), vectors, vectors, 0.95, ids, ids) for pair in zip(query.tolist(), found.tolist())}
+    assert {(0, 1), (1, 0)} <= found
+
+
+def test_a_group_that_fills_a_fifth_of_a_shard():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6400, 64))
+    vectors[::5] = vectors[0] + rng.normal(size=(1280, 64)) * 0.05
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph, ids = build_graph(vectors.astype(np.float32)), np.arange(len(vectors))
+    beams, search = [], graph.search
+    graph.search = lambda queries, beam: beams.append(beam) or search(queries, beam)
+    links = np.zeros(512, dtype=int)
+    for query, _ in find_links(graph, vectors, vectors[:512], 0.95, ids, ids[:512]):
+        links += np.bincount(query, minlength=512)
+    true = (vectors[:512] @ vectors.T >= 0.95).sum(axis=1)
+    assert links[::5].tolist() == true[::5].tolist() and links.sum() >= 0.999 * true.sum()
+    assert beams == [BEAM]
 
 
 def test_odd_vectors(spark):
