@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from gemlytics.plans import archive_audit, flights, punctuality, retention, sales, survey, weekly, words
+from gemlytics.plans import archive_audit, customer_value, flights, punctuality, replacements, retention, sales, survey, weekly, words
 
 TABLES = ["survey_responses", "invoice_lines", "weekly_sales", "flight_times", "flight_routes", "flight_status",
           "text_lines", "view_records"]
@@ -36,6 +36,8 @@ CASES = {
     "archived_offset_runs": (archive_audit.archived_offset_runs_job, archive_audit.OFFSET_RUNS_SQL),
     "carrier_punctuality": (punctuality.carrier_punctuality_job, punctuality.CARRIER_PUNCTUALITY_SQL),
     "customer_retention": (retention.customer_retention_job, retention.CUSTOMER_RETENTION_SQL),
+    "customer_value_scores": (customer_value.customer_value_scores_job, customer_value.CUSTOMER_VALUE_SQL),
+    "replacement_flights": (replacements.replacement_flights_job, replacements.REPLACEMENT_FLIGHTS_SQL),
     "batch_word_counts": (words.batch_word_counts_job, words.BATCH_WORD_COUNTS_SQL),
     "batch_even_words": (words.batch_even_words_job, words.BATCH_EVEN_WORDS_SQL),
     "batch_odd_long_words": (words.batch_odd_long_words_job, words.BATCH_ODD_LONG_WORDS_SQL),
