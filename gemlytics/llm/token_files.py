@@ -16,7 +16,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,10 @@ SHARD_TOKENS = 1 << 21
 ROUNDS = 6
 MAX_RULES = 16_000
 MIN_PAIRS = 8
+SLOT_BITS = 20
 CACHED_WORDS = 400_000
+JOINED_WORDS = 200
+BORDER = " \x1e "  # a control character that hardly any text has
 
 
 @dataclass
@@ -74,7 +77,7 @@ class Grammar:
 
 
 def build_grammar(ids: np.ndarray, first_symbol: int) -> Grammar:
-    """Replace frequent pairs until rules run out or no pair is left often enough.
+    """Replace frequent pairs, in at most ``ROUNDS`` rounds, until rules run out or no pair is left often enough.
 
     Every round counts all pairs and replaces the most frequent ones together; where two
     of them overlap, the left one wins.
@@ -100,7 +103,7 @@ def build_grammar(ids: np.ndarray, first_symbol: int) -> Grammar:
         opens, closes = np.zeros(len(sizes), dtype=bool), np.zeros(len(sizes), dtype=bool)
         opens[new[:, 0]], closes[new[:, 1]] = True, True
         at = np.flatnonzero(opens[symbols[:-1]] & closes[symbols[1:]])
-        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        rule = _places_in(chosen, pairs[at])
         found = chosen[rule] == pairs[at]
         at, rule = at[found], rule[found]
         # In a run of overlapping pairs, every other one is replaced.
@@ -114,6 +117,22 @@ def build_grammar(ids: np.ndarray, first_symbol: int) -> Grammar:
     return Grammar(first_symbol, found, sizes[first_symbol:], symbols)
 
 
+def _places_in(chosen: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Where each pair stands in ``chosen``, and anything for one that does not.
+
+    Chosen pairs have a slot by their hash.  Only where several share one is a search needed.
+    """
+    slot = lambda x: (x.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+    taken = slot(chosen)
+    table, shared = np.zeros(1 << SLOT_BITS, dtype=np.int32), np.bincount(taken, minlength=1 << SLOT_BITS) > 1
+    table[taken] = np.arange(len(chosen))
+    own = slot(pairs)
+    place = table[own]
+    unsure = np.flatnonzero(shared[own])
+    place[unsure] = np.minimum(np.searchsorted(chosen, pairs[unsure]), len(chosen) - 1)
+    return place
+
+
 class _Encoder:
     """Texts to ids; with ``by_word``, words are encoded one by one and remembered by their hash."""
 
@@ -123,6 +142,8 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        border = self._encode_all([BORDER])[0]
+        self.border_id = border[0] if len(border) == 1 else None
         self.by_word, self.hasher = by_word, WordHasher(lower=True, marks=b",.!?;:")
         self._forget()
 
@@ -145,20 +166,44 @@ class _Encoder:
     def _encode_all(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after another, and how many each has.
+
+        A call for every word costs more than its ids, so many are encoded as one text, with a sign between them that shows where each ends.
+        """
+        size = 1 if self.border_id is None else JOINED_WORDS
+        groups = [words[i : i + size] for i in range(0, len(words), size)]
+        ids, counts = [], []
+        for group, found in zip(groups, self._encode_all([BORDER.join(group) for group in groups])):
+            found = np.array(found, dtype=np.uint32)
+            borders = np.flatnonzero(found == self.border_id) if len(group) > 1 else found[:0]
+            if len(borders) != len(group) - 1:  # a word holds the sign itself
+                lists = self._encode_all(group)
+                found, sizes = np.fromiter(chain.from_iterable(lists), dtype=np.uint32), np.fromiter(map(len, lists), dtype=np.int64)
+            elif len(group) > 1:
+                sizes = np.diff(borders, prepend=-1, append=len(found)) - 1
+                found = np.delete(found, borders)
+            else:
+                sizes = np.array([len(found)])
+            ids.append(found)
+            counts.append(sizes)
+        return np.concatenate(ids), np.concatenate(counts)
+
     def _encode_words(self, chunk: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distinct, seen_at, which = np.unique(chunk.hashes, return_index=True, return_inverse=True)
-        hashes = distinct.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.places]
+        place = np.fromiter(map(self.places.get, distinct.tolist(), repeat(-1)), dtype=np.int64, count=len(distinct))
+        new = np.flatnonzero(place < 0)
         if len(self.places) + len(new) > CACHED_WORDS:
             self._forget()
-            new = list(range(len(hashes)))
-        if new:
+            new = np.arange(len(distinct))
+        if len(new):
             spans = zip(chunk.starts[seen_at[new]].tolist(), chunk.ends[seen_at[new]].tolist())
-            found = self._encode_all([data[start:end].tobytes().decode() for start, end in spans])
-            self.places.update(zip([hashes[i] for i in new], range(len(self.places), len(self.places) + len(new))))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)))
-            self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum([len(f) for f in found])))
-        place = np.fromiter(map(self.places.__getitem__, hashes), dtype=np.int64, count=len(hashes))[which]
+            found, counts = self._encode_each([data[start:end].tobytes().decode() for start, end in spans])
+            place[new] = np.arange(len(self.places), len(self.places) + len(new))
+            self.places.update(zip(distinct[new].tolist(), place[new].tolist()))
+            self.ids = np.concatenate((self.ids, found))
+            self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(counts)))
+        place = place[which]
         begins, sizes = self.bounds[place], self.bounds[place + 1] - self.bounds[place]
         ends = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
