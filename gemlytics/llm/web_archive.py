@@ -21,6 +21,8 @@ from gemlytics.sources.tables import read_table
 MAGIC = "WARC/1.1\r\n"
 BREAK = "\r\n\r\n"
 PAGE_URN = "urn:page:"
+# Repeated digests go to every executor up to this many (about 100 MB); more are joined by shuffling the pages.
+MAX_BROADCAST_DIGESTS = 1_000_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -38,16 +40,18 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     payloads of at least ``min_revisit_bytes`` bytes, the one with the largest page_id is a
     ``response``; the others are ``revisit`` records that refer to it and carry no payload.
     Rows that share the largest page_id are all responses.  Line breaks in a url are
-    percent-encoded; a null url or page_id is left out of the header.
+    percent-encoded; a null url or page_id is left out of the header.  Pages carry no time of
+    their own, so a record's date is when it was written.
     """
     rows = pages.select(
         F.col("page_id").cast("long"), F.regexp_replace(F.regexp_replace(F.col("url").cast("string"), "\r", "%0D"), "\n", "%0A").alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("payload"))
     digest = payload_digest(F.col("payload"))
-    repeated = (
+    repeated = staged(
         rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy(digest.alias("digest"))
-        .agg(F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    )
+        .agg(F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated")
+    if repeated.count() <= MAX_BROADCAST_DIGESTS:
+        repeated = F.broadcast(repeated)
     records = rows.withColumn("digest", digest).join(repeated, "digest", "left").withColumn(
         "revisit", F.coalesce(~F.col("page_id").eqNullSafe(F.col("first_id")) & F.col("first_id").isNotNull(), F.lit(False)))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -57,6 +61,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
         "\r\n",
         F.concat(F.lit(MAGIC + "WARC-Type: "), F.when(F.col("revisit"), "revisit").otherwise("response")),
         F.concat(F.lit(f"WARC-Record-ID: <{PAGE_URN}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(F.col("revisit"), F.concat(F.lit(f"WARC-Profile: {REVISIT_PROFILE}\r\nWARC-Refers-To: <{PAGE_URN}"),
@@ -185,16 +190,17 @@ def _joined_payloads(spark: SparkSession, path: str, records: DataFrame) -> Data
     """Size and digest of payloads that quote a magic line, put together from their pieces."""
     files = [r["file"] for r in records.select("file").distinct().collect()]
     pieces = _placed(_pieces(spark, path).where(F.col("file").isin(files)))
-    spans = records.select("file", F.col("offset").alias("record"), F.col("next").alias("stop"))
-    # Records do not overlap, so a piece belongs to the last record that begins at or before it.
-    starts = spans.select("file", F.col("record").alias("offset"), "record", "stop", F.lit("").alias("value"), F.lit(0).alias("kind"))
+    # Records do not overlap, so a piece belongs to the last record that begins at or before it.  Only offsets
+    # are put in order for that; texts are fetched for the pieces of quoting records alone.
+    starts = records.select("file", "offset", F.col("offset").alias("record"), F.col("next").alias("stop"), F.lit(0).alias("kind"))
     order = Window.partitionBy("file").orderBy("offset", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    owned = (
-        starts.union(pieces.select("file", "offset", F.lit(None).cast("long"), F.lit(None).cast("long"), "value", F.lit(1)))
+    none = F.lit(None).cast("long")
+    places = staged(
+        starts.union(pieces.select("file", "offset", none, none, F.lit(1)))
         .withColumn("record", F.last("record", ignorenulls=True).over(order))
         .withColumn("stop", F.last("stop", ignorenulls=True).over(order))
-        .where("kind = 1 and offset < stop")
-    )
+        .where("kind = 1 and offset < stop").select("file", "offset", "record"), "quoted-places")
+    owned = pieces.select("file", "offset", "value").join(places, ["file", "offset"])
     whole = owned.groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("parts")).select(
         "file", F.col("record").alias("offset"), F.array_join(F.transform("parts", lambda p: p["value"]), MAGIC).alias("value"))
     return whole.select("file", "offset", *_payload_fields(F.col("value")))

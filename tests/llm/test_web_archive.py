@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 
 import pytest
 
@@ -39,6 +40,8 @@ def test_round_trip_with_quoted_archives(spark, scratch, split_bytes):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(str(tuple(r)) for r in got) == expected(rows)
+    text = "".join(r[0] for r in spark.read.text(scratch, wholetext=True).collect())
+    assert len(re.findall(r"WARC-Record-ID: <urn:page:\d*>\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", text)) == len(rows)
 
 
 def test_chain_from_file_start_rejects_false_candidates(spark):
