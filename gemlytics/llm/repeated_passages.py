@@ -51,7 +51,7 @@ def without_repetitions(docs: DataFrame, window: int = 20) -> DataFrame:
     ).where("n > 1").select("anchor", F.xxhash64("first_doc", F.floor(F.col("first_at") / SEGMENT)).alias("shard"))
     marked = staged(places.join(repeated, "anchor").groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("shard", "at")).alias("places")), "marked")
-    pieces = staged(_with_places(known, marked, "places", "inner").mapInArrow(
+    pieces = staged(known.join(marked, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "places").mapInArrow(
         partial(_pieces, window=window), f"{_PLACE}, piece long, words array<long>"), "pieces")
     # Of equal pieces the first goes into an automaton; all words of the others are repeated.
     firsts = staged(pieces.groupBy("shard", "piece").agg(
