@@ -134,10 +134,10 @@ def _occurrences(docs: DataFrame, found: DataFrame, shingles: DataFrame, windows
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with all of their columns."""
-    bad = benchmark_overlap(docs, benchmark, window, percent).where("contaminated").select(
-        F.struct("doc_id", "text_key").alias("bad_row")).distinct()
-    row = F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_key"))
-    return docs.join(bad, row == F.col("bad_row"), "left_anti")
+    bad = benchmark_overlap(docs, benchmark, window, percent).where("contaminated").select(F.struct("doc_id", "text_key").alias("key")).distinct()
+    # The row travels in one column, so its own columns may have any names.
+    rows = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")).alias("key"), F.struct("*").alias("row"))
+    return rows.join(bad, "key", "left_anti").select("row.*")
 
 
 def benchmark_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     language could be learned, those without a letter.
     """
     languages, log_probs = learn_languages(docs)
-    predicted = _with_languages(docs, F.struct(*[docs[c] for c in docs.columns]).alias("row"), languages, log_probs)
+    predicted = _with_languages(docs, F.struct("*").alias("row"), languages, log_probs)
     known = F.col("lang_pred") != UNKNOWN if len(languages) else F.col("row.text").rlike(r"\p{L}")
     lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNKNOWN))).alias("lang")
     return predicted.where(known).select(*[lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -140,14 +140,13 @@ def _clean(x: float) -> float:
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, seed: int = 7) -> DataFrame:
     """The mix itself: the columns of ``docs``, each row as often as the mix takes it."""
-    copies = mix_sources(docs, weights, max_repeats, seed).select(
-        F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size"), "copies")
-    same = (
-        F.col("doc_id").cast("long").eqNullSafe(F.col("mix_id")) & F.col("source").cast("string").eqNullSafe(F.col("mix_source"))
-        & (_size() == F.col("mix_size"))
-    )
-    taken = docs.join(copies.where("copies > 0"), same)
-    return taken.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(*[docs[c] for c in docs.columns])
+    copies = mix_sources(docs, weights, max_repeats, seed).where("copies > 0").select(
+        F.struct("doc_id", "source", "size").alias("key"), F.col("copies").cast("int").alias("copies"))
+    # The row travels in one column, so its own columns may have any names.
+    rows = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), _size().alias("size")).alias("key"),
+                       F.struct("*").alias("row"))
+    taken = rows.join(copies, rows["key"].eqNullSafe(copies["key"])).select("row", "copies")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def mixed_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:

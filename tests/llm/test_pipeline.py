@@ -2,6 +2,8 @@
 
 import corpus_pipeline
 
+CLASHING = ["copies", "copy", "mix_id", "copy_id", "bad_row", "key", "col", "component_id", "letters", "text_key", "a.b"]
+
 
 def test_stages(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
@@ -21,7 +23,7 @@ def test_odd_documents(spark, sf0001):
     rows = [(1, None, None, None, None), (None, "some words here", None, None, 3), (2, "", "en", "a", 0), (3, "12 !", "en", None, 4),
             (4, "other words there", "en", "a", 9), (4, "other words there", "en", "a", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
-    for table in (docs.selectExpr("*", "1 AS row", "'x' AS lang_pred", "2 AS size", "3 AS kept"), docs.limit(0)):
+    for table in (docs.selectExpr("*", "1 AS row", "'x' AS lang_pred", "2 AS size", "3 AS kept"), docs.limit(0), docs.selectExpr("*", *[f"1 AS `{c}`" for c in CLASHING])):
         kept = table
         for _, stage in corpus_pipeline.STAGES[:-1]:
             kept = corpus_pipeline.staged(stage(spark, kept, sf0001), "odd-test")
