@@ -23,13 +23,15 @@ from gemlytics.llm.staging import staged
 from gemlytics.llm.wordhash import Words, WordHasher, list_column, mix64
 from gemlytics.sources.tables import read_table
 
-# 28 bands of 5 coordinates miss a pair at similarity 0.8 about once in 70,000,
-# and one at 0.85 about once in ten million.
-BANDS = 28
+# There are as many bands of 5 coordinates as it takes to miss a pair right at the wanted
+# similarity no more often than this: 28 for 0.8, 19 for 0.85.
+MISSED = 1.6e-5
 BAND_ROWS = 5
 # One bit of each of these coordinates goes along with a document; candidates
-# whose bits differ too much for the wanted similarity are not read.
+# whose bits differ too much for the wanted similarity are not read.  Six standard deviations are
+# allowed, which a pair right at the wanted similarity exceeds less than once in a million times.
 MARKS = 128
+MARK_DEVIATIONS = 6
 # So does an odd sketch: each shingle flips one of these bits.  Two sketches never differ in
 # more bits than the sets differ in shingles, so what they rule out is surely no link.
 FLIPS = 512
@@ -47,7 +49,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     without doc_id links with nothing, has a null component and is kept.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = staged(docs.mapInArrow(partial(_sketch, words=words), _SKETCH), "sketches")
+    sketches = staged(docs.mapInArrow(partial(_sketch, words=words, bands=band_count(percent)), _SKETCH), "sketches")
     # Documents with equal sets are one class; only its smallest id goes on.
     classes = staged(
         sketches.where("n_shingles > 0 and doc_id is not null")
@@ -66,6 +68,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     )
 
 
+def band_count(percent: int) -> int:
+    """Bands it takes for sets that share ``percent`` % of their union."""
+    return max(1, math.ceil(math.log(MISSED) / math.log(1 - min(percent / 100, 1 - 1e-9) ** BAND_ROWS)))
+
+
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """(bucket, doc_id) for band values that more than one class has."""
     members = classes.select("doc_id", *TRAITS, F.explode("bands").alias("bucket"))
@@ -125,9 +132,9 @@ def _differing_bits(name: str, bits: int) -> F.Column:
 
 
 def _most_differing(percent: int) -> int:
-    """Bits that differ between sets of the wanted similarity, and four standard deviations more."""
+    """Bits that differ between sets of the wanted similarity, and some standard deviations more."""
     share = (1 - percent / 100) / 2
-    return math.ceil(MARKS * share + 4 * math.sqrt(MARKS * share * (1 - share)))
+    return math.ceil(MARKS * share + MARK_DEVIATIONS * math.sqrt(MARKS * share * (1 - share)))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -159,20 +166,20 @@ def _row_sets(chunk: Words, words: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(([0], np.cumsum(sizes)))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], words: int, bands: int) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher(lower=True)
     for batch in batches:
         for chunk in hasher.chunks(batch.column(1)):
             sets, bounds = _row_sets(chunk, words)
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
-            keys, bands, marks, flips = (np.zeros((chunk.rows, n), dtype=np.uint64) for n in (2, BANDS, MARKS // 64, FLIPS // 64))
+            keys, buckets, marks, flips = (np.zeros((chunk.rows, n), dtype=np.uint64) for n in (2, bands, MARKS // 64, FLIPS // 64))
             if len(full):
                 # Equal sets have equal sums, in whatever order they are added.
                 keys[full, 0] = np.add.reduceat(mix64(sets), bounds[full])
                 keys[full, 1] = np.add.reduceat(mix64(sets + np.uint64(1)), bounds[full]) + sizes[full].astype(np.uint64)
-                found = signatures(sets, bounds[full], BANDS * BAND_ROWS)
-                bands[full] = band_values(found)
+                found = signatures(sets, bounds[full], max(bands * BAND_ROWS, MARKS))
+                buckets[full] = band_values(found[:, : bands * BAND_ROWS])
                 marks[full] = np.packbits(found[:, :MARKS] & 1, axis=1).astype(np.uint8).view(np.uint64)
                 flips[full] = odd_sketches(sets, sizes[full])
             yield pa.RecordBatch.from_arrays(
@@ -181,7 +188,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
                     pa.array(sizes),
                     pa.FixedSizeBinaryArray.from_buffers(
                         pa.binary(16), chunk.rows, [None, pa.py_buffer(keys.tobytes())]).cast(pa.binary()),
-                    list_column(bands.view(np.int64).ravel(), np.arange(chunk.rows + 1) * BANDS, pa.int64()),
+                    list_column(buckets.view(np.int64).ravel(), np.arange(chunk.rows + 1) * bands, pa.int64()),
                     list_column(marks.view(np.int64).ravel(), np.arange(chunk.rows + 1) * (MARKS // 64), pa.int64()),
                     list_column(flips.view(np.int64).ravel(), np.arange(chunk.rows + 1) * (FLIPS // 64), pa.int64()),
                 ],
@@ -209,8 +216,8 @@ def signatures(sets: np.ndarray, starts: np.ndarray, coordinates: int) -> np.nda
 
 def band_values(found: np.ndarray) -> np.ndarray:
     """One 64-bit value per band; equal only for the same band and coordinates."""
-    found = found.astype(np.uint64).reshape(len(found), BANDS, BAND_ROWS)
-    value = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), found.shape[:2])
+    found = found.astype(np.uint64).reshape(len(found), -1, BAND_ROWS)
+    value = np.broadcast_to(np.arange(1, found.shape[1] + 1, dtype=np.uint64), found.shape[:2])
     for k in range(BAND_ROWS):
         value = mix64(value * np.uint64(0x9E3779B97F4A7C15) + found[:, :, k])
     return value
@@ -239,8 +246,9 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> D
 
     Rows that repeat a doc_id stay or go together.
     """
-    gone = near_copies(docs, words, percent).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(gone, docs["doc_id"].cast("long") == F.col("copy_id"), "left_anti")
+    gone = near_copies(docs, words, percent).where("not kept").select("doc_id").distinct()
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    return whole.join(gone, "doc_id", "left_anti").select("row.*")
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
