@@ -15,16 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gemlytics.llm.heldout import held_out
 from gemlytics.llm.wordhash import text_buffers
 from gemlytics.sources.tables import read_table
 
 UNKNOWN = "und"
+PREDICTION = "lang_pred string, score double, languages array<string>, proportions array<double>"
 GRAM_BYTES = 4
 GRAM_BUCKETS = 1 << 16
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 EM_STEPS = 12
 # Neighbouring n-grams overlap, so they carry less evidence than independent
 # draws would; a further language must earn this many times log(n).
@@ -61,8 +61,10 @@ def predict_languages(docs: DataFrame, languages: list[str], log_probs: np.ndarr
     ``languages`` are the selected ones, by falling share; ``lang_pred`` is the first and
     ``score`` its share.  A text that is null or has no letter is ``und`` with score 0, as is
     every text when no language was learned.  Equal shares fall to the name that sorts first.
+    Rows alike in id and text are all kept, with the same prediction.
     """
-    return _with_languages(docs, F.col("doc_id").cast("long").alias("doc_id"), languages, log_probs)
+    found = _prediction(languages, log_probs).alias("found")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), found).select("doc_id", "found.*")
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
@@ -73,18 +75,20 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     language could be learned, those without a letter.
     """
     languages, log_probs = learn_languages(docs)
-    predicted = _with_languages(docs, F.struct("*").alias("row"), languages, log_probs)
-    known = F.col("lang_pred") != UNKNOWN if len(languages) else F.col("row.text").rlike(r"\p{L}")
-    lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNKNOWN))).alias("lang")
+    predicted = docs.select(F.struct("*").alias("row"), _prediction(languages, log_probs).alias("found"))
+    known = F.col("found.lang_pred") != UNKNOWN if len(languages) else F.col("row.text").rlike(r"\p{L}")
+    lang = F.coalesce("row.lang", F.nullif("found.lang_pred", F.lit(UNKNOWN))).alias("lang")
     return predicted.where(known).select(*[lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
-def _with_languages(docs: DataFrame, carried: F.Column, languages: list[str], log_probs: np.ndarray) -> DataFrame:
-    """The ``carried`` column of every row, with what is predicted for its text."""
-    rows = docs.select(carried, F.when(F.col("text").rlike(r"\p{L}"), _letters()).alias("letters"))
-    schema = StructType([rows.schema[0], *StructType.fromDDL(
-        "lang_pred string, score double, languages array<string>, proportions array<double>")])
-    return rows.mapInArrow(partial(_predict, languages=languages, log_probs=log_probs), schema)
+def _prediction(languages: list[str], log_probs: np.ndarray) -> F.Column:
+    """What is predicted for ``text``.  Only its letters go to Python; the rest of a row stays where it is."""
+    def predict(letters: pa.Array) -> pa.Array:
+        return _predict(letters, languages, log_probs)
+
+    # Called deterministic, it would run once more for every filter on its result.
+    predict = F.arrow_udf(predict, PREDICTION).asNondeterministic()
+    return predict(F.when(F.col("text").rlike(r"\p{L}"), _letters()))
 
 
 def _letters() -> F.Column:
@@ -127,28 +131,27 @@ def _count_grams(batches: Iterator[pa.RecordBatch], languages: int) -> Iterator[
         names=["lang", "gram", "n"])
 
 
-def _predict(batches: Iterator[pa.RecordBatch], languages: list[str], log_probs: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _predict(letters: pa.Array, languages: list[str], log_probs: np.ndarray) -> pa.Array:
     names = np.array(languages, dtype=object)
-    for batch in batches:
-        for first, n, rows, grams in _grams(batch.column(1)):
-            shares = np.zeros((n, len(languages)))
-            if len(grams) and len(languages):
-                keys, counts = np.unique(rows << np.uint32(16) | grams, return_counts=True)
-                seen, starts = np.unique(keys >> np.uint32(16), return_index=True)
-                shares[seen] = mixture_shares(log_probs[:, keys & np.uint32(0xFFFF)], counts.astype(np.float64), starts)
-            order = np.argsort(-shares, axis=1, kind="stable")
-            sizes = (shares > 0).sum(axis=1)
-            sets = [names[order[i, : sizes[i]]].tolist() for i in range(n)]
-            parts = [shares[i, order[i, : sizes[i]]].tolist() for i in range(n)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).slice(first, n),
-                    pa.array([s[0] if s else UNKNOWN for s in sets], type=pa.string()),
-                    pa.array([min(1.0, p[0]) if p else 0.0 for p in parts], type=pa.float64()),
-                    pa.array(sets, type=pa.list_(pa.string())),
-                    pa.array(parts, type=pa.list_(pa.float64())),
-                ],
-                names=[batch.schema.names[0], "lang_pred", "score", "languages", "proportions"])
+    sets, parts = [], []
+    for _, n, rows, grams in _grams(letters):
+        shares = np.zeros((n, len(languages)))
+        if len(grams) and len(languages):
+            keys, counts = np.unique(rows << np.uint32(16) | grams, return_counts=True)
+            seen, starts = np.unique(keys >> np.uint32(16), return_index=True)
+            shares[seen] = mixture_shares(log_probs[:, keys & np.uint32(0xFFFF)], counts.astype(np.float64), starts)
+        order = np.argsort(-shares, axis=1, kind="stable")
+        sizes = (shares > 0).sum(axis=1)
+        sets += [names[order[i, : sizes[i]]].tolist() for i in range(n)]
+        parts += [shares[i, order[i, : sizes[i]]].tolist() for i in range(n)]
+    return pa.StructArray.from_arrays(
+        [
+            pa.array([s[0] if s else UNKNOWN for s in sets], type=pa.string()),
+            pa.array([min(1.0, p[0]) if p else 0.0 for p in parts], type=pa.float64()),
+            pa.array(sets, type=pa.list_(pa.string())),
+            pa.array(parts, type=pa.list_(pa.float64())),
+        ],
+        names=["lang_pred", "score", "languages", "proportions"])
 
 
 def mixture_shares(log_probs: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -34,9 +34,9 @@ def test_mixtures_and_odd_texts(spark):
 def test_rows_are_kept_by_their_predicted_language(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "the cat sat on the mat", "en") for i in range(40)] + [(40, "zzz", None), (41, "12", None)],
                                  "doc_id long, text string, lang string")
-    predict = module._with_languages
-    monkeypatch.setattr(module, "_with_languages", lambda *given: predict(*given).withColumn(
-        "lang_pred", F.when(F.col("row.text") == "zzz", "und").otherwise(F.col("lang_pred"))))
+    predict = module._prediction
+    monkeypatch.setattr(module, "_prediction", lambda *given: predict(*given).withField(
+        "lang_pred", F.when(F.col("text") == "zzz", "und").otherwise("en")))
     assert {r.doc_id for r in in_known_language(docs).collect()} == set(range(40))
     unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
     monkeypatch.undo()
