@@ -36,7 +36,7 @@ def test_rows_are_kept_by_their_predicted_language(spark, monkeypatch):
                                  "doc_id long, text string, lang string")
     predict = module._prediction
     monkeypatch.setattr(module, "_prediction", lambda *given: predict(*given).withField(
-        "lang_pred", F.when(F.col("text") == "zzz", "und").otherwise("en")))
+        "lang_pred", F.when(F.col("text") == "zzz", "und").otherwise(predict(*given)["lang_pred"])))
     assert {r.doc_id for r in in_known_language(docs).collect()} == set(range(40))
     unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
     monkeypatch.undo()
