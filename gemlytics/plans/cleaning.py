@@ -44,17 +44,22 @@ def currency_code(text: Column) -> Column:
     return code
 
 
+def same_event() -> list[Column]:
+    """Grouping columns that hold the deliveries of one event together; an event without ``_id`` is a group of its own."""
+    own = lambda name: F.when(F.col("_id").isNull(), F.col(name)).alias(f"own_{name}")
+    return [F.col("_id"), own("partition"), own("offset")]
+
+
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Of events with the same ``_id``, the one that arrived first (lowest partition, then offset, if at the same time).
 
     An aggregation keeps the first of each task before rows are shuffled, so an event that was
-    sent again a million times is no burden.  Events without ``_id`` are all kept: each is a group of its own.
+    sent again a million times is no burden.  Events without ``_id`` are all kept.
     """
-    own = lambda name: F.when(F.col("_id").isNull(), F.col(name)).alias(f"own_{name}")
     order = ["timestamp", "partition", "offset"]
     rest = [c for c in events.columns if c not in ("_id", *order)]
     first = F.min(F.struct(*order, *rest)).alias("first")
-    return events.groupBy("_id", own("partition"), own("offset")).agg(first).select("_id", "first.*")
+    return events.groupBy(*same_event()).agg(first).select("_id", "first.*")
 
 
 def clean_events(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
