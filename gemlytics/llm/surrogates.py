@@ -16,43 +16,62 @@ from gemlytics.sources.tables import read_table
 # Titles that tell a person's gender, with the script of the name that follows.
 MALE_TITLES = "Mr|Mister|Herr|Monsieur|Señor|Sr|Господин|г-н"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|г-жа"
+NEUTRAL_TITLES = "Dr|Prof|Doktor|Professor|Доктор|Профессор"
 DEGREES = r"(?:(?:Dr|Prof|Doktor|Professor)\b\.?[\s\xA0]+)*+"
 SECRET_NAMES = "password|passwd|secret|token|api[_-]?key"
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+# Calling codes of one, two and three digits.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+LOCAL_PHONE = r"(?<![\p{L}\p{N}+.-])(?<!\d[ )])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![.-]?[\p{L}\p{N}])"
+PERSON_NUMBER = r"(?<![\p{L}\p{N}.-])\d{3}-\d{2}-\d{4}(?![.-]?[\p{L}\p{N}])"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}"
 ADDRESS = r"(?<![\d.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\d)"
-CARD = r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
+# Groups of up to four hexadecimal digits with a digit among them; :: stands for groups left out.
+ADDRESS_6 = (
+    r"(?<![\p{L}\p{N}:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|"
+    r"(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\p{N}:])")
+# Only old card numbers have 13 digits, and they begin with 4; book numbers and times in milliseconds do not.
+CARD = r"(?<![\p{L}\p{N}])(?:4(?:[ -]?\d){12}|\d(?:[ -]?\d){13,18})(?![\p{L}\p{N}])"
+ACCOUNT = r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?:[A-Z0-9]{4}\d{7}[A-Z0-9]{0,19}|(?: [A-Z0-9]{4})(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: \d{1,3})?)(?![\p{L}\p{N}])"
 ACCESS_KEY = r"\bA[KS]IA[A-Z0-9]{16}\b"
 # A secret ends at its closing quote or, without one, at the next white space; punctuation at its end stays anyway.
 QUOTED = r"""(?:"(?:[^"\\\n]|\\.){8,}+(?=")|'(?:[^'\\\n]|\\.){8,}+(?='))"""
 UNQUOTED = r"""(?!"[^"\n]*"|'[^'\n]*')["']?(?=\S{8})\S*[^\s.,;:!?)\]}>"']"""
-SECRET = rf"\b(?i:{SECRET_NAMES})\s?[=:]\s?(?:{QUOTED}|{UNQUOTED})"
+SECRET_OPENS = rf"(?i:{SECRET_NAMES})[\"']?\s?[=:]\s?"
+SECRET = rf"(?<![\p{{L}}\p{{N}}]){SECRET_OPENS}(?:{QUOTED}|{UNQUOTED})"
 # A name word may have inner capitals and an apostrophe (McDonald, N'dour), but 's and 'll are no part of it.
 # The O' of O'Brien and words such as "van der" stay, like the spaces and hyphens between name words.
 NAME = r"(?<![\p{L}\p{M}])(?!\p{L}['’]\p{Lu})\p{Lu}[\p{L}\p{M}]*+(?:['’](?!(?:ll|re|ve)(?!\p{L}))\p{Ll}{2,}+)?+"
-TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{MALE_TITLES}|{FEMALE_TITLES})(?![\p{{L}}\p{{N}}])\.?[\s\xA0]+{DEGREES}"
+TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{MALE_TITLES}|{FEMALE_TITLES}|{NEUTRAL_TITLES})(?![\p{{L}}\p{{N}}])\.?[\s\xA0]+{DEGREES}"
 PARTICLES = (
     r"(?:(?:v[ao]n|vom|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ben|ter|ten|y)[ \xA0]+(?:(?:und zu|de[nmr]?|la|las|los)[ \xA0]+)?+)?+"
     r"(?:(?:\p{Lu}|\p{Ll}{1,4})['’](?=\p{Lu}))?+")
 BETWEEN_NAMES = r"(?:[ \xA0]+|[-‐‑'’]|(?<=[^\p{L}](?:\p{Lu}|St))\.[ \xA0]*)"
 PERSON = rf"{TITLE}{PARTICLES}{NAME}(?:{BETWEEN_NAMES}(?!{TITLE}){PARTICLES}{NAME})*+"
-ENTITY = "|".join((EMAIL, PHONE, ADDRESS, CARD, ACCESS_KEY, SECRET, PERSON))
+ENTITY = "|".join((EMAIL, PHONE, LOCAL_PHONE, PERSON_NUMBER, ADDRESS, ADDRESS_6, ACCOUNT, CARD, ACCESS_KEY, SECRET, PERSON))
+# Kinds of which one entity may be written with different separators.
+SPACED = ["phone", "card", "account", "number"]
 ENTITY_OR_NAME = f"{ENTITY}|{NAME}"
 
 LATIN = ["Bal", "Cor", "Dam", "Fen", "Gar", "Hol", "Jas", "Kel", "Lam", "Mor", "Nev", "Pel", "Ros", "Tam", "Vel", "Wes"]
 CYRILLIC = ["Бал", "Вор", "Дам", "Фен", "Гар", "Хол", "Яс", "Кел", "Лам", "Мор", "Нев", "Пел", "Рос", "Там", "Вел", "Зим"]
-NAME_ENDS = {("latin", "m"): "en", ("latin", "f"): "ina", ("cyrillic", "m"): "ов", ("cyrillic", "f"): "ова"}
+NAME_ENDS = {
+    ("latin", "m"): "en", ("latin", "f"): "ina", ("latin", "n"): "ley", ("cyrillic", "m"): "ов", ("cyrillic", "f"): "ова", ("cyrillic", "n"): "енко"}
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id, text, n_replaced`` for every row of ``docs(doc_id, text)``.
 
-    Found are e-mail and IPv4 addresses, international phone numbers, card numbers, access
-    keys, secrets behind a name such as ``password=``, and persons' names behind a title, with
-    every other mention of such a name in the same text.  Digits become digits and letters
-    letters, in the same case and between the same separators; a name keeps its script and gender.  ``key`` decides the surrogates: without it they
-    cannot be traced back.  A null text stays null; all other characters stay as they are.
+    Found are e-mail, IPv4 and IPv6 addresses, phone numbers (international, or North American ones
+    such as ``555-010-1234``), card, bank account and social security numbers, access keys, secrets
+    behind a name such as ``password=``, and persons' names behind a title, with every other mention
+    of such a name in the same text.  Digits become digits and letters letters, in the same case and
+    between the same separators; a name keeps its script and gender, a phone or account number its
+    country.  ``key`` decides the surrogates: without it they cannot be traced back.
+
+    A null text stays null, an empty table gives an empty one, and all other characters stay as they
+    are.  A null or repeated doc_id is a row like any other: each row keeps its own text.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_key"))
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
@@ -99,13 +118,15 @@ def _described(values: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     kind = (
-        F.when(value.rlike(rf"^(?:{PERSON})$"), "person").when(value.rlike(rf"^(?i:{SECRET_NAMES})\s?[=:]"), "secret")
-        .when(value.contains("@"), "email").when(value.rlike(r"^\+"), "phone").when(value.rlike(rf"^(?:{ADDRESS})$"), "address")
-        .when(value.rlike(r"^\d"), "card").otherwise("access key")
+        F.when(value.rlike(rf"^(?:{PERSON})$"), "person").when(value.rlike(f"^{SECRET_OPENS}"), "secret")
+        .when(value.contains("@"), "email").when(value.rlike(rf"^(?:\+.*|{LOCAL_PHONE})$"), "phone").when(value.rlike(rf"^(?:{ADDRESS})$"), "address")
+        .when(value.rlike(rf"^(?:{PERSON_NUMBER})$"), "number").when(value.rlike(rf"^(?:{ADDRESS_6})$"), "address 6")
+        .when(value.rlike(rf"^(?:{ACCOUNT})$"), "account").when(value.rlike(r"^\d"), "card").otherwise("access key")
     )
     kept = (
-        F.when(F.col("kind") == "phone", F.regexp_extract("value", r"^\+\d", 0)).when(F.col("kind") == "access key", F.substring("value", 1, 4))
-        .when(F.col("kind") == "secret", F.regexp_extract("value", rf"^(?i:{SECRET_NAMES})\s?[=:]\s?[\"']?", 0))
+        F.when(F.col("kind") == "phone", F.regexp_extract("value", COUNTRY, 0)).when(F.col("kind") == "access key", F.substring("value", 1, 4))
+        .when(F.col("kind") == "account", F.substring("value", 1, 2))
+        .when(F.col("kind") == "secret", F.regexp_extract("value", rf"^{SECRET_OPENS}[\"']?", 0))
         .when(F.col("kind") == "person", F.regexp_extract("value", f"^{TITLE}", 0)).otherwise("")
     )
     open_ = F.substring(F.col("value"), F.length("kept") + 1, F.length("value"))
@@ -113,9 +134,12 @@ def _described(values: DataFrame) -> DataFrame:
     words = F.transform(F.regexp_extract_all("open", F.lit(NAME), F.lit(0)), lambda word, i: F.struct(
         i.alias("place"), F.concat(F.when(i == 0, F.col("kept")).otherwise(""), F.get(F.split("open", NAME, -1), i)).alias("kept"), word.alias("open")))
     script = F.when(F.col("open").rlike(r"\p{IsCyrillic}$"), "cyrillic").otherwise("latin")
-    gender = F.when(value.rlike(rf"^(?:{MALE_TITLES})(?!\p{{L}})"), "m").otherwise("f")
-    entity = F.when((F.col("kind") == "email") | F.col("kind").startswith("person"), F.lower("open")).when(
-        F.col("kind").isin("phone", "card"), F.concat("kept", F.regexp_replace("open", r"\D", ""))).otherwise(F.col("open"))
+    gender = F.when(value.rlike(rf"^(?:{MALE_TITLES})(?!\p{{L}})"), "m").when(
+        value.rlike(rf"^(?:{FEMALE_TITLES})(?!\p{{L}})"), "f").otherwise("n")
+    # A number without a calling code is a North American one, so it may also occur with +1.
+    country = F.when((F.col("kind") == "phone") & (F.col("kept") == ""), "+1").otherwise(F.col("kept"))
+    entity = F.when(F.col("kind").isin("email", "address 6") | F.col("kind").startswith("person "), F.lower("open")).when(
+        F.col("kind").isin(SPACED), F.concat(country, F.regexp_replace("open", "[^A-Z0-9]", ""))).otherwise(F.col("open"))
     parts = values.withColumn("kind", kind).withColumn("kept", kept).withColumn("open", open_).select(
         "value", "kind", F.inline(F.when(F.col("kind") == "person", words).otherwise(whole)))
     return parts.withColumn("kind", F.when(F.col("kind") == "person", F.concat_ws(" ", "kind", script, gender)).otherwise(F.col("kind"))).withColumn(
@@ -160,8 +184,10 @@ def _draw(digest: Column, attempt: int) -> Column:
         syllables = [part(names, start) for start in range(1, min(128, 4 * (4 + attempt)), 4)]
         drawn = drawn.when(F.col("kind") == f"person {script} {gender}", F.lower(F.concat(*syllables, F.lit(end))))
     mail = F.concat(F.substring_index(F.array_join(shape, ""), "@", 1), F.lit("@"), F.substring(letters, 100, 8), F.lit(".example"))
-    phone = F.concat(F.substring("entity", 1, 2), F.substring(F.array_join(shape, ""), 3, 1000))
-    return drawn.when(F.col("kind") == "email", mail).when(F.col("kind") == "phone", phone).otherwise(F.array_join(shape, ""))
+    country = F.when(F.col("kind") == "phone", F.regexp_extract("entity", COUNTRY, 0)).otherwise(F.substring("entity", 1, 2))
+    abroad = F.concat(country, F.substr(F.array_join(shape, ""), F.length(country) + 1))
+    groups = F.array_join(F.transform(F.split("entity", ""), lambda c, i: _like(c, i, digits, F.translate(letters, "ghjklmnprstv", "abcdefabcdef"))), "")
+    return drawn.when(F.col("kind") == "email", mail).when(F.col("kind").isin("phone", "account"), abroad).when(F.col("kind") == "address 6", groups).otherwise(F.array_join(shape, ""))
 
 
 def _like(c: Column, place: Column, digits: Column, letters: Column) -> Column:
@@ -181,12 +207,12 @@ def _name_like(word: str) -> Column:
 
 def _in_shape() -> Column:
     """The surrogate written the way the found string was: same separators, same case of an e-mail address."""
-    number = F.substring(F.col("surrogate"), F.length("kept") + 1, F.length("surrogate"))
-    before = lambda i: F.length(F.regexp_replace(F.substr(F.col("open"), F.lit(1), i + 1), r"\D", ""))
+    number = F.right("surrogate", F.length(F.regexp_replace("open", "[^A-Z0-9]", "")))
+    before = lambda i: F.length(F.regexp_replace(F.substr(F.col("open"), F.lit(1), i + 1), "[^A-Z0-9]", ""))
     spaced = F.array_join(F.transform(F.split("open", ""), lambda c, i: F.when(
-        c.rlike(r"\d"), F.substr(number, before(i), F.lit(1))).otherwise(c)), "")
+        c.rlike("[A-Z0-9]"), F.substr(number, before(i), F.lit(1))).otherwise(c)), "")
     email = F.when(F.col("open") == F.upper("open"), F.upper("surrogate")).otherwise(F.col("surrogate"))
-    return F.concat("kept", F.when(F.col("kind").isin("phone", "card"), spaced).when(F.col("kind") == "email", email).when(
+    return F.concat("kept", F.when(F.col("kind").isin(SPACED), spaced).when(F.col("kind").isin("email", "address 6"), email).when(
         F.col("kind").startswith("person"), _name_like("open")).otherwise(F.col("surrogate")))
 
 
