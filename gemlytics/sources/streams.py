@@ -51,6 +51,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files at or below ``path``."""
+    fs, hpath = _file_system(spark, path)
+    return fs.getContentSummary(hpath).getFileCount()
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _file_system(spark, path)
     return fs.getFileStatus(hpath).isDirectory()

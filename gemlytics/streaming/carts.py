@@ -1,7 +1,7 @@
 """Devices that left items in the cart, for reminders; a stream keeps the list current.
 
 1. The stream remembers the first delivery of every event, so one that is sent again counts once.
-2. Each micro-batch writes the events it changed to a log, in folders by batch and device bucket.
+2. Each micro-batch writes the events it changed to a log.
 3. For the devices in that batch, the carts are worked out again from their log, and written as a new version.
 
 Both tables have a folder for each batch, which a replayed batch replaces: nothing is lost or counted twice.
@@ -17,12 +17,14 @@ from gemlytics.functions.timeparts import epoch_to_timestamp, valid_epoch
 from gemlytics.operators.decode import decode_records
 from gemlytics.plans.cleaning import same_event
 from gemlytics.session import new_run_dir
-from gemlytics.sources.streams import files_per_trigger, path_exists, read_event_stream, table_stream_source
+from gemlytics.sources.streams import file_count, files_per_trigger, path_exists, read_event_stream, table_stream_source
+from gemlytics.sources.tables import table_path
 from gemlytics.streaming.replay import run_available_now
 
-BUCKETS = 64
+# Every batch reads the log again, so a stored table is taken in no more batches than this, however large it is.
+BACKLOG_BATCHES = 8
 EVENT = "event_time timestamp, partition int, offset bigint, collection string, product_id string, email_address string"
-LOG = f"device_id string, event struct<_id: string, partition: int, offset: bigint>, kept boolean, {EVENT}, batch bigint, bucket int"
+LOG = f"device_id string, event struct<_id: string, partition: int, offset: bigint>, kept boolean, {EVENT}, batch bigint"
 CART = "email_address string, additions bigint, first_added_at timestamp, last_added_at timestamp, products array<string>"
 CARTS = f"device_id string, {CART}, batch bigint"
 
@@ -42,47 +44,49 @@ def open_carts(events: DataFrame) -> DataFrame:
 
 
 def first_deliveries_so_far(records: DataFrame) -> DataFrame:
-    """A stream of events as they now stand: ``first`` delivery, and all ``devices`` that any delivery named.
+    """A stream of events as they now stand: ``first`` delivery, and all ``devices`` that a delivery named.
 
-    Events of which no delivery says anything about carts or addresses are left out.
+    Most deliveries say nothing about carts or addresses.  Of these only the time and place are remembered,
+    so that they can still take precedence; events that have no other deliveries are left out.
     """
     fields = ["_id", "time_stamp", "device_id", "collection", "product_id", "email_address"]
     events = decode_records(records, keep=["timestamp", "partition", "offset"], fields=fields).where(valid_epoch(F.col("time_stamp")))
     matters = F.col("collection").isin("cart_add", "checkout_step") | (F.col("email_address") != "")
-    return events.groupBy(*same_event()).agg(
-        F.min(F.struct("timestamp", "partition", "offset", *fields[1:])).alias("first"),
-        F.collect_set(F.nullif("device_id", F.lit(""))).alias("devices"), F.bool_or(matters).alias("matters")).where("matters")
+    told = F.when(matters & (F.col("device_id") != ""), F.struct(*fields[1:]))
+    return events.select("_id", "timestamp", "partition", "offset", told.alias("told")).groupBy(*same_event()).agg(
+        F.min(F.struct("timestamp", "partition", "offset", "told")).alias("first"),
+        F.collect_set("told.device_id").alias("devices")).where(F.size("devices") > 0)
 
 
 def _changes(events: DataFrame) -> DataFrame:
     """A row for each device an event was ever on; ``kept`` where it is still on it."""
-    product: Column = F.nullif(F.trim("first.product_id"), F.lit(""))
+    product: Column = F.nullif(F.trim("first.told.product_id"), F.lit(""))
     rows = events.withColumn("device_id", F.explode("devices"))
     return rows.select(
         "device_id", F.struct("_id", F.col("own_partition").alias("partition"), F.col("own_offset").alias("offset")).alias("event"),
-        F.col("first.device_id").eqNullSafe(F.col("device_id")).alias("kept"), epoch_to_timestamp(F.col("first.time_stamp")).alias("event_time"),
-        "first.partition", "first.offset", "first.collection", product.alias("product_id"), "first.email_address",
-        F.pmod(F.xxhash64("device_id"), F.lit(BUCKETS)).cast("int").alias("bucket"))
+        F.col("first.told.device_id").eqNullSafe(F.col("device_id")).alias("kept"),
+        epoch_to_timestamp(F.col("first.told.time_stamp")).alias("event_time"), "first.partition", "first.offset", "first.told.collection",
+        product.alias("product_id"), "first.told.email_address")
 
 
-def _replace_batch(rows: DataFrame, path: str, batch_id: int, *by: str) -> None:
+def _replace_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write ``rows`` as those of one batch; other batches stay."""
     rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("batch", *by).parquet(path)
+        "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
 def cart_batch_writer(spark: SparkSession, path: str):
     """foreachBatch handler that brings the carts of a batch's devices up to date."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _replace_batch(_changes(batch).hint("rebalance", "bucket"), f"{path}/log", batch_id, "bucket")
+        # The state has many small partitions; a file of each would make the log slow to read.
+        _replace_batch(_changes(batch).repartition(files_per_trigger(spark)), f"{path}/log", batch_id)
         log = spark.read.schema(LOG).parquet(f"{path}/log").where(F.col("batch") <= batch_id)
-        touched = log.where(F.col("batch") == batch_id).select("device_id", "bucket").distinct()
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        history = log.where(F.col("bucket").isin(buckets)).join(touched, "device_id", "left_semi")
+        touched = log.where(F.col("batch") == batch_id).select("device_id").distinct()
+        history = log.join(touched, "device_id", "left_semi")
         state = F.max_by(F.struct("kept", *[c.split()[0] for c in EVENT.split(", ")]), "batch").alias("state")
         events = history.groupBy("device_id", "event").agg(state).select("device_id", "state.*").where("kept")
-        _replace_batch(touched.select("device_id").join(open_carts(events), "device_id", "left"), f"{path}/carts", batch_id)
+        _replace_batch(touched.join(open_carts(events), "device_id", "left"), f"{path}/carts", batch_id)
 
     return write
 
@@ -112,6 +116,7 @@ def read_open_carts(spark: SparkSession, path: str) -> DataFrame:
 def open_carts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over every stored record and return the list it ends with."""
     run = new_run_dir(spark, "open-carts")
-    source = table_stream_source(spark, data_dir, "view_records", {"maxFilesPerTrigger": str(files_per_trigger(spark))})
+    files = max(files_per_trigger(spark), -(-file_count(spark, table_path(data_dir, "view_records")) // BACKLOG_BATCHES))
+    source = table_stream_source(spark, data_dir, "view_records", {"maxFilesPerTrigger": str(files)})
     run_available_now(lambda: start_open_carts(spark, source, run, f"{run}/checkpoint", {"availableNow": True}))
     return read_open_carts(spark, run)

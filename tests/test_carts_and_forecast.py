@@ -12,6 +12,7 @@ from gemlytics.functions.events import RECORD_SCHEMA
 from gemlytics.operators.decode import decode_records
 from gemlytics.plans.forecast import store_view_forecast
 from gemlytics.sources.tables import read_table
+from gemlytics.streaming import carts
 from gemlytics.streaming.carts import open_carts_job, read_open_carts, start_open_carts
 from tests import bruteforce as bf
 
@@ -83,6 +84,21 @@ def test_carts_stay_current_over_batches_and_restarts(spark, scratch):
     assert read_open_carts(spark, f"{scratch}/nothing").count() == 0
 
 
+def test_batches_and_log_files_stay_few(spark, scratch, monkeypatch):
+    # Events made up for the test, in more files than there may be batches.
+    monkeypatch.setattr(carts, "new_run_dir", lambda spark, label: f"{scratch}/run")
+    monkeypatch.setattr(carts, "files_per_trigger", lambda spark: 2)
+    value = F.to_json(F.struct(F.col("id").cast("string").alias("_id"), F.concat(F.lit("d"), F.col("id") % 50).alias("device_id"),
+                               F.lit("cart_add").alias("collection"), (F.col("id") + 100).alias("time_stamp")))
+    records = spark.range(0, 400, 1, 40).select(
+        F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit("product_views").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"), F.lit(0).alias("timestampType"))
+    records.write.parquet(f"{scratch}/data/view_records.parquet")
+    assert {d: cart[1] for d, cart in found(open_carts_job(spark, f"{scratch}/data")).items()} == {f"d{i}": 8 for i in range(50)}
+    files = Counter(os.path.dirname(f) for f in spark.read.parquet(f"{scratch}/run/log").inputFiles())
+    assert 1 < len(files) <= carts.BACKLOG_BATCHES and max(files.values()) <= 2
+
+
 def test_forecast(spark, data_dir):
     views, last_day = Counter(), dt.date.min
     for r in bf.load_records(data_dir):
