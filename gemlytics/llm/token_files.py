@@ -41,6 +41,9 @@ MIN_PAIRS = 8
 SLOT_BITS = 20
 CACHED_WORDS = 400_000
 JOINED_WORDS = 200
+# Signs that begin a new word after a letter, so that a word is remembered once and not with each sign that may follow it.
+# "'" is part of endings such as "'s", and "|" of special tokens.
+MARKS = b",.!?;:%&#$*()/\"-+=<>@~^_[]{}"
 BORDER = " \x1e "  # a control character that hardly any text has
 
 
@@ -139,12 +142,18 @@ class _Encoder:
     def __init__(self, tokenizer_file: str, by_word: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        if by_word:
+            # A word of nothing but a to z is a single piece; looking for signs and accents in it takes as long as finding its ids.
+            self.plain = Tokenizer.from_file(tokenizer_file)
+            self.plain.normalizer = None
+            self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        border = self._encode_all([BORDER])[0]
+        border = _encode_all(self.tokenizer, [BORDER])[0]
         self.border_id = border[0] if len(border) == 1 else None
-        self.by_word, self.hasher = by_word, WordHasher(lower=True, marks=b",.!?;:")
+        self.by_word, self.hasher = by_word, WordHasher(lower=True, marks=MARKS)
         self._forget()
 
     def _forget(self) -> None:
@@ -160,13 +169,10 @@ class _Encoder:
                 yield chunk.first_row, *self._encode_words(chunk, data)
         else:
             for row, text in enumerate(texts):
-                ids = np.array(self._encode_all([text.as_py() or ""])[0], dtype=np.uint32)
+                ids = np.array(_encode_all(self.tokenizer, [text.as_py() or ""])[0], dtype=np.uint32)
                 yield row, np.array([len(ids)]), ids
 
-    def _encode_all(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one after another, and how many each has.
 
         A call for every word costs more than its ids, so many are encoded as one text, with a sign between them that shows where each ends.
@@ -174,11 +180,11 @@ class _Encoder:
         size = 1 if self.border_id is None else JOINED_WORDS
         groups = [words[i : i + size] for i in range(0, len(words), size)]
         ids, counts = [], []
-        for group, found in zip(groups, self._encode_all([BORDER.join(group) for group in groups])):
+        for group, found in zip(groups, _encode_all(tokenizer, [BORDER.join(group) for group in groups])):
             found = np.array(found, dtype=np.uint32)
             borders = np.flatnonzero(found == self.border_id) if len(group) > 1 else found[:0]
             if len(borders) != len(group) - 1:  # a word holds the sign itself
-                lists = self._encode_all(group)
+                lists = _encode_all(tokenizer, group)
                 found, sizes = np.fromiter(chain.from_iterable(lists), dtype=np.uint32), np.fromiter(map(len, lists), dtype=np.int64)
             elif len(group) > 1:
                 sizes = np.diff(borders, prepend=-1, append=len(found)) - 1
@@ -196,19 +202,31 @@ class _Encoder:
         if len(self.places) + len(new) > CACHED_WORDS:
             self._forget()
             new = np.arange(len(distinct))
-        if len(new):
-            spans = zip(chunk.starts[seen_at[new]].tolist(), chunk.ends[seen_at[new]].tolist())
-            found, counts = self._encode_each([data[start:end].tobytes().decode() for start, end in spans])
-            place[new] = np.arange(len(self.places), len(self.places) + len(new))
-            self.places.update(zip(distinct[new].tolist(), place[new].tolist()))
-            self.ids = np.concatenate((self.ids, found))
-            self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(counts)))
+        spans = zip(chunk.starts[seen_at[new]].tolist(), chunk.ends[seen_at[new]].tolist())
+        words = [data[start:end].tobytes().decode() for start, end in spans]
+        plain = np.fromiter((word.isascii() and word.isalpha() for word in words), dtype=bool, count=len(words))
+        if plain.any():
+            self._remember(distinct, place, new[plain], self.plain, [word.lower() for word, alone in zip(words, plain) if alone])
+        if not plain.all():
+            self._remember(distinct, place, new[~plain], self.tokenizer, [word for word, alone in zip(words, plain) if not alone])
         place = place[which]
         begins, sizes = self.bounds[place], self.bounds[place + 1] - self.bounds[place]
         ends = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
         return np.diff(ends[chunk.bounds]), ids
 
+    def _remember(self, distinct: np.ndarray, place: np.ndarray, new: np.ndarray, tokenizer, words: list[str]) -> None:
+        """Encode ``words``, whose hashes are ``distinct[new]``, and set their places."""
+        found, counts = self._encode_each(tokenizer, words)
+        place[new] = np.arange(len(self.places), len(self.places) + len(new))
+        self.places.update(zip(distinct[new].tolist(), place[new].tolist()))
+        self.ids = np.concatenate((self.ids, found))
+        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(counts)))
+
+
+def _encode_all(tokenizer, texts: list[str]) -> list[list[int]]:
+    return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
 @cache
 def _encoder(tokenizer_file: str, by_word: bool) -> _Encoder:
@@ -221,8 +239,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     A null text is encoded as an empty one.  Documents come in ascending doc_id order, null
     first, equal ids by text.  Set ``by_word`` for tokenizers that lower-case, take white space as
-    nothing but a break, and never join a letter to a following ``,.!?;:``; results are the same
-    and repeated words cost little.
+    nothing but a break, and take letters from a to z as one piece that never joins a following sign of
+    ``MARKS``; results are the same and repeated words cost little.
     """
     ordered = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(

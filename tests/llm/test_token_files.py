@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from gemlytics.llm import token_files
@@ -44,6 +45,19 @@ def test_files_hold_what_the_tokenizer_gives(spark, scratch, monkeypatch):
     assert read_shard(row).decode(0, 1).tolist() == read_shard(row).decode()[:1].tolist()
 
 
+def test_words_are_remembered_without_the_signs_after_them():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, signs = ["Alpha", "beta", "gammaray", "x<|endoftext|>y"], [chr(c) for c in range(33, 127) if not chr(c).isalnum()]
+    ends = [*signs, "%%%", "=\u0338", ".'s", "'s,", "-'", "#\u0301a"]
+    texts = [f"{w}{e} {w}{e}{w}" for w in words for e in ends]
+    encoder, tokenizer = token_files._Encoder(file, by_word=True), Tokenizer.from_file(file)
+    got = np.concatenate([ids for _, _, ids in encoder.encode(pa.array(texts))])
+    assert got.tolist() == [i for t in texts for i in tokenizer.encode(t, add_special_tokens=False).ids]
+    encoder._forget()
+    list(encoder.encode(pa.array([f"{w}{e}" for w in words[:3] for e in ("%%%", "###", "***", "&&&", "-")])))
+    assert len(encoder.places) == 3 + 5
+
+
 def test_no_documents(spark, scratch):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), scratch, file, end_id=2)
